@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.measures import revenue, sum_or_zero, week_start
 from evenkeel.functions.predicates import all_known
 from evenkeel.operators.joins import lookup
+from evenkeel.operators.quantiles import sketched_percentiles
 from evenkeel.sources.tables import read_orders, read_prices, write_table
 from evenkeel.sources.workspace import output_folder
 
@@ -87,16 +88,11 @@ def approx_revenue_percentiles(
     Each figure is one of the seller's n revenues, within n / ``accuracy`` places of the exact one.
     """
     orders = read_orders(spark, data_dir, tagged=True).where(all_known("num_pieces_sold"))
-    percents = (50, 90, 99)
-    quantiles = F.percentile_approx(revenue(), [percent / 100 for percent in percents], accuracy)
-    return (
-        lookup(orders, read_prices(spark, data_dir), "product_id")
-        .groupBy("seller_id")
-        .agg(
-            F.count("*").alias("n_orders"),
-            *(quantiles[i].alias(f"p{percent}") for i, percent in enumerate(percents)),
-        )
+    priced = lookup(orders, read_prices(spark, data_dir), "product_id")
+    estimates = sketched_percentiles(
+        priced.withColumn("revenue", revenue()), "seller_id", "revenue", (50, 90, 99), accuracy
     )
+    return estimates.withColumnRenamed("n_values", "n_orders")
 
 
 def _product_sketch() -> Column:

@@ -1,4 +1,4 @@
-"""Exact percentiles from histograms, so that only distinct values are ever sorted.
+"""Percentiles from histograms and sketches, so that raw rows are never sorted.
 
 The percentile p of n values is the one at position ceil(p * n / 100); nothing is interpolated.
 """
@@ -8,8 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from evenkeel.operators.joins import lookup
 from evenkeel.operators.running import with_running_total
 from evenkeel.operators.skew import Keys, key_list
+from evenkeel.plans.lineage import materialize
+
+# A double holds any decimal of up to this many digits.
+_DOUBLE_DIGITS = 15
 
 
 def exact_percentiles(
@@ -46,3 +51,34 @@ def percentile_of(value: str, percent: int) -> Column:
     """Aggregate over ``cumulate_per_group``: the group's percentile."""
     reached = F.col("running_total") * 100 >= F.col("grand_total") * percent
     return F.min(F.when(reached, F.col(value)))
+
+
+def sketched_percentiles(
+    rows: DataFrame, group: Keys, value: str, percentiles: Sequence[int], accuracy: int
+) -> DataFrame:
+    """Per group, ``n_values`` and a column such as ``p50`` for each percentile of a decimal.
+
+    Each is one of the group's n values, within n / ``accuracy`` places of the exact one.
+    """
+    keys = key_list(group)
+    names = [f"p{percent}" for percent in percentiles]
+    sketch = F.percentile_approx(value, [percent / 100 for percent in percentiles], accuracy)
+    estimates = materialize(
+        rows.groupBy(*keys).agg(
+            F.count(value).alias("n_values"),
+            *(sketch[i].alias(name) for i, name in enumerate(names)),
+        )
+    )
+    exact_below = 10 ** (_DOUBLE_DIGITS - rows.schema[value].dataType.scale)
+    if estimates.where(F.exists(F.array(*names), lambda p: F.abs(p) >= exact_below)).isEmpty():
+        return estimates
+
+    # The sketch holds doubles, so look up the longer values that it has rounded.
+    def unrounded(name: str) -> Column:
+        is_source = F.col(value).cast("double") == F.col(name).cast("double")
+        return F.min(F.when(is_source, F.col(value))).alias(name)
+
+    null_safe_key = {"_group": F.struct(*keys)}
+    estimates = estimates.withColumns(null_safe_key).drop(*keys)
+    paired = lookup(rows.withColumns(null_safe_key), estimates, "_group")
+    return paired.groupBy(*keys, "n_values").agg(*map(unrounded, names))

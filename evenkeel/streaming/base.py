@@ -1,4 +1,4 @@
-"""The order stream, and what all streaming jobs share."""
+"""What all streaming jobs share: starting, resuming and storing results exactly once."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -8,12 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from evenkeel.sources.filesystem import SharedPath
-from evenkeel.sources.schemas import ORDER
-from evenkeel.sources.tables import orders_path, read_if_stored
-
-# A backlog is worked off in batches of this size, so a stop never loses more work than that.
-DEFAULT_BATCH_BYTES = 256 * 2**30
+from evenkeel.sources.tables import read_if_stored
 
 # State that never expires must live on disk, not on the executors' heaps.
 _STATE_SETTINGS = {
@@ -24,17 +19,6 @@ _STATE_SETTINGS = {
 }
 
 
-def order_stream(
-    spark: SparkSession, data_dir: str, batch_bytes: int = DEFAULT_BATCH_BYTES
-) -> DataFrame:
-    """The files of the order table as a stream, in batches of about ``batch_bytes``."""
-    path = orders_path(data_dir)
-    if SharedPath(spark, path).is_file():
-        # A file source refuses a single file, but takes a pattern that matches it.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(ORDER).option("maxBytesPerTrigger", batch_bytes).parquet(path)
-
-
 class StreamJob(ABC):
     """A streaming query whose ``checkpoint`` and result ``table`` lie together in one folder."""
 

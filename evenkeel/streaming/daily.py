@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from evenkeel.functions.measures import ratio
 from evenkeel.reports.revenue import revenue_per_product
 from evenkeel.sources.snapshots import SnapshotTable
+from evenkeel.sources.streams import order_stream
 from evenkeel.sources.tables import read_prices
 from evenkeel.sources.workspace import output_folder
-from evenkeel.streaming.base import UpdatingJob, order_stream
+from evenkeel.streaming.base import UpdatingJob
 from evenkeel.streaming.dedup import first_arrivals
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.fingerprint import text_digest
 from evenkeel.sources.schemas import SALE
+from evenkeel.sources.streams import order_stream
 from evenkeel.sources.workspace import output_folder
-from evenkeel.streaming.base import AppendingJob, order_stream
+from evenkeel.streaming.base import AppendingJob
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

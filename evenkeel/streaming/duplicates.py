@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from evenkeel.reports.bills import repeated_fingerprints
 from evenkeel.sources.snapshots import SnapshotTable
+from evenkeel.sources.streams import order_stream
 from evenkeel.sources.workspace import output_folder
-from evenkeel.streaming.base import UpdatingJob, order_stream
+from evenkeel.streaming.base import UpdatingJob
 
 
 class DuplicateBills(UpdatingJob):

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from evenkeel.functions.predicates import all_known
 from evenkeel.operators.ranking import top_per_group
 from evenkeel.sources.snapshots import SnapshotTable
+from evenkeel.sources.streams import order_stream
 from evenkeel.sources.workspace import output_folder
-from evenkeel.streaming.base import UpdatingJob, order_stream
+from evenkeel.streaming.base import UpdatingJob
 
 # A product is hot in a window of arrival time when it has this many orders and this share.
 WINDOW_LENGTH = "24 hours"

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenkeel.sources.csv_files import stream_export
 from evenkeel.sources.schemas import SALE, SALES_EXPORT, as_text
+from evenkeel.sources.streams import export_stream
 from evenkeel.sources.workspace import output_folder
-from evenkeel.streaming.base import DEFAULT_BATCH_BYTES, AppendingJob
+from evenkeel.streaming.base import AppendingJob
 
 
 class SalesIngest(AppendingJob):
@@ -18,5 +18,5 @@ def stream_sales_csv_ingest(
     spark: SparkSession, export_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append the files that are new in the folder ``sales.csv`` to a Parquet table."""
-    lines = stream_export(spark, SALES_EXPORT.csv_path(export_dir), SALE, DEFAULT_BATCH_BYTES)
+    lines = export_stream(spark, export_dir, SALES_EXPORT)
     return SalesIngest(spark, output_folder(spark, output_dir, "sales-ingest")).catch_up(lines)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from evenkeel.functions.predicates import all_known
 from evenkeel.reports.standings import rank_sellers, standing
 from evenkeel.sources.snapshots import SnapshotTable, id_range_part
+from evenkeel.sources.streams import order_stream
 from evenkeel.sources.tables import read_sellers
 from evenkeel.sources.workspace import output_folder
-from evenkeel.streaming.base import UpdatingJob, order_stream
+from evenkeel.streaming.base import UpdatingJob
 
 
 class SellerStandings(UpdatingJob):
