@@ -32,11 +32,13 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual_rows) == len(expected_rows)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Same column names, types and rows as the SQL gives."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """Same column names, types and rows as the SQL gives. Returns the number of rows."""
     described = [(name, kind.lower()) for name, kind, *_ in query(data_dir, f"DESCRIBE {sql}")]
     assert result.dtypes == [(name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in described]
-    assert_same_rows(result, query(data_dir, sql))
+    expected = query(data_dir, sql)
+    assert_same_rows(result, expected)
+    return len(expected)
 
 
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
