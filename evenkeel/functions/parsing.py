@@ -25,3 +25,8 @@ def parse_text(text: Column, data_type: DataType) -> Column:
         if isinstance(data_type, family):
             return F.when(value.rlike(form), value.try_cast(data_type))
     return value.try_cast(data_type)
+
+
+def computed_once(value: Column) -> Column:
+    """The same value behind a generator, so that Spark does not copy its work into filters."""
+    return F.explode(F.array(value))

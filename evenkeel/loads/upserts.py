@@ -61,7 +61,7 @@ class Catalog:
     def initialize(self, products: DataFrame) -> None:
         """Store the starting catalog, which every update overrides, unless the table exists."""
         if self._table.is_new():
-            self._table.replace(self._table.read().unionByName(products, allowMissingColumns=True))
+            self._table.replace(products)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply inserts, updates and removals. Rows without a product or a day are ignored."""

@@ -6,7 +6,7 @@ Each line is judged on its own, so neither job shuffles.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.functions.parsing import parse_text
+from evenkeel.functions.parsing import computed_once, parse_text
 from evenkeel.functions.predicates import is_blank
 from evenkeel.sources.csv_files import IS_WELL_FORMED, split_lines
 from evenkeel.sources.schemas import CSV_LINE, SALE, SALES_EXPORT
@@ -25,15 +25,16 @@ def type_sales_lines(lines: DataFrame) -> DataFrame:
 
 def validate_sales_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the data lines into typed accepted rows and rejected lines with their ``reason``."""
+    typed = computed_once(F.struct(*map(_typed, SALE.names)))
     reason = (
         F.when(is_blank(F.col("line_text")), "blank")
         .when(~F.col(IS_WELL_FORMED), "field_count")
-        .when(_typed("order_id").isNull(), "order_id")
+        .when(F.isnull("typed.order_id"), "order_id")
     )
     for name in _OPTIONAL_FIELDS:
-        reason = reason.when(F.col(name).isNotNull() & _typed(name).isNull(), name)
-    judged = split_lines(lines, SALE).withColumn("reason", reason)
-    accepted = judged.where(F.isnull("reason")).select("line_id", *map(_typed, SALE.names))
+        reason = reason.when(F.isnotnull(name) & F.isnull(f"typed.{name}"), name)
+    judged = split_lines(lines, SALE).withColumn("typed", typed).withColumn("reason", reason)
+    accepted = judged.where(F.isnull("reason")).select("line_id", "typed.*")
     rejected = judged.where(F.isnotnull("reason")).select(*CSV_LINE.names, "reason")
     return accepted, rejected
 

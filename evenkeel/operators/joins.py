@@ -1,5 +1,6 @@
-"""Attaching a dimension to a skewed fact table, by broadcast where it fits and salted beyond."""
+"""Combining tables. A dimension is broadcast where it fits, and salted beyond that."""
 
+import functools
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
@@ -51,3 +52,8 @@ def lookup(
             return fact.join(F.broadcast(dimension), keys, how)
     salting = Salting.proportional(fact if count_keys_in is None else count_keys_in, keys)
     return salting.join(fact, dimension, how)
+
+
+def stack(*tables: DataFrame) -> DataFrame:
+    """All rows of all tables, matched by column name; a column that a table lacks is null."""
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

@@ -1,14 +1,12 @@
 """Checks that show which orders the other reports would skip, double-count or be misled by."""
 
-import functools
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.fingerprint import text_digest
 from evenkeel.functions.measures import load_delay, ratio, sum_or_zero
 from evenkeel.functions.predicates import all_known, is_blank
-from evenkeel.operators.joins import lookup
+from evenkeel.operators.joins import lookup, stack
 from evenkeel.operators.quantiles import cumulate_per_group, percentile_of
 from evenkeel.sources.schemas import SALE
 from evenkeel.sources.tables import read_orders, read_products, read_sellers
@@ -29,7 +27,7 @@ def order_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     unknown_products = _unlisted(orders, read_products(spark, data_dir), "product_id")
     unknown_sellers = _unlisted(orders, read_sellers(spark, data_dir), "seller_id")
     # Each tally is one row and reads only its own columns; as a union they run side by side.
-    tallies = [
+    tallies = stack(
         orders.agg(
             F.count("*").alias("table_rows"),
             *(F.count_if(broken).alias(rule) for rule, broken in row_rules.items()),
@@ -37,10 +35,9 @@ def order_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         unknown_products.agg(F.sum("n_orders").alias("unknown_product")),
         unknown_sellers.agg(F.sum("n_orders").alias("unknown_seller")),
         orders.agg((F.count("*") - F.count_distinct("order_id")).alias("repeated_order_id")),
-    ]
-    stacked = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies)
+    )
     return (
-        stacked.agg(*(sum_or_zero(name).alias(name) for name in stacked.columns))
+        tallies.agg(*(sum_or_zero(name).alias(name) for name in tallies.columns))
         .unpivot("table_rows", None, "rule", "n_rows")
         .select("rule", "n_rows", ratio(F.col("n_rows"), F.col("table_rows")).alias("share"))
     )

@@ -6,12 +6,12 @@ unknown or either factor is null. Repeated rows and negative revenues (returns)
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.measures import ratio, revenue, sum_or_zero
 from evenkeel.functions.predicates import all_known
-from evenkeel.operators.joins import JoinStrategy
+from evenkeel.operators.joins import JoinStrategy, stack
 from evenkeel.operators.quantiles import exact_percentiles
 from evenkeel.operators.ranking import top_per_group
 from evenkeel.operators.running import with_running_total
@@ -21,13 +21,8 @@ from evenkeel.sources.tables import read_orders, read_prices, read_products
 
 REPORTED_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
-# The levels of the revenue cube and the columns that each groups by.
-CUBE_LEVELS = {
-    "day_seller": ("sale_date", "seller_id"),
-    "day": ("sale_date",),
-    "seller": ("seller_id",),
-    "total": (),
-}
+# The levels of the revenue cube, in the order of Spark's grouping ids for (day, seller).
+CUBE_LEVELS = ("day_seller", "day", "seller", "total")
 
 
 def average_revenue(
@@ -87,19 +82,30 @@ def avg_order_revenue_hot_keys(
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, different products and revenue by day and seller, with subtotals and a total."""
-    cells = revenue_per_product(
-        read_orders(spark, data_dir), read_prices(spark, data_dir), "sale_date", "seller_id"
+    orders = read_orders(spark, data_dir)
+    keys = ["sale_date", "seller_id"]
+    level = F.lit(list(CUBE_LEVELS))[F.grouping_id().cast("int")].alias("level")
+    sums = [F.sum(name).alias(name) for name in ("n_orders", "n_priced", "revenue")]
+    # Sums roll up from the small finest level. Distinct counts do not, so the upper levels get
+    # theirs from the key columns alone.
+    rolled_up = (
+        revenue_per_product(orders, read_prices(spark, data_dir), *keys)
+        .groupBy(*keys)
+        .agg(*sums, F.count("product_id").alias("n_products"))
+        .cube(*keys)
+        .agg(level, *sums, F.when(F.grouping_id() == 0, F.sum("n_products")).alias("n_products"))
+    )
+    upper_counts = orders.groupingSets([["sale_date"], ["seller_id"], []], *keys).agg(
+        level, F.count_distinct("product_id").alias("n_products")
     )
-    levels = F.array(*(_cube_key(level, columns) for level, columns in CUBE_LEVELS.items()))
     # A row that adds nothing keeps the total in the report when there are no orders.
     neutral_total = spark.range(1, numPartitions=1).select(F.lit("total").alias("level"))
     return (
-        cells.select(F.inline(levels), "product_id", "n_orders", "n_priced", "revenue")
-        .unionByName(neutral_total, allowMissingColumns=True)
-        .groupBy("level", "sale_date", "seller_id")
+        stack(rolled_up, upper_counts, neutral_total)
+        .groupBy("level", *keys)
         .agg(
             sum_or_zero("n_orders").alias("n_orders"),
-            F.count_distinct("product_id").alias("n_products"),
+            sum_or_zero("n_products").alias("n_products"),
             F.sum("revenue").alias("revenue"),
             ratio(F.sum("revenue"), F.sum("n_priced")).alias("avg_revenue"),
         )
@@ -161,11 +167,3 @@ def order_revenue_percentiles(
         .agg(F.sum("n_orders").alias("n_orders"))
     )
     return exact_percentiles(histogram, "revenue", "n_orders", percentiles)
-
-
-def _cube_key(level: str, columns: Sequence[str]) -> Column:
-    keys = (
-        F.when(F.lit(name in columns), F.col(name)).alias(name)
-        for name in CUBE_LEVELS["day_seller"]
-    )
-    return F.struct(F.lit(level).alias("level"), *keys)

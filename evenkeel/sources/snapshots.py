@@ -1,13 +1,13 @@
 """A Parquet table that is updated in parts and always reads as one complete version.
 
 Plain Parquet cannot be overwritten safely from its own content: a stop halfway loses data. Here
-an update writes the parts that it changes to a new folder under ``data/``, and then publishes one
-small file under ``commits/`` that says which folder holds each part. Until that file exists,
-readers see the previous version. A table has one writer at a time.
+an update writes its rows to a new folder under ``data/``, and then publishes one small file under
+``commits/`` that says which folders hold each part. Until that file exists, readers see the
+previous version. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -33,11 +33,11 @@ def id_range_part(id_column: str, ids_per_range: int = 2**20, n_parts: int = 409
 class _Commit:
     version: int = 0
     last_batch_id: int = -1
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
 
 
 class SnapshotTable:
-    """A stored table whose rows are divided into parts, the units that an update rewrites.
+    """A stored table whose rows are divided into parts; an update reads only those it touches.
 
     ``part`` is a whole-number expression over the table's key. Its values are listed in each
     commit, so they must be few, like buckets or days. Without it the table is a single part.
@@ -52,7 +52,7 @@ class SnapshotTable:
     ):
         self._spark = spark
         self._path = path
-        self._schema = schema
+        self._empty = empty_table(spark, schema)
         self._part = F.lit("0") if part is None else F.coalesce(part.cast("string"), F.lit("null"))
 
     def is_new(self) -> bool:
@@ -61,12 +61,22 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The latest complete version. Later updates do not change the returned frame."""
-        return self._read(self._last_commit().folders.values())
+        last = self._last_commit()
+        return self._read(last, last.folders)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
+        """Make ``rows`` the whole content of the table. Columns that they lack are null."""
+        complete = self._empty.unionByName(rows, allowMissingColumns=True)
+        self._publish(self._last_commit(), self._write(complete))
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows whose key is not stored yet, null equalling null. No file is rewritten."""
         last = self._last_commit()
-        self._publish(_Commit(last.version + 1, last.last_batch_id, self._write(rows)))
+        stored = self._read(last, self._touched_parts(last, rows))
+        rows = self._empty.unionByName(rows)
+        new = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
+        grown = {part: last.folders.get(part, []) + own for part, own in self._write(new).items()}
+        self._publish(last, last.folders | grown)
 
     def merge(
         self,
@@ -82,12 +92,10 @@ class SnapshotTable:
         last = self._last_commit()
         if batch_id is not None and batch_id <= last.last_batch_id:
             return
-        touched = self._parts_of(changes) & last.folders.keys() if last.folders else set()
-        stored = self._read(last.folders[part] for part in touched)
-        folders = {part: folder for part, folder in last.folders.items() if part not in touched}
-        folders |= self._write(combine(stored.unionByName(changes)))
-        last_batch_id = last.last_batch_id if batch_id is None else batch_id
-        self._publish(_Commit(last.version + 1, last_batch_id, folders))
+        touched = self._touched_parts(last, changes)
+        kept = {part: folders for part, folders in last.folders.items() if part not in touched}
+        merged = combine(self._read(last, touched).unionByName(changes))
+        self._publish(last, kept | self._write(merged), batch_id)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped updates, for a retention job to remove.
@@ -95,35 +103,36 @@ class SnapshotTable:
         The table removes nothing itself, since it cannot know who still reads an old version.
         Call this while no update runs.
         """
-        in_use = set(self._last_commit().folders.values())
+        in_use = self._last_commit().folders
         return sorted(
             f"{self._path}/{folder}"
             for update in SharedPath(self._spark, f"{self._path}/data").child_names()
-            for folder in self._part_folders(f"data/{update}").values()
-            if folder not in in_use
+            for part, (folder,) in self._part_folders(f"data/{update}").items()
+            if folder not in in_use.get(part, [])
         )
 
-    def _parts_of(self, rows: DataFrame) -> set[str]:
-        return {row[0] for row in rows.select(self._part).distinct().collect()}
+    def _touched_parts(self, commit: _Commit, rows: DataFrame) -> set[str]:
+        if len(commit.folders) <= 1:
+            # Reading the only part is cheaper than an extra pass over the rows.
+            return set(commit.folders)
+        return {row[0] for row in rows.select(self._part).distinct().collect()} & {*commit.folders}
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self._path}/{folder}" for folder in folders]
-        if not paths:
-            return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def _read(self, commit: _Commit, parts: Iterable[str]) -> DataFrame:
+        paths = [f"{self._path}/{folder}" for part in parts for folder in commit.folders[part]]
+        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         update = f"data/{uuid4().hex}"
         # Rebalancing gives small parts one file each and splits large parts over many tasks.
         by_part = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
         by_part.write.partitionBy(_PART).parquet(f"{self._path}/{update}")
         return self._part_folders(update)
 
-    def _part_folders(self, update: str) -> dict[str, str]:
+    def _part_folders(self, update: str) -> dict[str, list[str]]:
         prefix = f"{_PART}="
         names = SharedPath(self._spark, f"{self._path}/{update}").child_names()
         return {
-            name.removeprefix(prefix): f"{update}/{name}"
+            name.removeprefix(prefix): [f"{update}/{name}"]
             for name in names
             if name.startswith(prefix)
         }
@@ -136,6 +145,10 @@ class SnapshotTable:
         text = SharedPath(self._spark, f"{self._path}/commits/{newest}").read_text()
         return _Commit(**json.loads(text))
 
-    def _publish(self, commit: _Commit) -> None:
+    def _publish(
+        self, last: _Commit, folders: dict[str, list[str]], batch_id: int | None = None
+    ) -> None:
+        last_batch_id = last.last_batch_id if batch_id is None else batch_id
+        commit = _Commit(last.version + 1, last_batch_id, folders)
         path = SharedPath(self._spark, f"{self._path}/commits/{commit.version:012}.json")
         path.publish_text(json.dumps(asdict(commit)))

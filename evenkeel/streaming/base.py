@@ -6,9 +6,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
-
-from evenkeel.sources.tables import read_if_stored
 
 # State that never expires must live on disk, not on the executors' heaps.
 _STATE_SETTINGS = {
@@ -52,34 +49,28 @@ class StreamJob(ABC):
         return self.result()
 
 
-class AppendingJob(StreamJob):
-    """Appends rows to a Parquet table. The file sink's log makes each batch count once."""
-
-    schema: StructType
-
-    def sink(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").option("path", self.table_path)
-
-    def result(self) -> DataFrame:
-        return read_if_stored(self.spark, self.table_path, self.schema)
-
-
 class UpdatingJob(StreamJob):
-    """Changes a stored result after each batch."""
-
-    output_mode = "update"
+    """Changes a stored table after each batch."""
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. A restart can repeat the last batch, which must change nothing."""
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.outputMode(self.output_mode).foreachBatch(self._store_cached)
+        return rows.writeStream.foreachBatch(self.store)
+
+
+class AggregatingJob(UpdatingJob):
+    """Keeps aggregates in the streaming state; a batch holds those that have changed."""
+
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.outputMode("update").foreachBatch(self._store_changes)
 
-    def _store_cached(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def _store_changes(self, batch: DataFrame, batch_id: int) -> None:
+        # The state is saved by computing the batch: do so once, even if the table skips it.
         try:
-            self.store(batch, batch_id)
+            if batch.persist().count():
+                self.store(batch, batch_id)
         finally:
             batch.unpersist()
 

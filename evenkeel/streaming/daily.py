@@ -9,14 +9,16 @@ from evenkeel.sources.snapshots import SnapshotTable
 from evenkeel.sources.streams import order_stream
 from evenkeel.sources.tables import read_prices
 from evenkeel.sources.workspace import output_folder
-from evenkeel.streaming.base import UpdatingJob
-from evenkeel.streaming.dedup import first_arrivals
+from evenkeel.streaming.base import AggregatingJob, UpdatingJob
 
 
-class DailyDistinctProducts(UpdatingJob):
-    """The exact number of different products sold per day."""
+class DailyDistinctProducts(AggregatingJob):
+    """The exact number of different products sold per day.
 
-    output_mode = "complete"
+    The state knows the first and the latest batch in which each product was sold on each day.
+    Where they are the same batch, the product is new and adds one to the day's stored count.
+    Unlike ``dropDuplicates``, this aggregate reduces a hot product before the shuffle.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -24,15 +26,14 @@ class DailyDistinctProducts(UpdatingJob):
         self._table = SnapshotTable(spark, self.table_path, schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        keys = ["sale_date", "product_id"]
-        return (
-            first_arrivals(stream.select(*keys), keys)
-            .groupBy("sale_date")
-            .agg(F.count("product_id").alias("distinct_products_sold"))
-        )
+        # In a stream this is the batch's start time, which a repeated batch takes from the log.
+        stamped = stream.withColumn("batch_time", F.current_timestamp())
+        is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+        return stamped.groupBy("sale_date", "product_id").agg(is_new).where("is_new")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.replace(batch)
+        n_new = F.count("product_id").alias("distinct_products_sold")
+        self._table.merge(batch.groupBy("sale_date").agg(n_new), _sum_per_day, batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -55,7 +56,8 @@ class DailyRevenue(UpdatingJob):
         return stream.select("sale_date", "product_id", "num_pieces_sold")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        additions = _sum_per_day(revenue_per_product(batch, self._products, "sale_date"))
+        priced = revenue_per_product(batch, self._products, "sale_date")
+        additions = priced.select("sale_date", "n_orders", "n_priced", "revenue")
         self._table.merge(additions, _sum_per_day, batch_id)
 
     def result(self) -> DataFrame:
@@ -81,5 +83,5 @@ def stream_daily_revenue(
 
 
 def _sum_per_day(rows: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("n_orders", "n_priced", "revenue"))
+    sums = (F.sum(name).alias(name) for name in rows.columns if name != "sale_date")
     return rows.groupBy("sale_date").agg(*sums)

@@ -1,47 +1,40 @@
-"""Passing each row of a stream on once."""
+"""Passing each order on once."""
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from evenkeel.functions.fingerprint import text_digest
 from evenkeel.sources.schemas import SALE
+from evenkeel.sources.snapshots import SnapshotTable, id_range_part
 from evenkeel.sources.streams import order_stream
 from evenkeel.sources.workspace import output_folder
-from evenkeel.streaming.base import AppendingJob
-
+from evenkeel.streaming.base import UpdatingJob
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key that the stream ever brings. Null equals null.
+_STORED = StructType([*SALE.fields, StructField("bill_digest", BinaryType())])
 
-    A streaming ``dropDuplicates`` has no map-side stage, so all copies of a hot key would be
-    shuffled to one task. Each task therefore first drops the copies within its Arrow batches.
-    """
-    key_names = list(keys)
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keyed = pa.table(batch.select(key_names))
-            keyed = keyed.append_column("_row", pa.array(np.arange(batch.num_rows)))
-            firsts = keyed.group_by(key_names, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
-
-    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates(key_names)
+class OrderDedup(UpdatingJob):
+    """Each order once, however far apart its copies arrive. A correction is a row of its own.
 
+    A streaming ``dropDuplicates`` would shuffle all copies of a hot row to one task and keep
+    every order in its state for good. Here a batch is reduced before its shuffle and checked
+    against the stored orders of its id ranges, whose bills are read only as digests.
+    """
 
-class OrderDedup(AppendingJob):
-    """Each order once, however far apart its copies arrive. A correction is a row of its own."""
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._table = SnapshotTable(spark, self.table_path, _STORED, id_range_part("order_id"))
 
-    schema = SALE
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        sales = batch.select(*SALE.names).distinct()
+        self._table.append_new(
+            sales.withColumn("bill_digest", text_digest(F.col("bill_raw_text"))),
+            keys=[name for name in _STORED.names if name != "bill_raw_text"],
+        )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        # The state remembers a bill's digest instead of its text.
-        sales = stream.select(*SALE.names, text_digest(F.col("bill_raw_text")).alias("digest"))
-        keys = [name for name in sales.columns if name != "bill_raw_text"]
-        return first_arrivals(sales, keys).drop("digest")
+    def result(self) -> DataFrame:
+        return self._table.read().select(*SALE.names)
 
 
 def stream_order_dedup(

@@ -7,10 +7,10 @@ from evenkeel.reports.bills import repeated_fingerprints
 from evenkeel.sources.snapshots import SnapshotTable
 from evenkeel.sources.streams import order_stream
 from evenkeel.sources.workspace import output_folder
-from evenkeel.streaming.base import UpdatingJob
+from evenkeel.streaming.base import AggregatingJob
 
 
-class DuplicateBills(UpdatingJob):
+class DuplicateBills(AggregatingJob):
     """The fingerprints seen more than once, however long apart.
 
     The streaming state counts all fingerprints; only the repeated ones reach the table.

@@ -8,7 +8,7 @@ from evenkeel.operators.ranking import top_per_group
 from evenkeel.sources.snapshots import SnapshotTable
 from evenkeel.sources.streams import order_stream
 from evenkeel.sources.workspace import output_folder
-from evenkeel.streaming.base import UpdatingJob
+from evenkeel.streaming.base import AggregatingJob
 
 # A product is hot in a window of arrival time when it has this many orders and this share.
 WINDOW_LENGTH = "24 hours"
@@ -17,7 +17,7 @@ MIN_ORDERS = 3
 MIN_PERCENT = 2
 
 
-class HotProducts(UpdatingJob):
+class HotProducts(AggregatingJob):
     """The hot products of each sliding window.
 
     One aggregation counts each product and, under a null product, the whole window. Counts only

@@ -1,17 +1,23 @@
 """Loading sales CSV files as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from evenkeel.sources.schemas import SALE, SALES_EXPORT, as_text
 from evenkeel.sources.streams import export_stream
+from evenkeel.sources.tables import read_if_stored
 from evenkeel.sources.workspace import output_folder
-from evenkeel.streaming.base import AppendingJob
+from evenkeel.streaming.base import StreamJob
 
 
-class SalesIngest(AppendingJob):
-    """A table of text columns that takes the well-formed lines of each file exactly once."""
+class SalesIngest(StreamJob):
+    """A Parquet table of text columns. The file sink's log makes each batch count once."""
 
-    schema = as_text(SALE)
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.format("parquet").option("path", self.table_path)
+
+    def result(self) -> DataFrame:
+        return read_if_stored(self.spark, self.table_path, as_text(SALE))
 
 
 def stream_sales_csv_ingest(

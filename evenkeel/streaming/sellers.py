@@ -9,7 +9,7 @@ from evenkeel.sources.snapshots import SnapshotTable, id_range_part
 from evenkeel.sources.streams import order_stream
 from evenkeel.sources.tables import read_sellers
 from evenkeel.sources.workspace import output_folder
-from evenkeel.streaming.base import UpdatingJob
+from evenkeel.streaming.base import AggregatingJob, UpdatingJob
 
 
 class SellerStandings(UpdatingJob):
@@ -39,7 +39,7 @@ class SellerStandings(UpdatingJob):
         return self._table.read().where(all_known("type")).drop("total_pieces")
 
 
-class TargetAlerts(UpdatingJob):
+class TargetAlerts(AggregatingJob):
     """One alert per seller and day, added in the batch in which the pieces reach the target.
 
     Returns take nothing back. Stored alerts never change, and carry their ``batch_id`` so that a
@@ -69,7 +69,7 @@ class TargetAlerts(UpdatingJob):
             .where(F.col("pieces_at_alert") >= F.col("daily_target"))
             .withColumn("batch_id", F.lit(batch_id))
         )
-        self._table.merge(reached, _earliest_alerts)
+        self._table.append_new(reached, ["seller_id", "sale_date"])
 
     def alerts_after(self, batch_id: int) -> DataFrame:
         """The alerts that later batches added."""
@@ -99,9 +99,3 @@ def stream_seller_target_alerts(
 def _relabel(totals: DataFrame) -> DataFrame:
     ranks = rank_sellers(totals, "total_pieces")
     return ranks.select("product_id", "seller_id", "total_pieces", standing().alias("type"))
-
-
-def _earliest_alerts(alerts: DataFrame) -> DataFrame:
-    earliest = F.min(F.struct("batch_id", "daily_target", "pieces_at_alert")).alias("alert")
-    keys = ("seller_id", "sale_date")
-    return alerts.groupBy(*keys).agg(earliest).select(*keys, "alert.*")

@@ -10,8 +10,8 @@ from evenkeel.definitions import sql_definition
 from evenkeel.sources.streams import order_stream
 from evenkeel.sources.tables import read_sellers
 from evenkeel.streaming.daily import stream_daily_distinct_products, stream_daily_revenue
-from evenkeel.streaming.dedup import OrderDedup, stream_order_dedup
-from evenkeel.streaming.duplicates import stream_duplicate_bills
+from evenkeel.streaming.dedup import stream_order_dedup
+from evenkeel.streaming.duplicates import DuplicateBills, stream_duplicate_bills
 from evenkeel.streaming.hot_windows import stream_hot_keys
 from evenkeel.streaming.ingest import stream_sales_csv_ingest
 from evenkeel.streaming.sellers import (
@@ -56,7 +56,7 @@ def test_restarts_neither_lose_nor_repeat_rows(spark, tmp_path, job):
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
-@pytest.mark.parametrize("job", [stream_daily_revenue, stream_duplicate_bills])
+@pytest.mark.parametrize("job", [stream_daily_distinct_products, stream_order_dedup])
 def test_a_failure_while_storing_is_repaired(spark, awkward_dir, tmp_path, job, after_publishing):
     with failing_commit(1, after_publishing), pytest.raises(StreamingQueryException):
         job(spark, awkward_dir, str(tmp_path))
@@ -123,18 +123,18 @@ def test_a_product_can_cool_down_and_become_hot_again(spark, tmp_path):
 
 def test_a_running_job_follows_new_files_and_leaves_the_session_unchanged(spark, tmp_path):
     settings = spark.conf.getAll
-    deliver_orders(tmp_path, "first", [Order(1)])
-    job = OrderDedup(spark, str(tmp_path / "job"))
+    deliver_orders(tmp_path, "first", [Order(2)])
+    job = DuplicateBills(spark, str(tmp_path / "job"))
     running = job.start(order_stream(spark, str(tmp_path)), interval="100 milliseconds")
     try:
         running.processAllAvailable()
-        deliver_orders(tmp_path, "_second", [Order(1), Order(2)])
+        deliver_orders(tmp_path, "_second", [Order(3), Order(4)])
         table = tmp_path / "sales_orders.parquet"
         (table / "_second.parquet").rename(table / "second.parquet")
         running.processAllAvailable()
         metrics = running.recentProgress[0].stateOperators[0].customMetrics
     finally:
         running.stop()
-    assert_same_rows(job.result().select("order_id"), [(1,), (2,)])
+    assert job.result().collect() == [("bill", 2)]
     assert any(name.startswith("rocksdb") for name in metrics)
     assert spark.conf.getAll == settings
