@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.measures import revenue, sum_or_zero, week_start
 from evenkeel.functions.predicates import all_known
-from evenkeel.operators.joins import lookup
+from evenkeel.operators.joins import lookup, stack
 from evenkeel.operators.quantiles import sketched_percentiles
-from evenkeel.sources.tables import read_orders, read_prices, write_table
+from evenkeel.sources.tables import labels, read_orders, read_prices, write_table
 from evenkeel.sources.workspace import output_folder
 
 # 2^14 HyperLogLog registers: at most 16 KB, with a standard error of 0.8%.
@@ -23,16 +23,13 @@ def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("sale_date")
         .agg(F.count("*").alias("n_orders"), _product_sketch())
     )
-    per_day = days.select(
-        F.lit("day").alias("level"),
-        "sale_date",
-        "n_orders",
-        F.hll_sketch_estimate("products").alias("est_products"),
-    )
-    overall = days.agg(
-        F.lit("total").alias("level"), sum_or_zero("n_orders").alias("n_orders"), _union_estimate()
+    levels = days.withColumn("level", F.explode(F.lit(["day", "total"])))
+    # A row that adds nothing keeps the total in the report when there are no orders.
+    return (
+        stack(levels, labels(spark, "level", ["total"]))
+        .groupBy("level", F.when(F.col("level") == "day", F.col("sale_date")).alias("sale_date"))
+        .agg(sum_or_zero("n_orders").alias("n_orders"), _union_estimate())
     )
-    return per_day.unionByName(overall, allowMissingColumns=True)
 
 
 def daily_seller_sketches(orders: DataFrame) -> DataFrame:

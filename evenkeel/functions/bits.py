@@ -16,3 +16,9 @@ def single_bit(position: Column) -> Column:
     """A word in which only the bit of ``position`` is set."""
     offset = position.bitwiseAND(WORD_BITS - 1).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("long"), offset)
+
+
+def sum_per_bit(words: str) -> Column:
+    """Aggregate: an array that says, for each bit, in how many of the words it is set."""
+    sums = ", ".join(f"sum(getbit(`{words}`, {bit}))" for bit in range(WORD_BITS))
+    return F.expr(f"array({sums})")

@@ -3,7 +3,7 @@
 import functools
 import operator
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,3 +15,16 @@ def all_known(*columns: str) -> Column:
 def is_blank(text: Column) -> Column:
     """Whether a text is null, empty or only spaces."""
     return text.isNull() | (F.trim(text) == "")
+
+
+def within_range_of(rows: DataFrame, column: str) -> Column:
+    """Whether ``column`` lies in the range that it spans in ``rows``, null included if it occurs.
+
+    The bounds are found at once, because Parquet skips data only for literal ones.
+    """
+    # Passing through text keeps types that Python would alter, such as times without a zone.
+    bounds = (bound(column).cast("string") for bound in (F.min, F.max))
+    low, high, n_null = rows.agg(*bounds, F.count_if(F.isnull(column))).first()
+    data_type = rows.schema[column].dataType
+    in_range = F.col(column).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type))
+    return in_range | F.isnull(column) if n_null else in_range

@@ -1,9 +1,10 @@
 """A summary per day and seller that is refreshed as loads bring new and late orders."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.measures import load_delay
@@ -12,8 +13,14 @@ from evenkeel.plans.sizing import shuffle_width
 from evenkeel.sources.tables import read_if_stored, read_orders
 from evenkeel.sources.workspace import output_folder
 
+logger = logging.getLogger(__name__)
+
 LATE_AFTER_DAYS = 3
 
+_CONTRIBUTIONS = (
+    "month date, load_id string, sale_date date, seller_id bigint, product_id bigint, "
+    "n_orders bigint, total_pieces bigint, n_late bigint"
+)
 _SUMMARY = (
     "sale_date date, seller_id bigint, "
     "n_orders bigint, total_pieces bigint, n_products bigint, n_late bigint"
@@ -21,7 +28,7 @@ _SUMMARY = (
 
 
 class DailySummary:
-    """Two Parquet tables partitioned by day: the ``summary`` and each load's ``contributions``.
+    """Two Parquet tables: the ``summary`` by day, and each load's ``contributions`` by month.
 
     Distinct products cannot be added up across loads, so contributions are kept per product.
     A load overwrites its own contributions and then the summary of its days. Applying it again,
@@ -35,23 +42,32 @@ class DailySummary:
 
     def apply(self, load: DataFrame, load_id: str) -> None:
         """Take in a load. Its id tells a repeated load from a new one with equal rows."""
-        days = [row.sale_date for row in load.select("sale_date").distinct().collect()]
-        if not days:
-            return
+        days = {row.sale_date for row in load.select("sale_date").distinct().collect()}
+        logger.info("Load %s touches %d days of %s", load_id, len(days), self._summary_path)
+        if days:
+            self._store_contributions(load, load_id)
+            self._summarise(days)
+
+    def read(self) -> DataFrame:
+        """One row per day and seller; null days and sellers form groups."""
+        return read_if_stored(self._spark, self._summary_path, _SUMMARY)
+
+    def _store_contributions(self, load: DataFrame, load_id: str) -> None:
         cells = load.groupBy("sale_date", "seller_id", "product_id").agg(
             F.count("*").alias("n_orders"),
             F.sum("num_pieces_sold").alias("total_pieces"),
             F.count_if(load_delay() >= LATE_AFTER_DAYS).alias("n_late"),
+            F.trunc("sale_date", "month").alias("month"),
             F.lit(load_id).alias("load_id"),
         )
-        _replace_partitions(
-            cells.hint("rebalance", "sale_date"), self._contributions_path, "sale_date", "load_id"
-        )
+        by_day = cells.sortWithinPartitions("month", "load_id", "sale_date")
+        _replace_partitions(by_day, self._contributions_path, "month", "load_id")
 
-        is_touched = F.col("sale_date").isin(days) | (F.isnull("sale_date") & (None in days))
-        stored = self._spark.read.schema(cells.schema).parquet(self._contributions_path)
+    def _summarise(self, days: set[date | None]) -> None:
+        months = {day and day.replace(day=1) for day in days}
         summary = (
-            stored.where(is_touched)
+            read_if_stored(self._spark, self._contributions_path, _CONTRIBUTIONS)
+            .where(_is_among("month", months) & _is_among("sale_date", days))
             .groupBy("sale_date", "seller_id")
             .agg(
                 F.sum("n_orders").alias("n_orders"),
@@ -60,14 +76,9 @@ class DailySummary:
                 F.sum("n_late").alias("n_late"),
             )
         )
-        n_writers = min(len(days), shuffle_width(self._spark))
-        by_day = summary.repartition(n_writers, "sale_date")
+        by_day = summary.repartition(min(len(days), shuffle_width(self._spark)), "sale_date")
         _replace_partitions(by_day, self._summary_path, "sale_date")
 
-    def read(self) -> DataFrame:
-        """One row per day and seller; null days and sellers form groups."""
-        return read_if_stored(self._spark, self._summary_path, _SUMMARY)
-
 
 def daily_summary_refresh(
     spark: SparkSession,
@@ -82,6 +93,11 @@ def daily_summary_refresh(
     return summary.read()
 
 
+def _is_among(column: str, days: set[date | None]) -> Column:
+    is_listed = F.col(column).isin([day for day in days if day])
+    return is_listed | F.isnull(column) if None in days else is_listed
+
+
 def _replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*columns).parquet(path)

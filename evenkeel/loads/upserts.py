@@ -14,7 +14,7 @@ from evenkeel.functions.predicates import all_known
 from evenkeel.loads.deliveries import DEFAULT_LOAD_STARTS, split_by_arrival, split_by_sequence
 from evenkeel.operators.ranking import greatest_per_key
 from evenkeel.sources.schemas import ORDER, PRODUCT, PRODUCT_UPDATE
-from evenkeel.sources.snapshots import SnapshotTable, id_range_part
+from evenkeel.sources.snapshots import SnapshotTable
 from evenkeel.sources.tables import read_orders, read_product_updates, read_products
 from evenkeel.sources.workspace import output_folder
 
@@ -34,7 +34,7 @@ class LatestOrders:
     """The latest delivery of each order."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = SnapshotTable(spark, path, ORDER, id_range_part("order_id"))
+        self._table = SnapshotTable(spark, path, ORDER, "order_id")
 
     def merge(self, load: DataFrame) -> None:
         """Insert new orders and replace older versions, in one commit."""
@@ -56,7 +56,7 @@ class Catalog:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = SnapshotTable(spark, path, PRODUCT_UPDATE, id_range_part("product_id"))
+        self._table = SnapshotTable(spark, path, PRODUCT_UPDATE, "product_id")
 
     def initialize(self, products: DataFrame) -> None:
         """Store the starting catalog, which every update overrides, unless the table exists."""

@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.measures import load_delay
 from evenkeel.models.order_size import OrderSizeModel
 from evenkeel.operators.joins import lookup
-from evenkeel.operators.running import with_position
 from evenkeel.plans.lineage import materialize
-from evenkeel.sources.schemas import ROW_TAG
 from evenkeel.sources.tables import read_orders, read_prices, read_sellers
 
 _SHOWN = ("order_id", "product_id", "seller_id", "sale_date", "num_pieces_sold", "predicted_pieces")
@@ -25,12 +23,15 @@ _MISSING_BAND = -10_000
 _ZERO_BAND = -10_001
 _NEGATIVE_BAND = -10_002
 
+# Rarities are counted in whole points, so that only so many different scores exist.
+_POINTS_PER_UNIT = 1000
+
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with an anomaly ``score``, its ``main_reason`` and its ``place``, worst first.
 
     The traits are the size against the predicted size, the price, the seller's activity on that
-    weekday, the delay in arriving, and the bill's length.
+    weekday, the delay in arriving, and the bill's length. Equal scores share a place.
     """
     orders = read_orders(spark, data_dir, tagged=True)
     orders = orders.withColumn("bill_length", F.length("bill_raw_text")).drop("bill_raw_text")
@@ -46,26 +47,34 @@ def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     banded = materialize(
         lookup(sized, activity, "seller_id", "left", count_keys_in=orders).select(
-            *_SHOWN, ROW_TAG, *(band.alias(trait) for trait, band in traits.items())
+            *_SHOWN, *(band.alias(trait) for trait, band in traits.items())
         )
     )
-    rarities = _rarities(banded, list(traits))
-    rarest = F.greatest(
-        *(F.struct(F.col(name).alias("rarity"), F.lit(name).alias("trait")) for name in traits)
-    )
-    scored = banded.withColumns(rarities).select(
+    scored = banded.withColumns(_rarities(banded, list(traits)))
+    scored = scored.withColumn("points", sum(map(F.col, traits)))
+    main_reason = F.coalesce(*(F.when(F.col(name) == F.greatest(*traits), name) for name in traits))
+    return scored.join(F.broadcast(_places(scored)), "points").select(
         *_SHOWN,
-        ROW_TAG,
-        sum(map(F.col, traits)).alias("score"),
-        rarest["trait"].alias("main_reason"),
+        (F.col("points") / _POINTS_PER_UNIT).alias("score"),
+        main_reason.alias("main_reason"),
+        "place",
     )
-    return with_position(scored, [F.desc("score"), "order_id", ROW_TAG]).drop(ROW_TAG)
+
+
+def _places(scored: DataFrame) -> DataFrame:
+    """The place of each number of points, found without sorting the orders.
+
+    A rarity is at most the log of the row count, so a trillion orders give under 140,000 rows.
+    """
+    n_orders = F.count("*")
+    n_ahead = F.sum(n_orders).over(Window.orderBy(F.desc("points"))) - n_orders
+    return scored.groupBy("points").agg((n_ahead + 1).alias("place"))
 
 
 def _band(value: Column) -> Column:
     """One band for every doubling of a positive value."""
     return (
-        F.when(value > 0, F.round(F.log2(value)).cast("int"))
+        F.when(value > 0, F.rint(F.log2(value)).cast("int"))
         .when(value == 0, _ZERO_BAND)
         .when(value < 0, _NEGATIVE_BAND)
         .otherwise(_MISSING_BAND)
@@ -95,8 +104,10 @@ def _rarities(banded: DataFrame, traits: list[str]) -> dict[str, Column]:
 
     def rarity(trait: str) -> Column:
         fullest = max(sizes[trait].values(), default=1)
-        bands = F.lit(list(sizes[trait])).cast("array<int>")
-        logs = F.lit([math.log(fullest / n) for n in sizes[trait].values()]).cast("array<double>")
-        return F.try_element_at(F.map_from_arrays(bands, logs), F.col(trait))
+        points = [round(math.log(fullest / n) * _POINTS_PER_UNIT) for n in sizes[trait].values()]
+        by_band = F.map_from_arrays(
+            F.lit(list(sizes[trait])).cast("array<int>"), F.lit(points).cast("array<int>")
+        )
+        return F.try_element_at(by_band, F.col(trait))
 
     return {trait: rarity(trait) for trait in traits}

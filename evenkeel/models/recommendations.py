@@ -69,12 +69,20 @@ def _neighbour_votes(demand: DataFrame, n_neighbours: int) -> DataFrame:
     )
     pairs = range_overlaps(demand).select(F.inline(both_ways), "overlap")
     nearest = top_per_group(pairs, "seller_id", [F.desc("overlap"), "neighbour_id"], n_neighbours)
-    offers = demand.withColumnRenamed("seller_id", "neighbour_id")
+    # Each seller also votes for itself, once, which marks the products that it already sells.
+    voters = F.array("neighbour_id", F.when(F.col("place") == 1, F.col("seller_id")))
+    ballots = materialize(nearest.withColumn("neighbour_id", F.explode(F.array_compact(voters))))
+    # With a product's sellers in one task, the votes are added up without being shuffled.
+    offers = demand.withColumnRenamed("seller_id", "neighbour_id").repartition("product_id")
     return (
-        lookup(offers, materialize(nearest), "neighbour_id")
+        lookup(offers, ballots, "neighbour_id")
         .groupBy("seller_id", "product_id")
-        .agg(stable_sum(F.col("overlap") * F.col("weight")).alias("score"))
-        .join(demand, ["seller_id", "product_id"], "left_anti")
+        .agg(
+            stable_sum(F.col("overlap") * F.col("weight")).alias("score"),
+            F.bool_or(F.col("seller_id") == F.col("neighbour_id")).alias("is_sold"),
+        )
+        .where(~F.col("is_sold"))
+        .drop("is_sold")
     )
 
 

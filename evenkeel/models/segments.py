@@ -14,7 +14,7 @@ from evenkeel.sources.tables import read_orders, read_prices
 
 TRAITS = ("price", "n_orders", "avg_pieces")
 
-_POINTS_PER_TASK = 500_000
+_POINTS_PER_TASK = 50_000
 
 
 def product_segments(

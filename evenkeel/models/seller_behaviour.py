@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.measures import ratio
 from evenkeel.functions.predicates import all_known
 from evenkeel.operators.joins import lookup
-from evenkeel.plans.lineage import cached_by, materialize
+from evenkeel.plans.lineage import cached_by, carry_over, materialize
 from evenkeel.sources.tables import read_orders, read_prices
 
 
@@ -51,15 +51,15 @@ def seller_effects(
         seller_effect = F.sum(centred - n * F.col("product_effect")) / (F.sum(n) + shrinkage)
 
         def refit(with_effects: DataFrame) -> DataFrame:
-            return materialize(
+            return (
                 with_effects.withColumn("product_effect", product_effect)
                 .groupBy("seller_id")
                 .agg(F.sum(n).alias("n_orders"), seller_effect.alias("effect"))
             )
 
-        sellers = refit(cells.withColumn("effect", F.lit(0.0)))
+        sellers = materialize(refit(cells.withColumn("effect", F.lit(0.0))))
         for _ in range(n_passes - 1):
-            sellers = refit(lookup(cells, sellers.drop("n_orders"), "seller_id"))
+            sellers = carry_over(refit(lookup(cells, sellers, "seller_id")), sellers)
     return sellers
 
 

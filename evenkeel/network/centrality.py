@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.predicates import all_known
 from evenkeel.operators.joins import lookup
-from evenkeel.plans.lineage import cached_by, materialize
+from evenkeel.plans.lineage import cached_by, carry_over, materialize
 from evenkeel.sources.tables import read_orders
 
 DAMPING = 0.85
@@ -29,11 +29,8 @@ def product_seller_centrality(spark: SparkSession, data_dir: str, n_steps: int =
     )
     # Until the end, scores are scaled so that every node starts at 1.
     with cached_by(weights, "product_id") as links:
-        sellers = _seller_scores(links, F.lit(1.0), _damped(F.sum("product_share")))
-        if n_steps % 2 == 0:
-            sellers = _advance(links, sellers, n_steps=1)
-        for _ in range((n_steps - 1) // 2):
-            sellers = _advance(links, sellers, n_steps=2)
+        sellers = materialize(_seller_scores(links, F.lit(1.0), _damped(F.sum("product_share"))))
+        sellers = _advance(links, sellers, n_steps - 1)
         products = (
             lookup(links, sellers, "seller_id")
             .groupBy("product_id")
@@ -44,26 +41,22 @@ def product_seller_centrality(spark: SparkSession, data_dir: str, n_steps: int =
 
 
 def _advance(links: DataFrame, sellers: DataFrame, n_steps: int) -> DataFrame:
-    """Move the sellers' ``earlier`` and ``later`` scores on by one or two steps."""
-    scored = lookup(links, sellers, "seller_id").withColumns(
-        {
-            f"product_after_{step}": _damped(_per_product(_sent_by_seller(step)))
-            for step in ("earlier", "later")
-        }
-    )
-    successive = [
-        F.max("later"),
-        _damped(F.sum(F.col("product_after_earlier") * F.col("product_share"))),
-        _damped(F.sum(F.col("product_after_later") * F.col("product_share"))),
-    ]
-    return _seller_scores(scored, successive[n_steps - 1], successive[n_steps])
+    """Move the sellers' ``earlier`` and ``later`` scores on, two steps in each pass."""
+    product_scores = {
+        f"product_after_{step}": _damped(_per_product(_sent_by_seller(step)))
+        for step in ("earlier", "later")
+    }
+    ahead = [_damped(F.sum(F.col(name) * F.col("product_share"))) for name in product_scores]
+    n_double_steps, n_single_steps = divmod(n_steps, 2)
+    for earlier, later in [(F.max("later"), ahead[0])] * n_single_steps + [ahead] * n_double_steps:
+        scored = lookup(links, sellers, "seller_id").withColumns(product_scores)
+        sellers = carry_over(_seller_scores(scored, earlier, later), sellers)
+    return sellers
 
 
 def _seller_scores(links: DataFrame, earlier: Column, later: Column) -> DataFrame:
-    return materialize(
-        links.groupBy("seller_id").agg(
-            F.sum("weight").alias("seller_weight"), earlier.alias("earlier"), later.alias("later")
-        )
+    return links.groupBy("seller_id").agg(
+        F.sum("weight").alias("seller_weight"), earlier.alias("earlier"), later.alias("later")
     )
 
 

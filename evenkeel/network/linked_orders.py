@@ -19,16 +19,13 @@ def bill_links(orders: DataFrame) -> DataFrame:
     One link per id connects the same ids as all their pairs would.
     """
     text = F.col("bill_raw_text")
-    uses = materialize(
-        orders.where(F.length(text) > PLACEHOLDER_LENGTH)
-        .select(text_digest(text).alias("digest"), "order_id")
-        .distinct()
-    )
+    bills = orders.where(F.length(text) > PLACEHOLDER_LENGTH)
+    uses = materialize(bills.select(text_digest(text).alias("digest"), "order_id"))
     shared_texts = materialize(
         uses.groupBy("digest")
-        .agg(F.min("order_id").alias("first_order_id"), F.count("*").alias("n_ids"))
-        .where(F.col("n_ids") > 1)
-        .drop("n_ids")
+        .agg(F.min("order_id").alias("first_order_id"), F.max("order_id").alias("last_order_id"))
+        .where(F.col("first_order_id") < F.col("last_order_id"))
+        .drop("last_order_id")
     )
     return lookup(uses, shared_texts, "digest").drop("digest")
 

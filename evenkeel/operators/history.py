@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.predicates import all_known
-from evenkeel.operators.joins import lookup
+from evenkeel.operators.joins import stack
+from evenkeel.operators.skew import SALT, Salting
 
 _STATE = "_state"
+_IN_FORCE = "_in_force"
 
 
 def as_of_join(
@@ -21,21 +23,25 @@ def as_of_join(
     """Left join each fact row to its key's latest change on or before its day.
 
     A range join would compare every row of a hot key with every change of that key. Instead
-    the state is carried forward over the distinct days of each key, and equi-joined back.
+    facts and changes are sorted into one timeline, in a single shuffle, and each change is
+    carried forward. A hot key's facts are cut into shares that each get a copy of its changes.
     """
     values = [name for name in changes.columns if name not in (key, change_day)]
     dated = changes.select(key, F.col(change_day).alias(fact_day), F.struct(*values).alias(_STATE))
-    asked = fact.select(key, fact_day).where(all_known(key, fact_day)).distinct()
-    is_asked = F.col(_STATE).isNull()
-    timeline = Window.partitionBy(key).orderBy(F.asc_nulls_first(fact_day), is_asked)
-    in_force = F.last(_STATE, ignorenulls=True).over(timeline)
-    states = (
-        dated.unionByName(asked, allowMissingColumns=True)
-        .select(key, fact_day, F.when(is_asked, in_force).alias(_STATE))
-        .where(all_known(_STATE))
-        .select(key, fact_day, f"{_STATE}.*")
+    salting = Salting.proportional(fact, key)
+    is_fact = F.isnull(_STATE)
+    timeline = (
+        Window.partitionBy(key, SALT)
+        .orderBy(F.asc_nulls_first(fact_day), is_fact)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    in_force = F.when(all_known(key, fact_day), F.last(_STATE, ignorenulls=True).over(timeline))
+    return (
+        stack(salting.spread(fact), salting.replicate(dated))
+        .withColumn(_IN_FORCE, in_force)
+        .where(is_fact)
+        .select(*fact.columns, f"{_IN_FORCE}.*")
     )
-    return lookup(fact, states, [key, fact_day], "left")
 
 
 def constant_periods(

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.bits import WORD_BITS, single_bit, word_index
+from evenkeel.functions.bits import WORD_BITS, single_bit, sum_per_bit, word_index
 from evenkeel.operators.joins import lookup
-from evenkeel.operators.running import with_position
 from evenkeel.plans.lineage import materialize
 
 
@@ -18,30 +17,28 @@ def set_overlaps(members: DataFrame, owner: str, item: str) -> DataFrame:
     Pairs of owners appear only in the result.
     """
     sizes = members.groupBy(owner).agg(F.count("*").alias("size"))
-    owners = materialize(
-        with_position(sizes, [owner]).select(owner, (F.col("place") - 1).alias("number"), "size")
-    )
-    numbered = lookup(members, owners.drop("size"), owner).select(item, "number")
+    # Numbers are consecutive within a partition, which fills the words; storing them fixes them.
+    owners = materialize(sizes.withColumn("number", F.monotonically_increasing_id()))
+    numbered = lookup(members, owners.drop("size"), owner).select(item, "number").repartition(item)
     words = numbered.groupBy(item, word_index(F.col("number")).alias("word")).agg(
         F.bit_or(single_bit(F.col("number"))).alias("partners")
     )
-    counters = F.array(*(F.sum(F.getbit("partners", F.lit(bit))) for bit in range(WORD_BITS)))
     shared = (
         numbered.join(words, item)
         .where(F.col("word") >= word_index(F.col("number")))
         .groupBy("number", "word")
-        .agg(counters.alias("counters"))
+        .agg(sum_per_bit("partners").alias("counters"))
         .select("number", "word", F.posexplode("counters").alias("bit", "n_shared"))
+        .withColumn("partner_number", F.col("word") * WORD_BITS + F.col("bit"))
+        .where((F.col("n_shared") > 0) & (F.col("number") < F.col("partner_number")))
+    )
+    return (
+        shared.join(owners, "number")
+        .join(owners.toDF("partner", "partner_size", "partner_number"), "partner_number")
         .select(
-            F.col("number").alias("number_a"),
-            (F.col("word") * WORD_BITS + F.col("bit")).alias("number_b"),
+            F.least(owner, "partner").alias("owner_a"),
+            F.greatest(owner, "partner").alias("owner_b"),
             "n_shared",
+            (F.col("size") + F.col("partner_size") - F.col("n_shared")).alias("n_either"),
         )
-        .where((F.col("n_shared") > 0) & (F.col("number_a") < F.col("number_b")))
-    )
-    n_either = F.col("size_a") + F.col("size_b") - F.col("n_shared")
-    return (
-        shared.join(owners.toDF("owner_a", "number_a", "size_a"), "number_a")
-        .join(owners.toDF("owner_b", "number_b", "size_b"), "number_b")
-        .select("owner_a", "owner_b", "n_shared", n_either.alias("n_either"))
     )

@@ -25,6 +25,8 @@ _N_SALTS = "_n_salts"
 # Shares are hashed to partitions, so several per partition are needed for an even load.
 _SHARES_PER_PARTITION = 16
 
+_ROWS_PER_SAMPLED_ROW = 100
+
 Keys = str | Sequence[str]
 
 
@@ -36,12 +38,14 @@ def key_list(on: Keys) -> list[str]:
 def row_hash(rows: DataFrame) -> Column:
     """A hash that scatters the rows of one key and is the same when a task is retried.
 
-    It is the row tag, if the table has one. Otherwise it covers all columns, so exact copies of
-    a row stay together.
+    It is the row tag, if the table has one. Otherwise it covers all columns and the partition
+    that the row comes from, so exact copies stay as widely spread as they were. Unlike a random
+    number, neither depends on the order in which a task receives its rows.
     """
     if ROW_TAG in rows.columns:
         return F.col(ROW_TAG)
-    return F.xxhash64(*(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind))
+    hashable = (f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind)
+    return F.xxhash64(F.spark_partition_id(), *hashable)
 
 
 def most_frequent(rows: DataFrame, on: Keys, top_k: int, count_as: str = "cnt") -> DataFrame:
@@ -78,12 +82,16 @@ class Salting:
     def proportional(cls, fact: DataFrame, on: Keys) -> Self:
         """Fit the salting to the cluster and give each hot key shares by its size.
 
-        With as many hot keys as shuffle partitions, no key that stays whole can exceed an
-        average partition, however the rows are distributed.
+        With as many hot keys as shuffle partitions, a key that stays whole holds no more than
+        about an average partition. A tagged table is judged by a fixed sample of its rows, which
+        cannot miss a key that is large enough to slow a task down.
         """
         keys = key_list(on)
         width = shuffle_width(fact.sparkSession)
+        if ROW_TAG in fact.columns:
+            fact = fact.where(F.col(ROW_TAG) % _ROWS_PER_SAMPLED_ROW == 0)
         hot = most_frequent(fact, keys, max(width, HOT_KEY_COUNT), _N_ROWS)
+        # The window sees only the list of hot keys.
         share = F.col(_N_ROWS) / F.sum(_N_ROWS).over(Window.partitionBy())
         n_salts = F.ceil(share * (width * _SHARES_PER_PARTITION)).cast("int")
         return cls(keys, hot.select(*keys, n_salts.alias(_N_SALTS)))
@@ -94,6 +102,11 @@ class Salting:
         marked = self._with_salt_count(fact)
         return marked.withColumns({IS_HOT: F.col(_N_SALTS).isNotNull(), SALT: salt}).drop(_N_SALTS)
 
+    def spread(self, fact: DataFrame) -> DataFrame:
+        """Add ``SALT`` for a shuffle. Null keys match nothing, so they are scattered freely."""
+        salt = F.when(all_known(*self.keys), F.col(SALT)).otherwise(F.hash(row_hash(fact)))
+        return self.salt(fact).withColumn(SALT, salt).drop(IS_HOT)
+
     def replicate(self, dimension: DataFrame) -> DataFrame:
         """Copy the rows of hot keys once per ``SALT``; other rows appear once, with salt 0."""
         salts = F.sequence(F.lit(0), F.coalesce(F.col(_N_SALTS) - 1, F.lit(0)))
@@ -104,10 +117,7 @@ class Salting:
         if how not in ("inner", "left"):
             raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
         self._require_matching_types(fact, dimension)
-        # A left join keeps rows with a null key. They match nothing, so any salt will do.
-        salt = F.when(all_known(*self.keys), F.col(SALT)).otherwise(F.hash(row_hash(fact)))
-        salted = self.salt(fact).withColumn(SALT, salt).drop(IS_HOT)
-        return salted.join(self.replicate(dimension), [*self.keys, SALT], how).drop(SALT)
+        return self.spread(fact).join(self.replicate(dimension), [*self.keys, SALT], how).drop(SALT)
 
     def _with_salt_count(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self.hot), self.keys, "left")

@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.measures import ratio, revenue, sum_or_zero
 from evenkeel.functions.predicates import all_known
+from evenkeel.operators.joins import stack
 from evenkeel.operators.quantiles import cumulate_per_group, percentile_of
 from evenkeel.operators.skew import HOT_KEY_COUNT
 from evenkeel.reports.piece_totals import STRATEGIES, join_piece_totals
-from evenkeel.sources.tables import read_orders, read_prices, read_product_updates, read_sellers
+from evenkeel.sources.tables import (
+    labels,
+    read_orders,
+    read_prices,
+    read_product_updates,
+    read_sellers,
+)
 
 CANDIDATE_KEYS = ("order_id", "product_id", "seller_id", "sale_date")
 
@@ -22,28 +29,14 @@ _TRIAL_SCHEMA = (
 
 
 def profile_keys(rows: DataFrame, columns: Sequence[str], top_k: int = HOT_KEY_COUNT) -> DataFrame:
-    """Exact skew figures for each of ``columns``, from one scan.
+    """Exact skew figures for each of ``columns``; each column is read once.
 
     Row counts per value are reduced to how many values have each count. A table of n rows has
     fewer than sqrt(2n) different counts, so the median needs no large sort.
     """
-    histogram = (
-        rows.select(*(F.col(name).cast("string") for name in columns))
-        .unpivot([], list(columns), "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("n_rows"))
-        .groupBy("column_name", F.isnull("value").alias("is_null"), "n_rows")
-        .agg(F.count("value").alias("n_values"))
-        .select(
-            "column_name",
-            "n_values",
-            F.when(F.col("is_null"), F.col("n_rows")).alias("n_null"),
-            F.when(~F.col("is_null"), F.col("n_rows")).alias("n_rows"),
-        )
-    )
     # Rows that add nothing keep every column in the report when the table is empty.
-    names = rows.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
-    histogram = histogram.unionByName(names, allowMissingColumns=True)
+    names = labels(rows.sparkSession, "column_name", columns)
+    histogram = stack(*(_count_histogram(rows, name) for name in columns), names)
 
     n_rows, n_values = F.col("n_rows"), F.col("n_values")
     n_larger = F.col("grand_total") - F.col("running_total")
@@ -105,6 +98,15 @@ def join_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(trials, _TRIAL_SCHEMA)
 
 
+def _count_histogram(rows: DataFrame, column: str) -> DataFrame:
+    """``n_values`` of the column that have ``n_rows`` rows each, and one row with ``n_null``."""
+    counts = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    return counts.groupBy(
+        F.when(F.isnull("value"), F.col("n")).alias("n_null"),
+        F.when(F.isnotnull("value"), F.col("n")).alias("n_rows"),
+    ).agg(F.count("value").alias("n_values"), F.lit(column).alias("column_name"))
+
+
 def _measure(joined: DataFrame, value: Column) -> tuple:
     """Run a join once, for its seconds and the remaining columns of ``_TRIAL_SCHEMA``."""
     tasks = (

@@ -8,6 +8,7 @@ from evenkeel.functions.measures import load_delay, ratio, sum_or_zero
 from evenkeel.functions.predicates import all_known, is_blank
 from evenkeel.operators.joins import lookup, stack
 from evenkeel.operators.quantiles import cumulate_per_group, percentile_of
+from evenkeel.plans.lineage import materialize
 from evenkeel.sources.schemas import SALE
 from evenkeel.sources.tables import read_orders, read_products, read_sellers
 
@@ -63,22 +64,21 @@ def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conflicting_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order ids that were delivered with different contents, and the columns that disagree."""
-    contents = [name for name in SALE.names if name != "order_id"]
-    versions = (
-        read_orders(spark, data_dir)
-        .withColumn("bill_raw_text", text_digest(F.col("bill_raw_text")))
-        .groupBy("order_id", *contents)
-        .agg(F.count("*").alias("n_copies"))
+    """Order ids that were delivered with different contents, and the columns that disagree.
+
+    The few repeated ids are found first, from the id column alone. Only their rows are compared.
+    """
+    orders = read_orders(spark, data_dir, tagged=True)
+    repeated = materialize(
+        orders.groupBy("order_id").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
     )
+    digested = orders.withColumn("bill_raw_text", text_digest(F.col("bill_raw_text")))
+    versions = lookup(digested, repeated, "order_id").select(*SALE.names, "n_rows").distinct()
+    contents = [name for name in SALE.names if name != "order_id"]
     changed = F.concat_ws(",", *(F.when(_varies(name), name) for name in contents))
     return (
-        versions.groupBy("order_id")
-        .agg(
-            F.sum("n_copies").alias("n_rows"),
-            F.count("*").alias("n_versions"),
-            changed.alias("changed_columns"),
-        )
+        versions.groupBy("order_id", "n_rows")
+        .agg(F.count("*").alias("n_versions"), changed.alias("changed_columns"))
         .where(F.col("n_versions") > 1)
     )
 
@@ -106,8 +106,9 @@ def order_size_outliers(
         )
     )
     upper_fence = F.col("q3") + (F.col("q3") - F.col("q1")).cast("long") * fence
+    with_outliers = materialize(quartiles.where(F.col("largest") > upper_fence))
     return (
-        lookup(sales, quartiles.where(F.col("largest") > upper_fence), "product_id")
+        lookup(sales, with_outliers, "product_id")
         .where(F.col(pieces) > upper_fence)
         .select("order_id", "product_id", pieces, "q1", "q3")
     )

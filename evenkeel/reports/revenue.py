@@ -17,7 +17,7 @@ from evenkeel.operators.ranking import top_per_group
 from evenkeel.operators.running import with_running_total
 from evenkeel.operators.skew import HOT_KEY_COUNT, IS_HOT, SALT, SALT_COUNT, Salting
 from evenkeel.reports.piece_totals import AGGREGATE_FIRST, join_piece_totals
-from evenkeel.sources.tables import read_orders, read_prices, read_products
+from evenkeel.sources.tables import labels, read_orders, read_prices, read_products
 
 REPORTED_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -99,9 +99,8 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         level, F.count_distinct("product_id").alias("n_products")
     )
     # A row that adds nothing keeps the total in the report when there are no orders.
-    neutral_total = spark.range(1, numPartitions=1).select(F.lit("total").alias("level"))
     return (
-        stack(rolled_up, upper_counts, neutral_total)
+        stack(rolled_up, upper_counts, labels(spark, "level", ["total"]))
         .groupBy("level", *keys)
         .agg(
             sum_or_zero("n_orders").alias("n_orders"),

@@ -117,6 +117,8 @@ def weekly_leader_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(all_known("product_id", "seller_id", "sale_date", "num_pieces_sold"))
         .groupBy("product_id", week_start("sale_date").alias("week_start"), "seller_id")
         .agg(F.sum("num_pieces_sold").alias("pieces"))
+        # One shuffle of the weekly sums serves both the next grouping and the window.
+        .repartition("product_id")
         .groupBy("product_id", "week_start")
         .agg(_leading_seller().alias("leader_id"), F.max("pieces").alias("leader_pieces"))
     )

@@ -21,11 +21,14 @@ class SharedPath:
         """Whether a single file lies here."""
         return self._fs.isFile(self._path)
 
-    def child_names(self) -> list[str]:
-        """Names of the folder's entries; none if the folder is missing."""
-        if not self.exists():
-            return []
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
+    def modified_at(self) -> int:
+        """Milliseconds since 1970; 0 if nothing lies here or the file system keeps no time."""
+        return self._fs.getFileStatus(self._path).getModificationTime() if self.exists() else 0
+
+    def children(self) -> dict[str, int]:
+        """The folder's entries by name, with their sizes in bytes; none if it is missing."""
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        return {entry.getPath().getName(): entry.getLen() for entry in entries}
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

@@ -1,59 +1,58 @@
-"""A Parquet table that is updated in parts and always reads as one complete version.
+"""A keyed Parquet table that can be updated and always reads as one complete version.
 
 Plain Parquet cannot be overwritten safely from its own content: a stop halfway loses data. Here
-an update writes its rows to a new folder under ``data/``, and then publishes one small file under
-``commits/`` that says which folders hold each part. Until that file exists, readers see the
-previous version. A table has one writer at a time.
+an update writes its rows to a new folder under ``data/``, and then publishes the table's list of
+files under ``commits/``. Until that list exists, readers see the previous version. A table has
+one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+import logging
+import posixpath
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from evenkeel.functions.predicates import within_range_of
+from evenkeel.plans.lineage import materialize
 from evenkeel.sources.filesystem import SharedPath
 from evenkeel.sources.tables import empty_table
 
-_PART = "part"
+logger = logging.getLogger(__name__)
 
+# Files up to this size are cheaper to rewrite than to search, and rewriting keeps them few.
+SMALL_FILE_BYTES = 16 * 2**20
 
-def id_range_part(id_column: str, ids_per_range: int = 2**20, n_parts: int = 4096) -> Column:
-    """A part for each range of ids, wrapping around after ``n_parts``.
-
-    A load of neighbouring ids then touches few parts, where hashing would touch them all.
-    """
-    return F.pmod(F.call_function("div", F.col(id_column), F.lit(ids_per_range)), F.lit(n_parts))
+# An append leaves the small files alone until there are more than this.
+MAX_SMALL_FILES = 256
 
 
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
     last_batch_id: int = -1
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    files: dict[str, int] = field(default_factory=dict)
+
+    def small_files(self) -> set[str]:
+        return {name for name, size in self.files.items() if size <= SMALL_FILE_BYTES}
 
 
 class SnapshotTable:
-    """A stored table whose rows are divided into parts; an update reads only those it touches.
+    """A stored table in which ``keys`` say which rows a change affects; null equals null.
 
-    ``part`` is a whole-number expression over the table's key. Its values are listed in each
-    commit, so they must be few, like buckets or days. Without it the table is a single part.
+    Put first a key that rises over time, like an order id or a day. Old files then lie outside
+    the range of a load, and searches skip them by their Parquet statistics.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        part: Column | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, *keys: str):
         self._spark = spark
         self._path = path
         self._empty = empty_table(spark, schema)
-        self._part = F.lit("0") if part is None else F.coalesce(part.cast("string"), F.lit("null"))
+        self._keys = keys
 
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
@@ -61,22 +60,21 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The latest complete version. Later updates do not change the returned frame."""
-        last = self._last_commit()
-        return self._read(last, last.folders)
+        return self._read(self._last_commit().files)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table. Columns that they lack are null."""
-        complete = self._empty.unionByName(rows, allowMissingColumns=True)
-        self._publish(self._last_commit(), self._write(complete))
+        last = self._last_commit()
+        self._commit(last, self._empty.unionByName(rows, allowMissingColumns=True), {*last.files})
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet, null equalling null. No file is rewritten."""
+    def append_new(self, rows: DataFrame) -> None:
+        """Add the rows whose key is not stored yet. Stored rows never change."""
         last = self._last_commit()
-        stored = self._read(last, self._touched_parts(last, rows))
-        rows = self._empty.unionByName(rows)
-        new = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
-        grown = {part: last.folders.get(part, []) + own for part, own in self._write(new).items()}
-        self._publish(last, last.folders | grown)
+        if last.files:
+            rows = self._join_keys(rows, self._read_range(last.files, rows), "left_anti")
+        small = last.small_files()
+        compacted = small if len(small) > MAX_SMALL_FILES else set()
+        self._commit(last, self._read(compacted).hint("rebalance").unionByName(rows), compacted)
 
     def merge(
         self,
@@ -84,71 +82,86 @@ class SnapshotTable:
         combine: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
     ) -> None:
-        """Rewrite the parts that ``changes`` touch as ``combine(stored rows + changes)``.
+        """Replace the rows of each changed key by ``combine(its stored rows + its changes)``.
+
+        ``combine`` may also get the stored rows of other keys, and must return those as they
+        are. If applying the same changes twice would alter the result, as with sums, pass a
+        rising ``batch_id``: a batch that the table has already taken in is then skipped.
 
-        If applying the same changes twice would alter the result, as with sums, pass a rising
-        ``batch_id``: a batch that the table has already taken in is then skipped.
+        A large file is rewritten only if it holds a changed key. Its other rows are copied
+        apart from the changes, so they stay with rows of their age and in time come to rest.
         """
         last = self._last_commit()
         if batch_id is not None and batch_id <= last.last_batch_id:
+            logger.info("%s already holds batch %d", self._path, batch_id)
             return
-        touched = self._touched_parts(last, changes)
-        kept = {part: folders for part, folders in last.folders.items() if part not in touched}
-        merged = combine(self._read(last, touched).unionByName(changes))
-        self._publish(last, kept | self._write(merged), batch_id)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of stopped updates, for a retention job to remove.
+        replaced = last.small_files()
+        affected, copied = self._read(replaced), self._empty
+        if large := last.files.keys() - replaced:
+            touched, stored_keys = self._locate(changes, large)
+            stored = self._read(touched)
+            affected = affected.unionByName(self._join_keys(stored, stored_keys, "left_semi"))
+            copied = self._join_keys(stored, stored_keys, "left_anti")
+            replaced |= touched
+        merged = combine(affected.unionByName(changes))
+        self._commit(last, copied.unionByName(merged), replaced, batch_id)
+
+    def unused_files(self) -> list[str]:
+        """Data files of earlier versions and of stopped updates, for a retention job to remove.
 
         The table removes nothing itself, since it cannot know who still reads an old version.
         Call this while no update runs.
         """
-        in_use = self._last_commit().folders
+        in_use = self._last_commit().files
         return sorted(
-            f"{self._path}/{folder}"
-            for update in SharedPath(self._spark, f"{self._path}/data").child_names()
-            for part, (folder,) in self._part_folders(f"data/{update}").items()
-            if folder not in in_use.get(part, [])
+            f"{self._path}/{name}"
+            for folder in SharedPath(self._spark, f"{self._path}/data").children()
+            for name in self._files_in(f"data/{folder}")
+            if name not in in_use
         )
 
-    def _touched_parts(self, commit: _Commit, rows: DataFrame) -> set[str]:
-        if len(commit.folders) <= 1:
-            # Reading the only part is cheaper than an extra pass over the rows.
-            return set(commit.folders)
-        return {row[0] for row in rows.select(self._part).distinct().collect()} & {*commit.folders}
+    def _locate(self, changes: DataFrame, files: set[str]) -> tuple[set[str], DataFrame]:
+        """Those of ``files`` that hold a changed key, and the changed keys that they hold."""
+        stored = self._read_range(files, changes).select(*self._keys, "_metadata.file_name")
+        found = self._join_keys(stored, changes.select(*self._keys).distinct(), "left_semi")
+        found = materialize(found)
+        names = {row.file_name for row in found.select("file_name").distinct().collect()}
+        return {file for file in files if posixpath.basename(file) in names}, found
+
+    def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        other_keys = others.select(*(F.col(key).alias(f"_{key}") for key in self._keys))
+        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys]
+        return rows.join(other_keys, same_key, how)
+
+    def _read_range(self, files: Iterable[str], rows: DataFrame) -> DataFrame:
+        return self._read(files).where(within_range_of(rows, self._keys[0]))
 
-    def _read(self, commit: _Commit, parts: Iterable[str]) -> DataFrame:
-        paths = [f"{self._path}/{folder}" for part in parts for folder in commit.folders[part]]
+    def _read(self, files: Iterable[str]) -> DataFrame:
+        paths = [f"{self._path}/{name}" for name in sorted(files)]
         return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        update = f"data/{uuid4().hex}"
-        # Rebalancing gives small parts one file each and splits large parts over many tasks.
-        by_part = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
-        by_part.write.partitionBy(_PART).parquet(f"{self._path}/{update}")
-        return self._part_folders(update)
-
-    def _part_folders(self, update: str) -> dict[str, list[str]]:
-        prefix = f"{_PART}="
-        names = SharedPath(self._spark, f"{self._path}/{update}").child_names()
-        return {
-            name.removeprefix(prefix): [f"{update}/{name}"]
-            for name in names
-            if name.startswith(prefix)
-        }
+    def _files_in(self, folder: str) -> dict[str, int]:
+        sizes = SharedPath(self._spark, f"{self._path}/{folder}").children()
+        return {f"{folder}/{name}": sizes[name] for name in sizes if name.endswith(".parquet")}
 
     def _last_commit(self) -> _Commit:
-        names = SharedPath(self._spark, f"{self._path}/commits").child_names()
+        names = SharedPath(self._spark, f"{self._path}/commits").children()
         newest = max((name for name in names if name.endswith(".json")), default=None)
         if newest is None:
             return _Commit()
         text = SharedPath(self._spark, f"{self._path}/commits/{newest}").read_text()
         return _Commit(**json.loads(text))
 
-    def _publish(
-        self, last: _Commit, folders: dict[str, list[str]], batch_id: int | None = None
+    def _commit(
+        self, last: _Commit, rows: DataFrame, replaced: set[str], batch_id: int | None = None
     ) -> None:
+        """Write ``rows`` and publish a version that has them in place of the files ``replaced``."""
+        folder = f"data/{uuid4().hex}"
+        rows.write.parquet(f"{self._path}/{folder}")
+        kept = {name: size for name, size in last.files.items() if name not in replaced}
+        written = self._files_in(folder)
         last_batch_id = last.last_batch_id if batch_id is None else batch_id
-        commit = _Commit(last.version + 1, last_batch_id, folders)
-        path = SharedPath(self._spark, f"{self._path}/commits/{commit.version:012}.json")
-        path.publish_text(json.dumps(asdict(commit)))
+        commit = _Commit(last.version + 1, last_batch_id, kept | written)
+        path = f"{self._path}/commits/{commit.version:012}.json"
+        SharedPath(self._spark, path).publish_text(json.dumps(asdict(commit)))
+        logger.info("%s keeps %d files and adds %d", path, len(kept), len(written))

@@ -5,9 +5,12 @@ all-text tables that CSV ingest leaves (``sales_parquet``, ``products_parquet``,
 accept both, so a job can run straight after an ingest.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from evenkeel.functions.parsing import parse_text
 from evenkeel.sources import schemas
@@ -17,6 +20,9 @@ from evenkeel.sources.schemas import ROW_TAG, Export
 # Names under which older exports store a column.
 _FORMER_NAMES = {"sale_date": "date"}
 
+# The folders of a partitioned table repeat file names, which the size tells apart.
+_ROW_PLACE = "_metadata.file_name, _metadata.file_size, _metadata.row_index"
+
 
 def read_table(
     spark: SparkSession, path: str, schema: StructType, tagged: bool = False
@@ -27,22 +33,11 @@ def read_table(
     samples drawn from it treat exact copies as separate rows, and come out the same when a task
     is retried or the files are split differently.
     """
-    stored = spark.read.parquet(path)
-    stored_types = {field.name: field.dataType for field in stored.schema}
-    columns = []
-    for field in schema:
-        name = field.name if field.name in stored_types else _FORMER_NAMES.get(field.name)
-        if name not in stored_types:
-            raise ValueError(f"{path} has no column {field.name}")
-        column = F.col(name)
-        if isinstance(stored_types[name], StringType):
-            column = parse_text(column, field.dataType)
-        elif stored_types[name] != field.dataType:
-            column = column.cast(field.dataType)
-        columns.append(column.alias(field.name))
+    stored_schema = _stored_schema(spark, path)
+    columns = [_as_declared(field, stored_schema, path) for field in schema]
     if tagged:
-        columns.append(F.xxhash64("_metadata.file_name", "_metadata.row_index").alias(ROW_TAG))
-    return stored.select(*columns)
+        columns.append(F.expr(f"xxhash64({_ROW_PLACE}) AS {ROW_TAG}"))
+    return spark.read.schema(stored_schema).parquet(path).select(*columns)
 
 
 def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
@@ -64,6 +59,11 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def labels(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame:
+    """One row for each of a few constant texts."""
+    return spark.tvf.explode(F.lit(list(values))).toDF(column)
+
+
 def orders_path(data_dir: str) -> str:
     """Where a data folder keeps its typed orders."""
     return f"{data_dir}/sales_orders.parquet"
@@ -103,6 +103,30 @@ def read_export_lines(spark: SparkSession, data_dir: str, export: Export) -> Dat
     return read_table(spark, f"{data_dir}/{export.name}_csv.parquet", schemas.CSV_LINE)
 
 
+def _stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The table's own schema. Finding it takes a Spark job, so it is kept until the next write."""
+    modified_at = SharedPath(spark, path).modified_at()
+    if not modified_at:
+        return spark.read.parquet(path).schema
+    return _schema_as_of(spark, path, modified_at)
+
+
+@functools.lru_cache(maxsize=128)
+def _schema_as_of(spark: SparkSession, path: str, modified_at: int) -> StructType:
+    return spark.read.parquet(path).schema
+
+
+def _as_declared(field: StructField, stored: StructType, path: str) -> Column | str:
+    name = field.name if field.name in stored.names else _FORMER_NAMES.get(field.name)
+    if name not in stored.names:
+        raise ValueError(f"{path} has no column {field.name}")
+    if (name, stored[name].dataType) == (field.name, field.dataType):
+        return name
+    if isinstance(stored[name].dataType, StringType):
+        return parse_text(F.col(name), field.dataType).alias(field.name)
+    return F.col(name).cast(field.dataType).alias(field.name)
+
+
 def _read_either(
     spark: SparkSession,
     data_dir: str,

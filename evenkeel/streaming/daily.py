@@ -3,37 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.functions.measures import ratio
+from evenkeel.functions.bits import single_bit, word_index
+from evenkeel.functions.measures import ratio, sum_or_zero
+from evenkeel.functions.predicates import within_range_of
 from evenkeel.reports.revenue import revenue_per_product
 from evenkeel.sources.snapshots import SnapshotTable
 from evenkeel.sources.streams import order_stream
 from evenkeel.sources.tables import read_prices
 from evenkeel.sources.workspace import output_folder
-from evenkeel.streaming.base import AggregatingJob, UpdatingJob
+from evenkeel.streaming.base import UpdatingJob
 
+_SOLD = "sale_date date, word bigint, bits bigint"
+_PRODUCT_COUNTS = "sale_date date, distinct_products_sold bigint"
+_REVENUE = "sale_date date, n_orders bigint, n_priced bigint, revenue decimal(38,2)"
 
-class DailyDistinctProducts(AggregatingJob):
+
+class DailyDistinctProducts(UpdatingJob):
     """The exact number of different products sold per day.
 
-    The state knows the first and the latest batch in which each product was sold on each day.
-    Where they are the same batch, the product is new and adds one to the day's stored count.
-    Unlike ``dropDuplicates``, this aggregate reduces a hot product before the shuffle.
+    The products of a day are stored as a bit set, 64 ids to a row. A batch sets its bits, which
+    is harmless to repeat, and its days are counted again. Unlike a streaming ``dropDuplicates``,
+    this reduces a hot product before the shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "sale_date date, distinct_products_sold bigint"
-        self._table = SnapshotTable(spark, self.table_path, schema)
+        self._sold = SnapshotTable(spark, f"{folder}/sold", _SOLD, "sale_date", "word")
+        self._table = SnapshotTable(spark, self.table_path, _PRODUCT_COUNTS, "sale_date")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # In a stream this is the batch's start time, which a repeated batch takes from the log.
-        stamped = stream.withColumn("batch_time", F.current_timestamp())
-        is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-        return stamped.groupBy("sale_date", "product_id").agg(is_new).where("is_new")
+        product = F.col("product_id")
+        return stream.select(
+            "sale_date", word_index(product).alias("word"), single_bit(product).alias("bits")
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        n_new = F.count("product_id").alias("distinct_products_sold")
-        self._table.merge(batch.groupBy("sale_date").agg(n_new), _sum_per_day, batch_id)
+        self._sold.merge(batch, _union_per_word)
+        counts = (
+            self._sold.read()
+            .where(within_range_of(batch, "sale_date"))
+            .groupBy("sale_date")
+            .agg(sum_or_zero(F.bit_count("bits")).alias("distinct_products_sold"))
+        )
+        self._table.merge(counts, _largest_per_day)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -48,8 +60,7 @@ class DailyRevenue(UpdatingJob):
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
         super().__init__(spark, folder)
-        schema = "sale_date date, n_orders bigint, n_priced bigint, revenue decimal(38,2)"
-        self._table = SnapshotTable(spark, self.table_path, schema)
+        self._table = SnapshotTable(spark, self.table_path, _REVENUE, "sale_date")
         self._products = products
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -82,6 +93,15 @@ def stream_daily_revenue(
     return job.catch_up(order_stream(spark, data_dir))
 
 
+def _union_per_word(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("sale_date", "word").agg(F.bit_or("bits").alias("bits"))
+
+
+def _largest_per_day(rows: DataFrame) -> DataFrame:
+    count = "distinct_products_sold"
+    return rows.groupBy("sale_date").agg(F.max(count).alias(count))
+
+
 def _sum_per_day(rows: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in rows.columns if name != "sale_date")
     return rows.groupBy("sale_date").agg(*sums)

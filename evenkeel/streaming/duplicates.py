@@ -9,6 +9,8 @@ from evenkeel.sources.streams import order_stream
 from evenkeel.sources.workspace import output_folder
 from evenkeel.streaming.base import AggregatingJob
 
+_DUPLICATES = "hashed_bill string, cnt bigint"
+
 
 class DuplicateBills(AggregatingJob):
     """The fingerprints seen more than once, however long apart.
@@ -16,10 +18,9 @@ class DuplicateBills(AggregatingJob):
     The streaming state counts all fingerprints; only the repeated ones reach the table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, n_parts: int = 16):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        part = F.pmod(F.xxhash64("hashed_bill"), F.lit(n_parts))
-        self._table = SnapshotTable(spark, self.table_path, "hashed_bill string, cnt bigint", part)
+        self._table = SnapshotTable(spark, self.table_path, _DUPLICATES, "hashed_bill")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return repeated_fingerprints(stream)

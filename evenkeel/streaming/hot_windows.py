@@ -1,53 +1,64 @@
-"""Watching the arriving orders for products that become hot."""
+"""Watching the arriving orders for products that become hot.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+Arrival time is cut into slots, numbered from the start of 1970, and a window is a run of slots.
+An order is counted once, in its slot, instead of once in every window that covers it.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.predicates import all_known
-from evenkeel.operators.ranking import top_per_group
+from evenkeel.operators.joins import lookup, stack
+from evenkeel.plans.lineage import materialize
 from evenkeel.sources.snapshots import SnapshotTable
 from evenkeel.sources.streams import order_stream
 from evenkeel.sources.workspace import output_folder
-from evenkeel.streaming.base import AggregatingJob
+from evenkeel.streaming.base import UpdatingJob
+
+# Windows last 24 hours, and a new one starts every 6 hours.
+SLOT_HOURS = 6
+SLOTS_PER_WINDOW = 4
 
-# A product is hot in a window of arrival time when it has this many orders and this share.
-WINDOW_LENGTH = "24 hours"
-WINDOW_SLIDE = "6 hours"
+# A product is hot in a window when it has this many orders and this share of all.
 MIN_ORDERS = 3
 MIN_PERCENT = 2
 
+_COUNTS = "slot bigint, product_id bigint, n_orders bigint"
+_HOT = "window_start timestamp_ntz, product_id bigint, n_orders bigint, window_orders bigint"
+
 
-class HotProducts(AggregatingJob):
+class HotProducts(UpdatingJob):
     """The hot products of each sliding window.
 
-    One aggregation counts each product and, under a null product, the whole window. Counts only
-    grow, so a product can become hot only in a batch that raises its count. Each batch thus
-    merges its changed counts with the stored hot products, at most 50 per window.
+    No window ever closes, so a windowed streaming aggregate would keep every product of every
+    window in its state. The counts lie in a table instead, whose old slots cost a batch nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = (
-            "window_start timestamp_ntz, product_id bigint, n_orders bigint, window_orders bigint"
-        )
-        month = F.unix_date(F.trunc("window_start", "month"))
-        self._table = SnapshotTable(spark, self.table_path, schema, month)
+        self._counts = SnapshotTable(spark, f"{folder}/counts", _COUNTS, "slot", "product_id")
+        self._table = SnapshotTable(spark, self.table_path, _HOT, "window_start")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        product_and_all = F.explode(F.array("product_id", F.lit(None))).alias("product_id")
-        return (
-            stream.where(all_known("product_id"))
-            .select("loaded_at", product_and_all)
-            .groupBy(F.window("loaded_at", WINDOW_LENGTH, WINDOW_SLIDE), "product_id")
-            .agg(F.count("*").alias("n_orders"))
-            .select(F.col("window.start").alias("window_start"), "product_id", "n_orders")
-            .where(F.col("n_orders") >= MIN_ORDERS)
+        return stream.where(all_known("product_id")).select(
+            _slot(F.col("loaded_at")).alias("slot"), "product_id", F.lit(1).alias("n_orders")
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # The window's own count and its possible hot products are its largest counts.
-        largest = top_per_group(batch, "window_start", [F.desc("n_orders")], 100 // MIN_PERCENT + 1)
-        changes = largest.drop("place").withColumn("window_orders", F.col("n_orders"))
+        first, last = batch.agg(F.min("slot"), F.max("slot")).first()
+        if first is None:
+            return
+        self._counts.merge(batch, lambda rows: _orders_per(rows, "slot", "product_id"), batch_id)
+
+        reach = SLOTS_PER_WINDOW - 1
+        nearby = self._counts.read().where(F.col("slot").between(first - reach, last + reach))
+        touched = _window_counts(nearby).where(F.col("first_slot").between(first - reach, last))
+        changes = touched.where(F.col("n_orders") >= MIN_ORDERS).select(
+            _slot_start(F.col("first_slot")).alias("window_start"),
+            "product_id",
+            "n_orders",
+            F.when(F.isnull("product_id"), F.col("n_orders")).alias("window_orders"),
+        )
         self._table.merge(changes, _still_hot)
 
     def result(self) -> DataFrame:
@@ -60,11 +71,44 @@ def stream_hot_keys(spark: SparkSession, data_dir: str, output_dir: str | None =
     return job.catch_up(order_stream(spark, data_dir))
 
 
+def _window_counts(counts: DataFrame) -> DataFrame:
+    """Per window, the orders of each product that can be hot and, under a null product, of all.
+
+    To reach a share of a window, a product must reach that share in one of the window's slots.
+    """
+    totals = materialize(_orders_per(counts, "slot"))
+    contenders = materialize(
+        lookup(counts, totals.toDF("slot", "slot_orders"), "slot")
+        .where(_has_share_of("slot_orders"))
+        .select("product_id")
+        .distinct()
+    )
+    covering = F.sequence(F.col("slot") - (SLOTS_PER_WINDOW - 1), "slot")
+    counted = stack(lookup(counts, contenders, "product_id"), totals)
+    in_windows = counted.withColumn("first_slot", F.explode(covering))
+    return _orders_per(in_windows, "first_slot", "product_id")
+
+
 def _still_hot(counts: DataFrame) -> DataFrame:
-    """From old and new counts, in which the largest is the latest, the products that are hot."""
+    """From old and new counts, of which the largest is the latest, the products that are hot."""
     window_orders = F.max(F.max("window_orders")).over(Window.partitionBy("window_start"))
     latest = counts.groupBy("window_start", "product_id").agg(
         F.max("n_orders").alias("n_orders"), window_orders.alias("window_orders")
     )
-    has_share = F.col("n_orders") * 100 >= F.col("window_orders") * MIN_PERCENT
-    return latest.where(all_known("product_id") & has_share)
+    return latest.where(all_known("product_id") & _has_share_of("window_orders"))
+
+
+def _orders_per(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("n_orders").alias("n_orders"))
+
+
+def _has_share_of(total: str) -> Column:
+    return F.col("n_orders") * 100 >= F.col(total) * MIN_PERCENT
+
+
+def _slot(time: Column) -> Column:
+    return F.floor((F.unix_date(time.cast("date")) * 24 + F.hour(time)) / SLOT_HOURS)
+
+
+def _slot_start(slot: Column) -> Column:
+    return F.timestamp_add("HOUR", slot * SLOT_HOURS, F.lit("1970-01-01").cast("timestamp_ntz"))

@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.predicates import all_known
 from evenkeel.reports.standings import rank_sellers, standing
-from evenkeel.sources.snapshots import SnapshotTable, id_range_part
+from evenkeel.sources.snapshots import SnapshotTable
 from evenkeel.sources.streams import order_stream
 from evenkeel.sources.tables import read_sellers
 from evenkeel.sources.workspace import output_folder
 from evenkeel.streaming.base import AggregatingJob, UpdatingJob
 
+_STANDINGS = "product_id bigint, seller_id bigint, total_pieces bigint, type string"
+_ALERTS = (
+    "seller_id bigint, sale_date date, batch_id bigint, daily_target bigint, pieces_at_alert bigint"
+)
+
 
 class SellerStandings(UpdatingJob):
     """Each product's second-best, least and sole sellers.
@@ -21,8 +26,7 @@ class SellerStandings(UpdatingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "product_id bigint, seller_id bigint, total_pieces bigint, type string"
-        self._table = SnapshotTable(spark, self.table_path, schema, id_range_part("product_id"))
+        self._table = SnapshotTable(spark, self.table_path, _STANDINGS, "product_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(
@@ -48,12 +52,7 @@ class TargetAlerts(AggregatingJob):
 
     def __init__(self, spark: SparkSession, folder: str, sellers: DataFrame):
         super().__init__(spark, folder)
-        schema = (
-            "seller_id bigint, sale_date date, "
-            "batch_id bigint, daily_target bigint, pieces_at_alert bigint"
-        )
-        month = F.unix_date(F.trunc("sale_date", "month"))
-        self._table = SnapshotTable(spark, self.table_path, schema, month)
+        self._table = SnapshotTable(spark, self.table_path, _ALERTS, "sale_date", "seller_id")
         self._targets = sellers.where(F.col("daily_target") > 0).select("seller_id", "daily_target")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -69,7 +68,7 @@ class TargetAlerts(AggregatingJob):
             .where(F.col("pieces_at_alert") >= F.col("daily_target"))
             .withColumn("batch_id", F.lit(batch_id))
         )
-        self._table.append_new(reached, ["seller_id", "sale_date"])
+        self._table.append_new(reached)
 
     def alerts_after(self, batch_id: int) -> DataFrame:
         """The alerts that later batches added."""

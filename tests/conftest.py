@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from evenkeel.session import get_session
+from evenkeel.sources import snapshots
 from tests.builders import awkward_tables, write_data
 from tests.inspection import session_settings
 
@@ -31,6 +32,13 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(params=["small files", "large files"])
+def any_file_size(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Run a test twice: stored files are rewritten while small, and searched once large."""
+    if request.param == "large files":
+        monkeypatch.setattr(snapshots, "SMALL_FILE_BYTES", 0)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with 15,000 orders."""

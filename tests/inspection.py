@@ -16,6 +16,14 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a query on one table, for the number of rows that were not skipped in its files."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def data_files(folder: Path | str, suffix: str = "parquet") -> list[Path]:
     """The data files anywhere under a folder."""
     return sorted(path for path in Path(folder).rglob(f"*.{suffix}") if path.is_file())

@@ -117,7 +117,7 @@ def test_balanced_files_are_even_and_keep_rare_products_together(spark, request,
     )
 
 
-def test_order_loads_may_come_in_any_split_order_and_number(spark, awkward_dir, tmp_path):
+def test_order_loads_may_come_in_any_split_and_order(spark, awkward_dir, tmp_path, any_file_size):
     orders = stored_orders(awkward_dir)
     random.Random(4).shuffle(orders)
     table = LatestOrders(spark, str(tmp_path))
@@ -138,7 +138,7 @@ def test_a_stopped_upsert_stays_readable_and_resumes(spark, awkward_dir, tmp_pat
     assert_matches_sql(finished, sql_definition("loads", job.__name__), awkward_dir)
 
 
-def test_an_older_update_does_not_bring_back_a_removed_product(spark, tmp_path):
+def test_an_older_update_does_not_bring_back_a_removed_product(spark, tmp_path, any_file_size):
     catalog = Catalog(spark, str(tmp_path))
     catalog.initialize(spark.createDataFrame([(1, "first", None)], PRODUCT))
 

@@ -208,7 +208,9 @@ def test_planted_anomalies_rank_high_with_the_right_reason(spark, sample_dir, tm
     data_dir = with_other_orders(sample_dir, tmp_path, [*orders, *planted.values()])
     rows = sorted(order_anomaly_scores(spark, data_dir).collect(), key=lambda row: row.place)
 
-    assert [row.place for row in rows] == list(range(1, len(orders) + 4))
+    first_places = {row.score: place for place, row in reversed(list(enumerate(rows, start=1)))}
+    assert len(rows) == len(orders) + 3
+    assert all(row.place == first_places[row.score] for row in rows)
     assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
     top = {row.order_id: row.main_reason for row in rows[: len(rows) // 50]}
     assert {reason: top.get(row.order_id) for reason, row in planted.items()} == {

@@ -8,10 +8,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from evenkeel.operators import joins
+from evenkeel.operators.history import as_of_join
 from evenkeel.operators.joins import JoinStrategy, lookup
 from evenkeel.operators.skew import SALT, Salting, salted_join
 from evenkeel.reports.hot_products import hot_keys, salted_sales
-from tests.builders import Order, stored_orders, write_data
+from tests.builders import Order, day, stored_orders, write_data
 from tests.comparison import assert_same_rows
 from tests.inspection import plan_of, session_settings
 
@@ -64,6 +65,24 @@ def test_salted_join_balances_its_tasks(spark, no_broadcast, hot_key):
         assert largest_task_share(salted_join(fact, dimension, "key", "left")) < 0.22
 
 
+def test_exact_copies_are_spread_without_a_row_tag(spark, no_broadcast):
+    copies = spark.range(6400, numPartitions=64).select((F.col("id") * 0).alias("key"))
+    with session_settings(spark, FIXED_PARTITIONS):
+        joined = salted_join(copies, spark.range(10).toDF("key"), "key")
+        assert joined.count() == 6400
+        assert largest_task_share(joined) < 0.3
+
+
+def test_as_of_join_balances_its_tasks(spark):
+    on_day = F.date_add(F.lit(day(0)), (F.col("id") % 4).cast("int")).alias("day")
+    fact = spark.range(20_000).select("id", F.lit(1).alias("key"), on_day)
+    changes = spark.createDataFrame([(1, None, 5), (1, day(3), 7)], "key int, since date, v int")
+    with session_settings(spark, FIXED_PARTITIONS):
+        joined = as_of_join(fact, changes, "key", "day", "since")
+        assert_same_rows(joined.groupBy("v").count(), [(5, 15_000), (7, 5000)])
+        assert largest_task_share(joined) < 0.22
+
+
 def test_a_dimension_is_broadcast_only_within_the_size_limit(spark, monkeypatch):
     fact, dimension = spark.range(10), spark.range(1000)
     assert SALT not in plan_of(lookup(fact, dimension, "id"))

@@ -11,13 +11,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from evenkeel.functions.predicates import within_range_of
 from evenkeel.plans.lineage import materialize
+from evenkeel.sources import snapshots
 from evenkeel.sources.csv_files import read_written_csv, write_csv
 from evenkeel.sources.schemas import PRODUCT, SALE
-from evenkeel.sources.snapshots import SnapshotTable, id_range_part
+from evenkeel.sources.snapshots import SnapshotTable
 from evenkeel.sources.tables import read_orders, read_table
 from evenkeel.sources.workspace import shared_folder
 from tests.comparison import assert_same_rows
+from tests.inspection import rows_scanned
 
 
 def test_all_text_tables_of_older_exports_are_typed_on_reading(spark, tmp_path):
@@ -36,6 +39,14 @@ def test_a_missing_column_is_an_error_not_a_null(spark, awkward_dir):
         read_table(spark, f"{awkward_dir}/sellers.parquet", PRODUCT)
 
 
+def test_a_table_that_is_rewritten_with_other_types_is_inspected_again(spark, tmp_path):
+    path = str(tmp_path / "products")
+    for row in [("1", "a", "2.5"), (1, "a", 2.5)]:
+        spark.createDataFrame([row], PRODUCT.names).write.mode("overwrite").parquet(path)
+        for pattern in (path, f"{path}/*.parquet"):
+            assert read_table(spark, pattern, PRODUCT).collect() == [(1, "a", 2.5)]
+
+
 def test_every_short_text_of_special_characters_survives_csv(spark, tmp_path):
     letters = ["", *',"\\\'\n\r\t #a🧾\x00\ufeff\u2028']
     texts = [None, *map("".join, itertools.product(letters, repeat=3))]
@@ -71,31 +82,61 @@ class TestSnapshotTable:
 
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return SnapshotTable(spark, str(tmp_path), self.SCHEMA, id_range_part("key", 10))
+        return SnapshotTable(spark, str(tmp_path), self.SCHEMA, "key")
 
     @pytest.fixture
     def rows(self, spark):
-        return lambda *values: spark.createDataFrame(list(values), self.SCHEMA)
+        return lambda *values: spark.createDataFrame(list(values), self.SCHEMA).coalesce(1)
 
     @staticmethod
     def add_up(rows):
         totals = rows.groupBy("key").agg(F.sum("amount").alias("amount"))
         return totals.where("amount <> 0")
 
-    def test_a_merge_rewrites_only_the_parts_it_touches(self, table, rows):
+    @staticmethod
+    def keys_by_file(files):
+        return sorted(sorted(pq.read_table(file)["key"].to_pylist()) for file in files)
+
+    def test_a_merge_inserts_changes_and_removes_rows(self, table, rows, any_file_size):
         assert table.is_new() and table.read().isEmpty()
         table.merge(rows((1, 1), (2, 1), (15, 1), (25, 1), (None, 1)), self.add_up)
         before = table.read()
-        table.merge(rows((1, 5), (25, -1), (None, 1)), self.add_up)
+        table.merge(rows((1, 5), (25, -1), (None, 1), (30, 1)), self.add_up)
+        table.merge(rows(), self.add_up)
+        table.merge(rows((None, 1)), self.add_up)
 
-        assert_same_rows(table.read(), [(1, 6), (2, 1), (15, 1), (None, 2)])
+        assert_same_rows(table.read(), [(1, 6), (2, 1), (15, 1), (30, 1), (None, 3)])
         assert before.count() == 5
-        (kept,) = set(before.inputFiles()) & set(table.read().inputFiles())
-        assert "part=1/" in kept
-        unused = [Path(folder).name for folder in table.unused_folders()]
-        assert unused == ["part=0", "part=2", "part=null"]
 
-    def test_a_batch_counts_once(self, table, rows):
+    def test_only_large_files_with_a_changed_key_are_rewritten(self, table, rows, monkeypatch):
+        monkeypatch.setattr(snapshots, "SMALL_FILE_BYTES", 0)
+        for keys in [(1, 2), (15, 16), (25, 26)]:
+            table.append_new(rows(*((key, 1) for key in keys)))
+        before = set(table.read().inputFiles())
+        table.merge(rows((1, 5), (25, 5)), self.add_up)
+
+        after = set(table.read().inputFiles())
+        assert self.keys_by_file(before & after) == [[15, 16]]
+        assert self.keys_by_file(after - before) == [[1, 25], [2], [26]]
+        assert self.keys_by_file(table.unused_files()) == [[1, 2], [25, 26]]
+
+    def test_files_outside_the_range_of_the_changes_are_skipped(self, table, rows):
+        for key in (1, 15, 25, None):
+            table.append_new(rows((key, 1)))
+        for changes, n_rows in [(rows((10, 1), (20, 1)), 1), (rows((15, 1), (None, 1)), 2)]:
+            found = table.read().where(within_range_of(changes, "key"))
+            assert rows_scanned(found) == found.count() == n_rows
+
+    def test_appends_skip_stored_keys_and_keep_the_files_few(self, table, rows, monkeypatch):
+        monkeypatch.setattr(snapshots, "MAX_SMALL_FILES", 2)
+        for key in range(3):
+            table.append_new(rows((key, key), (None, key)))
+        assert table.unused_files() == []
+        table.append_new(rows((0, 9), (3, 3)))
+        assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (None, 0)])
+        assert len(table.read().inputFiles()) <= 2
+
+    def test_a_batch_counts_once(self, table, rows, any_file_size):
         for batch_id in (0, 0, 1, 0, 1):
             table.merge(rows((1, 1)), self.add_up, batch_id)
         assert table.read().collect() == [(1, 2)]

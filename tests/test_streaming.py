@@ -1,6 +1,6 @@
 """Streams reach the batch result over many batches, restarts and repeated batches."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -40,7 +40,7 @@ def unmark_batch(job_dir: Path, batch_id: int) -> None:
 
 
 @pytest.mark.parametrize("job", FINAL_RESULTS)
-def test_restarts_neither_lose_nor_repeat_rows(spark, tmp_path, job):
+def test_restarts_neither_lose_nor_repeat_rows(spark, tmp_path, any_file_size, job):
     tables = awkward_tables()
     orders = tables.pop("orders")
     data_dir = write_data(tmp_path / "data", orders[:700], **tables)
@@ -56,7 +56,9 @@ def test_restarts_neither_lose_nor_repeat_rows(spark, tmp_path, job):
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
-@pytest.mark.parametrize("job", [stream_daily_distinct_products, stream_order_dedup])
+@pytest.mark.parametrize(
+    "job", [stream_daily_distinct_products, stream_order_dedup, stream_hot_keys]
+)
 def test_a_failure_while_storing_is_repaired(spark, awkward_dir, tmp_path, job, after_publishing):
     with failing_commit(1, after_publishing), pytest.raises(StreamingQueryException):
         job(spark, awkward_dir, str(tmp_path))
@@ -121,6 +123,19 @@ def test_a_product_can_cool_down_and_become_hot_again(spark, tmp_path):
     assert hot_after("revival", [1, 1, 1]) == [(1, 7, 309)]
 
 
+def test_a_late_batch_updates_every_window_that_covers_it(spark, tmp_path):
+    def arrive(name, hours, product_ids):
+        start = datetime(1969, 12, 31)
+        times = [start + timedelta(hours=hour) for hour in hours]
+        orders = [Order(product_id=key, loaded_at=time) for time in times for key in product_ids]
+        deliver_orders(tmp_path, name, orders)
+        hot = stream_hot_keys(spark, str(tmp_path), str(tmp_path / "job"))
+        assert_matches_sql(hot, sql_definition("streaming", "stream_hot_keys"), str(tmp_path))
+
+    arrive("steady", range(0, 72, 6), range(50))
+    arrive("late", [23.9], [7, 7, 99, 99, 99, 99, 99])
+
+
 def test_a_running_job_follows_new_files_and_leaves_the_session_unchanged(spark, tmp_path):
     settings = spark.conf.getAll
     deliver_orders(tmp_path, "first", [Order(2)])
