@@ -5,9 +5,11 @@ Each job is a subcommand, and its keyword arguments are that subcommand's option
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Sequence
 from datetime import date
+from enum import Enum
 
 from evenkeel.jobs import Job, find_jobs
 from evenkeel.session import get_session
@@ -17,6 +19,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and show, explain or save its result."""
     options = vars(build_parser().parse_args(argv))
     job, n_rows, save_path, explain = map(options.pop, ("job", "show", "save", "explain"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("evenkeel").setLevel(logging.INFO)
     result = job(get_session(f"evenkeel {job.__name__}"), **options)
     if explain:
         result.explain("formatted")
@@ -48,6 +52,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
             "--" + keyword.name.replace("_", "-"),
             type=date.fromisoformat if value_type is date else value_type,
             nargs="*" if typing.get_origin(keyword.annotation) is Sequence else None,
+            choices=list(value_type) if issubclass(value_type, Enum) else None,
             default=keyword.default,
             help="default: %(default)s",
         )

@@ -24,7 +24,7 @@ def within_range_of(rows: DataFrame, column: str) -> Column:
     """
     # Passing through text keeps types that Python would alter, such as times without a zone.
     bounds = (bound(column).cast("string") for bound in (F.min, F.max))
-    low, high, n_null = rows.agg(*bounds, F.count_if(F.isnull(column))).first()
+    low, high, has_null = rows.agg(*bounds, F.bool_or(F.isnull(column))).first()
     data_type = rows.schema[column].dataType
     in_range = F.col(column).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type))
-    return in_range | F.isnull(column) if n_null else in_range
+    return in_range | F.isnull(column) if has_null else in_range

@@ -7,14 +7,18 @@ from pyspark.sql.types import DoubleType
 from evenkeel.functions.measures import ratio
 from evenkeel.functions.parsing import parse_text
 from evenkeel.sources.csv_files import read_export
-from evenkeel.sources.layout import write_clustered
+from evenkeel.sources.layout import Layout, write_grouped
 from evenkeel.sources.schemas import PRODUCTS_EXPORT, SALES_EXPORT, SELLERS_EXPORT, Export
 from evenkeel.sources.tables import write_table
 from evenkeel.sources.workspace import output_folder
 
 
 def ingest_export(
-    spark: SparkSession, export: Export, export_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    export: Export,
+    export_dir: str,
+    output_dir: str | None = None,
+    layout: Layout = Layout.CLUSTERED,
 ) -> DataFrame:
     """Replace the export's table in the data folder ``output_dir`` with its well-formed lines.
 
@@ -23,7 +27,7 @@ def ingest_export(
     rows = read_export(spark, export.csv_path(export_dir), export.schema)
     path = export.table_path(output_folder(spark, output_dir, "ingest"))
     if export.cluster_by:
-        return write_clustered(rows, path, export.cluster_by)
+        return write_grouped(rows, path, export.cluster_by, layout)
     return write_table(rows, path)
 
 
@@ -42,14 +46,24 @@ def ingest_sellers_csv(
 
 
 def ingest_sales_csv(
-    spark: SparkSession, export_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    export_dir: str,
+    output_dir: str | None = None,
+    layout: Layout = Layout.CLUSTERED,
 ) -> DataFrame:
-    """Load ``sales.csv`` into ``sales_parquet`` in files by product, dropping malformed lines."""
-    return ingest_export(spark, SALES_EXPORT, export_dir, output_dir)
+    """Load ``sales.csv`` into ``sales_parquet`` in files by product, dropping malformed lines.
+
+    By default each product lies in one of at most 200 files. Choose the balanced layout when
+    the hottest product is more than one task should write.
+    """
+    return ingest_export(spark, SALES_EXPORT, export_dir, output_dir, layout)
 
 
 def sales_report_from_csv(
-    spark: SparkSession, export_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    export_dir: str,
+    output_dir: str | None = None,
+    layout: Layout = Layout.CLUSTERED,
 ) -> DataFrame:
     """Load all three exports, then report the headline figures from the stored tables.
 
@@ -57,7 +71,7 @@ def sales_report_from_csv(
     """
     data_dir = output_folder(spark, output_dir, "ingest")
     return headline_figures(
-        ingest_sales_csv(spark, export_dir, data_dir),
+        ingest_sales_csv(spark, export_dir, data_dir, layout),
         ingest_products_csv(spark, export_dir, data_dir),
         ingest_sellers_csv(spark, export_dir, data_dir),
     )

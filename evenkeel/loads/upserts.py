@@ -82,7 +82,11 @@ def order_upsert(
     output_dir: str | None = None,
     load_starts: Sequence[date] = DEFAULT_LOAD_STARTS,
 ) -> DataFrame:
-    """Merge the orders, load by load, into a table that holds the latest version of each."""
+    """Merge the orders, load by load, into a table that holds the latest version of each.
+
+    The last row to arrive wins whole, nulls included. A stopped run leaves the table readable,
+    and running it again completes it.
+    """
     table = LatestOrders(spark, output_folder(spark, output_dir, "latest-orders"))
     for load in split_by_arrival(read_orders(spark, data_dir), load_starts).values():
         table.merge(load)
@@ -92,7 +96,11 @@ def order_upsert(
 def product_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_loads: int = 2
 ) -> DataFrame:
-    """Merge the feed of catalog changes, load by load, into the stored catalog."""
+    """Merge the feed of catalog changes, load by load, into the stored catalog.
+
+    For each product the change with the latest ``valid_from`` wins, then the highest
+    ``update_id``, in whatever order the changes arrive.
+    """
     catalog = Catalog(spark, output_folder(spark, output_dir, "catalog"))
     catalog.initialize(read_products(spark, data_dir))
     for load in split_by_sequence(read_product_updates(spark, data_dir), "update_id", n_loads):

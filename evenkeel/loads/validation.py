@@ -1,6 +1,7 @@
-"""Typing and validating a sales export that is stored with one row per line.
+"""Typing and validating a sales export, given as CSV files or as a table of their lines.
 
-Each line is judged on its own, so neither job shuffles.
+A valid number is ASCII digits with an optional sign, and a valid date is a real day written as
+YYYY-MM-DD; outer spaces are ignored. Each line is judged on its own, without a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from evenkeel.functions.parsing import computed_once, parse_text
 from evenkeel.functions.predicates import is_blank
 from evenkeel.sources.csv_files import IS_WELL_FORMED, split_lines
+from evenkeel.sources.lines import read_export_lines
 from evenkeel.sources.schemas import CSV_LINE, SALE, SALES_EXPORT
-from evenkeel.sources.tables import read_export_lines, write_table
+from evenkeel.sources.tables import write_table
 from evenkeel.sources.workspace import output_folder
 
 # Fields that may be empty but must otherwise be valid, in the order in which they are checked.

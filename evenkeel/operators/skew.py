@@ -1,7 +1,7 @@
 """Finding hot keys, and spreading them over many tasks in a shuffle join."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from evenkeel.functions.predicates import all_known
+from evenkeel.plans.lineage import materialize
 from evenkeel.plans.sizing import shuffle_width
 from evenkeel.sources.schemas import ROW_TAG
 
@@ -79,15 +80,15 @@ class Salting:
         return cls(keys, hot.select(*keys, F.lit(n_salts).alias(_N_SALTS)))
 
     @classmethod
-    def proportional(cls, fact: DataFrame, on: Keys) -> Self:
-        """Fit the salting to the cluster and give each hot key shares by its size.
+    def proportional(cls, fact: DataFrame, on: Keys, n_partitions: int | None = None) -> Self:
+        """Give each hot key shares by its size, for ``n_partitions`` or the session's shuffles.
 
         With as many hot keys as shuffle partitions, a key that stays whole holds no more than
         about an average partition. A tagged table is judged by a fixed sample of its rows, which
         cannot miss a key that is large enough to slow a task down.
         """
         keys = key_list(on)
-        width = shuffle_width(fact.sparkSession)
+        width = n_partitions or shuffle_width(fact.sparkSession)
         if ROW_TAG in fact.columns:
             fact = fact.where(F.col(ROW_TAG) % _ROWS_PER_SAMPLED_ROW == 0)
         hot = most_frequent(fact, keys, max(width, HOT_KEY_COUNT), _N_ROWS)
@@ -96,6 +97,10 @@ class Salting:
         n_salts = F.ceil(share * (width * _SHARES_PER_PARTITION)).cast("int")
         return cls(keys, hot.select(*keys, n_salts.alias(_N_SALTS)))
 
+    def frozen(self) -> Self:
+        """The same salting with its hot keys stored, for use in more than one action."""
+        return replace(self, hot=materialize(self.hot))
+
     def salt(self, fact: DataFrame) -> DataFrame:
         """Add ``IS_HOT`` and ``SALT``, which is 0 unless the key is hot. Null is never hot."""
         salt = F.coalesce(F.pmod(row_hash(fact), F.col(_N_SALTS)).cast("int"), F.lit(0))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from evenkeel.plans.sizing import fits_broadcast
 from evenkeel.sources.tables import write_table
-from evenkeel.sources.workspace import scratch_path
+from evenkeel.sources.workspace import passing_scratch_path, scratch_path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -19,6 +19,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession))
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a stream's batches leave nothing over."""
+    with passing_scratch_path(rows.sparkSession) as path:
+        yield write_table(rows, path)
+
+
 def carry_over(rows: DataFrame, previous: DataFrame) -> DataFrame:
     """Cut the lineage of the next version of ``previous``, which has the same rows and columns.
 

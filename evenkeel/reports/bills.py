@@ -32,7 +32,11 @@ def repeated_fingerprints(orders: DataFrame) -> DataFrame:
 
 
 def hashed_bills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order's bill fingerprint. The function is also left callable from SQL."""
+    """Every order's bill fingerprint, which SQL can then call as ``bill_fingerprint``.
+
+    An odd order gets the SHA-256 of its bill. An even one gets MD5, applied once for each
+    capital A in the bill, so a bill without one stays readable.
+    """
     register_functions(spark)
     return with_hashed_bill(read_orders(spark, data_dir)).select("order_id", "hashed_bill")
 
@@ -46,7 +50,11 @@ def hashed_bills_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_bills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bill fingerprints that occur more than once."""
+    """The bill fingerprints that occur more than once, with their number of rows.
+
+    Equal bills under an odd and an even id have different fingerprints; ``reused_bill_texts``
+    finds those too.
+    """
     return repeated_fingerprints(read_orders(spark, data_dir))
 
 

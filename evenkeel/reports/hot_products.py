@@ -47,14 +47,20 @@ def replicated_products(
 
 
 def skewed_product_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order with its product's name and price, for a catalog too large to broadcast."""
+    """Each order with its product's name and price, for a catalog too large to broadcast.
+
+    It is an inner join through ``salted_join``, which takes any two tables and their key.
+    """
     orders = read_orders(spark, data_dir, tagged=True)
     joined = salted_join(orders, read_products(spark, data_dir), "product_id")
     return joined.select("order_id", "product_id", "num_pieces_sold", "product_name", "price")
 
 
 def hot_key_turnover(spark: SparkSession, data_dir: str, top_k: int = HOT_KEY_COUNT) -> DataFrame:
-    """Per day, how many hot products are new, and what the day before's hot list would cover."""
+    """Per day, how many hot products are new, and what the day before's hot list would cover.
+
+    If ``previous_hot_share`` stays near ``hot_share``, a stored hot list is good for a day.
+    """
     counts = (
         read_orders(spark, data_dir)
         .where(all_known("sale_date", "product_id"))

@@ -3,7 +3,8 @@
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.measures import ratio, revenue, sum_or_zero
@@ -91,11 +92,14 @@ def join_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "target_share": (targets, "seller_id", ratio(F.col("pieces"), F.col("daily_target"))),
     }
     trials = [
-        (name, str(strategy), *_measure(join_piece_totals(orders, dimension, key, strategy), value))
+        {"join_name": name, "strategy": str(strategy)}
+        | _measure(join_piece_totals(orders, dimension, key, strategy), value)
         for name, (dimension, key, value) in joins.items()
         for strategy in STRATEGIES
     ]
-    return spark.createDataFrame(trials, _TRIAL_SCHEMA)
+    fastest = F.min("seconds").over(Window.partitionBy("join_name"))
+    report = spark.createDataFrame(pa.Table.from_pylist(trials), _TRIAL_SCHEMA)
+    return report.withColumn("is_fastest", F.col("seconds") == fastest)
 
 
 def _count_histogram(rows: DataFrame, column: str) -> DataFrame:
@@ -107,7 +111,7 @@ def _count_histogram(rows: DataFrame, column: str) -> DataFrame:
     ).agg(F.count("value").alias("n_values"), F.lit(column).alias("column_name"))
 
 
-def _measure(joined: DataFrame, value: Column) -> tuple:
+def _measure(joined: DataFrame, value: Column) -> dict[str, float | None]:
     """Run a join once, for its seconds and the remaining columns of ``_TRIAL_SCHEMA``."""
     tasks = (
         joined.select(F.spark_partition_id().alias("task"), value.alias("value"), "n_counted")
@@ -119,12 +123,12 @@ def _measure(joined: DataFrame, value: Column) -> tuple:
         )
     )
     summary = tasks.agg(
-        ratio(F.sum("total"), F.sum("n_valued")),
-        sum_or_zero("n_rows"),
-        F.count("*"),
-        F.max("n_rows"),
-        ratio(F.max("n_rows"), F.avg("n_rows")),
+        ratio(F.sum("total"), F.sum("n_valued")).alias("mean_value"),
+        sum_or_zero("n_rows").alias("n_joined_rows"),
+        F.count("*").alias("n_tasks"),
+        F.max("n_rows").alias("largest_task_rows"),
+        ratio(F.max("n_rows"), F.avg("n_rows")).alias("imbalance"),
     )
     started = time.perf_counter()
     figures = summary.first()
-    return (time.perf_counter() - started, *figures)
+    return {"seconds": time.perf_counter() - started} | figures.asDict()

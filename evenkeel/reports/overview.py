@@ -9,6 +9,34 @@ from evenkeel.operators.skew import most_frequent
 from evenkeel.sources.tables import read_orders, read_products, read_sellers
 
 
+def summarise_sales(orders: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
+    """The row of ``sales_overview``, from one pass over the orders."""
+    counts = orders.groupBy("product_id").agg(F.count("*").alias("cnt"))
+    top = F.min(F.struct(-F.col("cnt"), F.isnull("product_id"), "product_id", "cnt"))
+    totals = counts.agg(
+        sum_or_zero("cnt").alias("n_orders"),
+        F.count("product_id").alias("n_products_sold"),
+        top.alias("top"),
+    )
+    return totals.select(
+        "n_orders",
+        sellers.agg(F.count("*")).scalar().alias("n_sellers"),
+        products.agg(F.count("*")).scalar().alias("n_products"),
+        "n_products_sold",
+        F.col("top.product_id").alias("top_product_id"),
+        F.col("top.cnt").alias("top_product_orders"),
+    )
+
+
+def distinct_products_per_day(orders: DataFrame) -> DataFrame:
+    """``distinct_products_sold`` per day. Each task passes a hot product on only once a day."""
+    return (
+        orders.groupBy("sale_date")
+        .agg(F.count_distinct("product_id").alias("distinct_products_sold"))
+        .orderBy(F.desc("distinct_products_sold"), "sale_date")
+    )
+
+
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in the order, seller and product tables."""
 
@@ -33,32 +61,22 @@ def top_products(spark: SparkSession, data_dir: str, top_k: int = 1) -> DataFram
 
 
 def sales_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table sizes, products ever sold and the most ordered product, from one pass over orders."""
-    counts = read_orders(spark, data_dir).groupBy("product_id").agg(F.count("*").alias("cnt"))
-    top = F.min(F.struct(-F.col("cnt"), F.isnull("product_id"), "product_id", "cnt"))
-    totals = counts.agg(
-        sum_or_zero("cnt").alias("n_orders"),
-        F.count("product_id").alias("n_products_sold"),
-        top.alias("top"),
-    )
-    return totals.select(
-        "n_orders",
-        read_sellers(spark, data_dir).agg(F.count("*")).scalar().alias("n_sellers"),
-        read_products(spark, data_dir).agg(F.count("*")).scalar().alias("n_products"),
-        "n_products_sold",
-        F.col("top.product_id").alias("top_product_id"),
-        F.col("top.cnt").alias("top_product_orders"),
+    """Table sizes, the products ever sold and the most ordered product, as one row.
+
+    A sold product need not be in the catalog. For the top product, orders count and not pieces;
+    a missing id competes as one value, and ties go to the smaller id.
+    """
+    return summarise_sales(
+        read_orders(spark, data_dir), read_sellers(spark, data_dir), read_products(spark, data_dir)
     )
 
 
 def daily_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of different products sold on each day, highest first."""
-    return (
-        read_orders(spark, data_dir)
-        .groupBy("sale_date")
-        .agg(F.count_distinct("product_id").alias("distinct_products_sold"))
-        .orderBy(F.desc("distinct_products_sold"), "sale_date")
-    )
+    """The exact number of different products sold on each day, highest first.
+
+    Undated orders form a day of their own, and orders without a product add nothing.
+    """
+    return distinct_products_per_day(read_orders(spark, data_dir))
 
 
 def rolling_distinct_products(spark: SparkSession, data_dir: str, n_days: int = 7) -> DataFrame:

@@ -34,16 +34,42 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``valid_from`` is included and ``valid_to`` is not; null leaves that end open.
     """
-    changes = price_changes(read_products(spark, data_dir), read_product_updates(spark, data_dir))
-    periods = constant_periods(
-        changes, "product_id", "valid_from", ["is_listed", "price"], end="valid_to"
-    )
-    return periods.where("is_listed").drop("is_listed")
+    return _price_periods(spark, data_dir).where("is_listed").drop("is_listed")
 
 
 def revenue_at_sale_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order with the price in force on its day of sale, and its revenue at that price."""
+    """Every order with the price in force on its day of sale, and its revenue at that price.
+
+    The price is null for an undated order, and while its product is not listed.
+    """
     changes = price_changes(read_products(spark, data_dir), read_product_updates(spark, data_dir))
     orders = read_orders(spark, data_dir, tagged=True)
     priced = as_of_join(orders, changes.drop("is_listed"), "product_id", "sale_date", "valid_from")
     return priced.select("order_id", "product_id", "sale_date", "price", revenue().alias("revenue"))
+
+
+def price_period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, pieces and revenue in each price period with sales, to judge price changes.
+
+    Orders are summed per product and day before they are matched to the periods. Those without
+    a day, or from a time when the product was not listed, belong to no period.
+    """
+    daily = (
+        read_orders(spark, data_dir)
+        .where(all_known("product_id", "sale_date"))
+        .groupBy("product_id", "sale_date")
+        .agg(F.count("*").alias("n_orders"), F.sum("num_pieces_sold").alias("total_pieces"))
+    )
+    periods = _price_periods(spark, data_dir).withColumn("start", F.col("valid_from"))
+    return (
+        as_of_join(daily, periods, "product_id", "sale_date", "start")
+        .where("is_listed")
+        .groupBy("product_id", "valid_from", "valid_to", "price")
+        .agg(F.sum("n_orders").alias("n_orders"), F.sum("total_pieces").alias("total_pieces"))
+        .withColumn("revenue", revenue("total_pieces"))
+    )
+
+
+def _price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    changes = price_changes(read_products(spark, data_dir), read_product_updates(spark, data_dir))
+    return constant_periods(changes, "product_id", "valid_from", ["is_listed", "price"], "valid_to")

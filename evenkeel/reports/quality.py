@@ -1,6 +1,6 @@
 """Checks that show which orders the other reports would skip, double-count or be misled by."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.fingerprint import text_digest
@@ -14,7 +14,10 @@ from evenkeel.sources.tables import read_orders, read_products, read_sellers
 
 
 def order_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each basic rule, the number and share of order rows that break it."""
+    """For each basic rule, the number and share of order rows that break it.
+
+    A row can break several rules. Of an order id's rows, all but one count as repeated.
+    """
     orders = read_orders(spark, data_dir)
     row_rules = {
         "null_product": F.isnull("product_id"),
@@ -114,6 +117,25 @@ def order_size_outliers(
     )
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their sale orders arrive, to decide when a day's figures are final.
+
+    One row per delay, negative for orders dated ahead. ``cumulative_share`` is the part of all
+    dated orders that has arrived by then.
+    """
+    n_orders = F.count("*")
+    # One row per delay in days is left, so a single ordered pass is safe.
+    arrived = F.sum(n_orders).over(Window.orderBy("delay_days"))
+    share = ratio(arrived, F.sum(n_orders).over(Window.partitionBy()))
+    return (
+        read_orders(spark, data_dir)
+        .where(all_known("sale_date"))
+        .select(load_delay().alias("delay_days"))
+        .groupBy("delay_days")
+        .agg(n_orders.alias("n_orders"), share.alias("cumulative_share"))
+    )
+
+
 def _unlisted(orders: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     usage = (
         orders.where(all_known(key))

@@ -55,7 +55,11 @@ def revenue_per_product(orders: DataFrame, products: DataFrame, *by: str) -> Dat
 def avg_order_revenue(
     spark: SparkSession, data_dir: str, strategy: str = AGGREGATE_FIRST
 ) -> DataFrame:
-    """The average revenue of an order."""
+    """The average revenue of an order: its pieces times its product's list price.
+
+    Orders without a known price or quantity are left out. ``strategy`` is aggregate_first,
+    broadcast, salted, shuffle or auto; it changes how the join runs, never the result.
+    """
     orders = read_orders(spark, data_dir, tagged=True)
     return average_revenue(orders, read_products(spark, data_dir), strategy)
 
@@ -68,7 +72,11 @@ def avg_order_revenue_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
 def avg_order_revenue_hot_keys(
     spark: SparkSession, data_dir: str, top_k: int = HOT_KEY_COUNT, n_salts: int = SALT_COUNT
 ) -> DataFrame:
-    """The average revenue of an order by a salted join, and how many orders had a hot product."""
+    """The average revenue of an order by a salted join, and how many orders had a hot product.
+
+    The ``top_k`` most ordered products are each cut into ``n_salts`` shares, so that no task has
+    to join all orders of one product. Which products are hot does not change the average.
+    """
     orders = read_orders(spark, data_dir, tagged=True)
     salting = Salting.fixed(orders, "product_id", top_k, n_salts)
     prices = salting.replicate(read_prices(spark, data_dir))
@@ -81,7 +89,11 @@ def avg_order_revenue_hot_keys(
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, different products and revenue by day and seller, with subtotals and a total."""
+    """Orders, different products and revenue by day and seller, with subtotals and a total.
+
+    ``level`` says which of the two a row is grouped by, since null days and sellers also form
+    groups. ``n_orders`` includes orders without a revenue; ``avg_revenue`` does not.
+    """
     orders = read_orders(spark, data_dir)
     keys = ["sale_date", "seller_id"]
     level = F.lit(list(CUBE_LEVELS))[F.grouping_id().cast("int")].alias("level")
@@ -155,7 +167,7 @@ def product_revenue_classes(
 def order_revenue_percentiles(
     spark: SparkSession, data_dir: str, percentiles: Sequence[int] = REPORTED_PERCENTILES
 ) -> DataFrame:
-    """Exact percentiles of the revenue of an order."""
+    """Exact percentiles of the revenue of an order, which a few huge orders cannot distort."""
     histogram = (
         read_orders(spark, data_dir)
         .where(all_known("num_pieces_sold"))

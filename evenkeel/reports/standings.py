@@ -40,13 +40,34 @@ def label_sellers(orders: DataFrame) -> DataFrame:
     return labelled.where(all_known("type"))
 
 
+def label_sellers_by_legacy_rule(orders: DataFrame) -> DataFrame:
+    """One row per product, seller and label that the legacy rule gives, without a self-join."""
+    is_sole = F.col("rank_asc") == F.col("rank_desc")
+    is_second = F.col("rank_desc") == 2
+    is_excluded = (is_sole | is_second) & all_known("product_id", "seller_id")
+    is_least = (F.col("rank_asc") == 1) & ~is_excluded
+    labels = F.array(F.when(is_sole, SOLE), F.when(is_second, SECOND), F.when(is_least, LEAST))
+    return (
+        rank_sellers(orders)
+        .select("product_id", "seller_id", F.explode(labels).alias("type"))
+        .where(all_known("type"))
+    )
+
+
 def seller_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pieces per product and seller, ranked from both ends within each product."""
+    """Pieces per product and seller, ranked from both ends within each product.
+
+    Equal totals share a rank and ranks have no gaps. A total of only nulls is the lowest.
+    """
     return rank_sellers(read_orders(spark, data_dir))
 
 
 def seller_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's second-best sellers, least sellers, and sellers alone or all tied."""
+    """Each product's second-best sellers, least sellers, and sellers alone or all tied.
+
+    Sellers are compared by their total pieces, and tied sellers share a label. If a product has
+    two different totals, the lower is second and nobody is least. Other sellers are not listed.
+    """
     return label_sellers(read_orders(spark, data_dir))
 
 
@@ -79,16 +100,7 @@ def seller_standings_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     number of totals. And a pair with a null id is least even if it has another label. A pair
     can therefore appear twice.
     """
-    is_sole = F.col("rank_asc") == F.col("rank_desc")
-    is_second = F.col("rank_desc") == 2
-    is_excluded = (is_sole | is_second) & all_known("product_id", "seller_id")
-    is_least = (F.col("rank_asc") == 1) & ~is_excluded
-    labels = F.array(F.when(is_sole, SOLE), F.when(is_second, SECOND), F.when(is_least, LEAST))
-    return (
-        seller_ranks(spark, data_dir)
-        .select("product_id", "seller_id", F.explode(labels).alias("type"))
-        .where(all_known("type"))
-    )
+    return label_sellers_by_legacy_rule(read_orders(spark, data_dir))
 
 
 def product_seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,11 @@ def target_shares(
 def seller_target_share(
     spark: SparkSession, data_dir: str, strategy: str = AGGREGATE_FIRST
 ) -> DataFrame:
-    """For each seller, the average share of the daily target that one order brings."""
+    """For each seller, the average share of the daily target that one order brings.
+
+    ``avg_ratio`` is a fraction, and null for a missing or zero target. ``strategy`` is
+    aggregate_first, broadcast, salted, shuffle or auto; it does not change the result.
+    """
     orders = read_orders(spark, data_dir, tagged=True)
     return target_shares(orders, read_sellers(spark, data_dir), strategy)
 
@@ -49,7 +53,10 @@ def seller_target_share_broadcast(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def seller_daily_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per seller and day, the share of the target reached and the seller's place that day."""
+    """Per seller and day, the share of the target reached and the seller's place that day.
+
+    Returns lower the day's pieces. A seller without a positive target has no share or place.
+    """
     attainment = F.col("attainment")
     rivals = Window.partitionBy("sale_date").orderBy(attainment.desc_nulls_last())
     return (

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -21,6 +23,10 @@ class SharedPath:
         """Whether a single file lies here."""
         return self._fs.isFile(self._path)
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, as Spark lists input files."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def modified_at(self) -> int:
         """Milliseconds since 1970; 0 if nothing lies here or the file system keeps no time."""
         return self._fs.getFileStatus(self._path).getModificationTime() if self.exists() else 0
@@ -57,3 +63,13 @@ class SharedPath:
         self._fs.mkdirs(child)
         self._fs.deleteOnExit(child)
         return child.toString()
+
+    @contextmanager
+    def passing_child(self) -> Iterator[str]:
+        """Create a uniquely named folder in this one that is removed when the block ends."""
+        child = self._new_path(self._path, uuid4().hex)
+        self._fs.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._fs.delete(child, True)

@@ -1,9 +1,10 @@
 """Parquet layouts that group rows into files by a key."""
 
 import math
+from collections.abc import Sequence
+from enum import StrEnum
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from evenkeel.operators.skew import row_hash
 from evenkeel.plans.sizing import estimated_bytes
@@ -17,6 +18,29 @@ TARGET_FILE_BYTES = 128 * 2**20
 _ONE_FILE_PER_TASK = {"maxRecordsPerFile": "0"}
 
 
+class Layout(StrEnum):
+    """How rows are grouped into files by a key."""
+
+    CLUSTERED = "clustered"
+    """Each key in one file, however large."""
+
+    BALANCED = "balanced"
+    """As many files of even size as the table needs; a hot key fills several."""
+
+
+def write_grouped(rows: DataFrame, path: str, key: str, layout: Layout | str) -> DataFrame:
+    """Replace ``path`` with the rows in the chosen layout; return the table."""
+    if Layout(layout) is Layout.CLUSTERED:
+        return write_clustered(rows, path, key)
+    return write_balanced(rows, path, key, fitting_file_count(rows))
+
+
+def fitting_file_count(rows: DataFrame) -> int:
+    """Enough files for a stored table to keep each near the target size and every core busy."""
+    by_size = math.ceil(estimated_bytes(rows) / TARGET_FILE_BYTES)
+    return max(by_size, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def write_clustered(
     rows: DataFrame, path: str, key: str, max_files: int = DEFAULT_FILE_COUNT
 ) -> DataFrame:
@@ -25,11 +49,8 @@ def write_clustered(
     One task writes one file, so a hot key makes one large file and one long task. Prefer
     ``write_balanced`` unless readers depend on finding a key in a single file.
     """
-    wanted = max(
-        math.ceil(estimated_bytes(rows) / TARGET_FILE_BYTES),
-        rows.sparkSession.sparkContext.defaultParallelism,
-    )
-    return write_table(rows.repartition(min(wanted, max_files), key), path, **_ONE_FILE_PER_TASK)
+    n_files = min(fitting_file_count(rows), max_files)
+    return write_table(rows.repartition(n_files, key), path, **_ONE_FILE_PER_TASK)
 
 
 def write_balanced(
@@ -40,5 +61,18 @@ def write_balanced(
     Ranges are cut on the key and then on a hash of the row, so a hot key fills as many files as
     it needs while a rare key stays together. Sorting lets readers skip row groups by key.
     """
-    ranged = rows.repartitionByRange(n_files, F.col(key), row_hash(rows)).drop(ROW_TAG)
+    scattered = rows.withColumn(ROW_TAG, row_hash(rows))
+    ranged = scattered.repartitionByRange(n_files, key, ROW_TAG).drop(ROW_TAG)
     return write_table(ranged.sortWithinPartitions(key), path, **_ONE_FILE_PER_TASK)
+
+
+def write_bucketed(
+    rows: DataFrame, table: str, path: str, keys: Sequence[str], n_buckets: int
+) -> DataFrame:
+    """Create the catalog table ``table`` at a new ``path``, with one file per bucket; return it.
+
+    The catalog remembers the buckets, so joins and groupings on ``keys`` need no shuffle.
+    """
+    writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(table, format="parquet", path=path)
+    return rows.sparkSession.table(table)

@@ -66,6 +66,10 @@ class Export:
         """The CSV file, or folder of CSV files."""
         return f"{export_dir}/{self.name}.csv"
 
+    def lines_path(self, data_dir: str) -> str:
+        """The Parquet table that holds the raw export with one row per line."""
+        return f"{data_dir}/{self.name}_csv.parquet"
+
     def table_path(self, data_dir: str) -> str:
         """The Parquet folder."""
         return f"{data_dir}/{self.name}_parquet"

@@ -9,7 +9,8 @@ one writer at a time.
 import json
 import logging
 import posixpath
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.functions.predicates import within_range_of
-from evenkeel.plans.lineage import materialize
+from evenkeel.plans.lineage import materialized
 from evenkeel.sources.filesystem import SharedPath
 from evenkeel.sources.tables import empty_table
 
@@ -53,6 +54,7 @@ class SnapshotTable:
         self._path = path
         self._empty = empty_table(spark, schema)
         self._keys = keys
+        self._known = _Commit()
 
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
@@ -95,16 +97,10 @@ class SnapshotTable:
         if batch_id is not None and batch_id <= last.last_batch_id:
             logger.info("%s already holds batch %d", self._path, batch_id)
             return
-        replaced = last.small_files()
-        affected, copied = self._read(replaced), self._empty
-        if large := last.files.keys() - replaced:
-            touched, stored_keys = self._locate(changes, large)
-            stored = self._read(touched)
-            affected = affected.unionByName(self._join_keys(stored, stored_keys, "left_semi"))
-            copied = self._join_keys(stored, stored_keys, "left_anti")
-            replaced |= touched
-        merged = combine(affected.unionByName(changes))
-        self._commit(last, copied.unionByName(merged), replaced, batch_id)
+        small = last.small_files()
+        with self._search(last.files.keys() - small, changes) as (touched, changed, unchanged):
+            merged = combine(self._read(small).unionByName(changed).unionByName(changes))
+            self._commit(last, unchanged.unionByName(merged), small | touched, batch_id)
 
     def unused_files(self) -> list[str]:
         """Data files of earlier versions and of stopped updates, for a retention job to remove.
@@ -120,13 +116,22 @@ class SnapshotTable:
             if name not in in_use
         )
 
-    def _locate(self, changes: DataFrame, files: set[str]) -> tuple[set[str], DataFrame]:
-        """Those of ``files`` that hold a changed key, and the changed keys that they hold."""
+    @contextmanager
+    def _search(
+        self, files: set[str], changes: DataFrame
+    ) -> Iterator[tuple[set[str], DataFrame, DataFrame]]:
+        """Those of ``files`` that hold a changed key, their rows of such keys, and their others."""
+        if not files:
+            yield files, self._empty, self._empty
+            return
         stored = self._read_range(files, changes).select(*self._keys, "_metadata.file_name")
-        found = self._join_keys(stored, changes.select(*self._keys).distinct(), "left_semi")
-        found = materialize(found)
-        names = {row.file_name for row in found.select("file_name").distinct().collect()}
-        return {file for file in files if posixpath.basename(file) in names}, found
+        changed_keys = changes.select(*self._keys).distinct()
+        # Most changes are new keys. Stored, the few others show Spark that it can broadcast them.
+        with materialized(self._join_keys(stored, changed_keys, "left_semi")) as found:
+            names = {row.file_name for row in found.select("file_name").distinct().collect()}
+            touched = {file for file in files if posixpath.basename(file) in names}
+            changed = self._join_keys(self._read(touched), found, "left_semi")
+            yield touched, changed, self._join_keys(self._read(touched), found, "left_anti")
 
     def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         other_keys = others.select(*(F.col(key).alias(f"_{key}") for key in self._keys))
@@ -144,13 +149,17 @@ class SnapshotTable:
         sizes = SharedPath(self._spark, f"{self._path}/{folder}").children()
         return {f"{folder}/{name}": sizes[name] for name in sizes if name.endswith(".parquet")}
 
+    def _commit_file(self, version: int) -> SharedPath:
+        return SharedPath(self._spark, f"{self._path}/commits/{version:012}.json")
+
     def _last_commit(self) -> _Commit:
-        names = SharedPath(self._spark, f"{self._path}/commits").children()
-        newest = max((name for name in names if name.endswith(".json")), default=None)
-        if newest is None:
-            return _Commit()
-        text = SharedPath(self._spark, f"{self._path}/commits/{newest}").read_text()
-        return _Commit(**json.loads(text))
+        # A long-running writer knows its own last commit and need not list all earlier ones.
+        if self._known.version == 0 or self._commit_file(self._known.version + 1).exists():
+            names = SharedPath(self._spark, f"{self._path}/commits").children()
+            versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+            if versions:
+                self._known = _Commit(**json.loads(self._commit_file(max(versions)).read_text()))
+        return self._known
 
     def _commit(
         self, last: _Commit, rows: DataFrame, replaced: set[str], batch_id: int | None = None
@@ -162,6 +171,6 @@ class SnapshotTable:
         written = self._files_in(folder)
         last_batch_id = last.last_batch_id if batch_id is None else batch_id
         commit = _Commit(last.version + 1, last_batch_id, kept | written)
-        path = f"{self._path}/commits/{commit.version:012}.json"
-        SharedPath(self._spark, path).publish_text(json.dumps(asdict(commit)))
-        logger.info("%s keeps %d files and adds %d", path, len(kept), len(written))
+        self._commit_file(commit.version).publish_text(json.dumps(asdict(commit)))
+        self._known = commit
+        logger.info("%s keeps %d files and adds %d", self._path, len(kept), len(written))

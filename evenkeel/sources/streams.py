@@ -1,6 +1,8 @@
 """Folders in which files keep arriving, read as streams with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from evenkeel.sources.csv_files import EXPORT_OPTIONS
 from evenkeel.sources.filesystem import SharedPath
@@ -10,6 +12,9 @@ from evenkeel.sources.tables import orders_path
 # A backlog is worked off in batches of this size, so a stop never loses more work than that.
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
+# By default Spark silently skips a file that is dated a week before the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 def order_stream(
     spark: SparkSession, data_dir: str, batch_bytes: int = DEFAULT_BATCH_BYTES
@@ -19,12 +24,17 @@ def order_stream(
     if SharedPath(spark, path).is_file():
         # A file source refuses a single file, but takes a pattern that matches it.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(ORDER).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return _reader(spark, ORDER, batch_bytes).parquet(path)
 
 
 def export_stream(
     spark: SparkSession, export_dir: str, export: Export, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """The well-formed lines of an export's CSV files as a stream of text columns."""
-    reader = spark.readStream.schema(as_text(export.schema)).options(**EXPORT_OPTIONS)
-    return reader.option("maxBytesPerTrigger", batch_bytes).csv(export.csv_path(export_dir))
+    reader = _reader(spark, as_text(export.schema), batch_bytes)
+    return reader.options(**EXPORT_OPTIONS).csv(export.csv_path(export_dir))
+
+
+def _reader(spark: SparkSession, schema: StructType, batch_bytes: int) -> DataStreamReader:
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)

@@ -6,6 +6,7 @@ accept both, so a job can run straight after an ingest.
 """
 
 import functools
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,9 @@ _FORMER_NAMES = {"sale_date": "date"}
 # The folders of a partitioned table repeat file names, which the size tells apart.
 _ROW_PLACE = "_metadata.file_name, _metadata.file_size, _metadata.row_index"
 
+# How the names of Spark's data files, markers and checksums begin.
+_OUTPUT_PREFIXES = ("part-", "_", ".part-", "._")
+
 
 def read_table(
     spark: SparkSession, path: str, schema: StructType, tagged: bool = False
@@ -42,10 +46,24 @@ def read_table(
 
 def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Replace the Parquet folder at ``path`` and return the stored table."""
+    require_replaceable(rows, path)
     rows.write.mode("overwrite").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def require_replaceable(rows: DataFrame, path: str) -> None:
+    """Refuse to let ``rows`` replace their own input, or anything but a folder that Spark wrote.
+
+    An overwrite clears the folder first, so a mistyped path would cost whatever lies there.
+    """
+    folder = SharedPath(rows.sparkSession, path)
+    names = folder.children()
+    if foreign := [name for name in names if not name.startswith(_OUTPUT_PREFIXES)]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not earlier output")
+    if names and folder.uri() in map(posixpath.dirname, rows.inputFiles()):
+        raise FileExistsError(f"{path} is an input of the rows that would replace it")
+
+
 def read_if_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table that a job fills over time; it is empty before the first write."""
     empty = empty_table(spark, schema)
@@ -98,11 +116,6 @@ def read_product_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/product_updates.parquet", schemas.PRODUCT_UPDATE)
 
 
-def read_export_lines(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
-    """A CSV export that is stored with one row per line."""
-    return read_table(spark, f"{data_dir}/{export.name}_csv.parquet", schemas.CSV_LINE)
-
-
 def _stored_schema(spark: SparkSession, path: str) -> StructType:
     """The table's own schema. Finding it takes a Spark job, so it is kept until the next write."""
     modified_at = SharedPath(spark, path).modified_at()

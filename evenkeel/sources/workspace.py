@@ -2,6 +2,7 @@
 
 import functools
 import tempfile
+from contextlib import AbstractContextManager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,12 +32,17 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """A new path in the shared folder that is removed when the application ends."""
-    return f"{_scratch_folder(spark)}/{uuid4().hex}"
+    return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
 
 
-@functools.cache
-def _scratch_folder(spark: SparkSession) -> str:
-    return SharedPath(spark, shared_folder(spark)).new_temporary_child("scratch")
+def passing_scratch_path(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new path in the shared folder that is removed when the block ends."""
+    return SharedPath(spark, shared_folder(spark)).passing_child()
+
+
+@functools.lru_cache(maxsize=64)
+def _scratch_folder(spark: SparkSession, parent: str) -> str:
+    return SharedPath(spark, parent).new_temporary_child("scratch")
 
 
 @functools.cache

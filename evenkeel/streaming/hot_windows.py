@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.predicates import all_known
 from evenkeel.operators.joins import lookup, stack
-from evenkeel.plans.lineage import materialize
+from evenkeel.plans.lineage import materialized
 from evenkeel.sources.snapshots import SnapshotTable
 from evenkeel.sources.streams import order_stream
 from evenkeel.sources.workspace import output_folder
@@ -52,14 +52,12 @@ class HotProducts(UpdatingJob):
 
         reach = SLOTS_PER_WINDOW - 1
         nearby = self._counts.read().where(F.col("slot").between(first - reach, last + reach))
-        touched = _window_counts(nearby).where(F.col("first_slot").between(first - reach, last))
-        changes = touched.where(F.col("n_orders") >= MIN_ORDERS).select(
-            _slot_start(F.col("first_slot")).alias("window_start"),
-            "product_id",
-            "n_orders",
-            F.when(F.isnull("product_id"), F.col("n_orders")).alias("window_orders"),
-        )
-        self._table.merge(changes, _still_hot)
+        with (
+            materialized(_orders_per(nearby, "slot")) as totals,
+            materialized(_contenders(nearby, totals)) as contenders,
+        ):
+            counts = stack(lookup(nearby, contenders, "product_id"), totals)
+            self._table.merge(_sum_into_windows(counts, first - reach, last), _still_hot)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -71,22 +69,23 @@ def stream_hot_keys(spark: SparkSession, data_dir: str, output_dir: str | None =
     return job.catch_up(order_stream(spark, data_dir))
 
 
-def _window_counts(counts: DataFrame) -> DataFrame:
-    """Per window, the orders of each product that can be hot and, under a null product, of all.
+def _contenders(counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """All products that can be hot: a share of a window takes that share in one of its slots."""
+    with_totals = lookup(counts, totals.toDF("slot", "slot_orders"), "slot")
+    return with_totals.where(_has_share_of("slot_orders")).select("product_id").distinct()
 
-    To reach a share of a window, a product must reach that share in one of the window's slots.
-    """
-    totals = materialize(_orders_per(counts, "slot"))
-    contenders = materialize(
-        lookup(counts, totals.toDF("slot", "slot_orders"), "slot")
-        .where(_has_share_of("slot_orders"))
-        .select("product_id")
-        .distinct()
-    )
+
+def _sum_into_windows(counts: DataFrame, first: int, last: int) -> DataFrame:
+    """Counts of the windows that start in these slots. A null product stands for all products."""
     covering = F.sequence(F.col("slot") - (SLOTS_PER_WINDOW - 1), "slot")
-    counted = stack(lookup(counts, contenders, "product_id"), totals)
-    in_windows = counted.withColumn("first_slot", F.explode(covering))
-    return _orders_per(in_windows, "first_slot", "product_id")
+    placed = counts.withColumn("start", F.explode(covering))
+    sums = _orders_per(placed.where(F.col("start").between(first, last)), "start", "product_id")
+    return sums.where(F.col("n_orders") >= MIN_ORDERS).select(
+        _slot_start(F.col("start")).alias("window_start"),
+        "product_id",
+        "n_orders",
+        F.when(F.isnull("product_id"), F.col("n_orders")).alias("window_orders"),
+    )
 
 
 def _still_hot(counts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from evenkeel.definitions import sql_definition
+from evenkeel.loads.bucketing import BucketedPair, bucketed_product_join
 from evenkeel.loads.daily_summary import DailySummary
 from evenkeel.loads.export import export_sales_csv
 from evenkeel.loads.ingest import ingest_products_csv, ingest_sales_csv, sales_report_from_csv
@@ -14,10 +15,11 @@ from evenkeel.loads.relayout import balanced_sales_write, clustered_sales_write
 from evenkeel.loads.upserts import Catalog, LatestOrders, order_upsert, product_upsert
 from evenkeel.loads.validation import sales_csv_quarantine
 from evenkeel.reports.revenue import avg_order_revenue
+from evenkeel.sources.layout import Layout
 from evenkeel.sources.schemas import ORDER, PRODUCT, PRODUCT_UPDATE, SALE
 from tests.builders import Order, day, stored_orders
 from tests.comparison import assert_matches_sql, assert_same_rows, query
-from tests.inspection import data_files, failing_commit, session_settings
+from tests.inspection import data_files, failing_commit, plan_of, session_settings
 
 
 def products_by_file(folder):
@@ -55,6 +57,33 @@ def test_ingested_sales_keep_each_product_in_one_file(spark, tmp_path):
     assert sum(len(set(products)) for products in files) == 30
 
 
+def test_balanced_ingest_splits_the_hot_product(spark, tmp_path):
+    lines = [f"{n},{0 if n % 10 else n},1,2024-03-04,1,x" for n in range(4000)]
+    (tmp_path / "sales.csv").write_text("\n".join(["header", "too,short", *lines]))
+    assert ingest_sales_csv(spark, str(tmp_path), str(tmp_path), Layout.BALANCED).count() == 4000
+    files = products_by_file(tmp_path / "sales_parquet")
+    assert len(files) == spark.sparkContext.defaultParallelism
+    assert max(map(len, files)) <= 1.5 * 4000 / len(files)
+
+
+def test_csv_files_are_validated_with_their_line_numbers(spark, tmp_path):
+    lines = ["header", "1,2,3,2024-03-04,5,fine", "", "2,2,3,2024-02-30,5,no such day"]
+    (tmp_path / "sales.csv").write_text("\n".join(lines))
+    rejected = sales_csv_quarantine(spark, str(tmp_path)).select("file_name", "line_no", "reason")
+    assert_same_rows(rejected, [("sales.csv", 3, "blank"), ("sales.csv", 4, "sale_date")])
+
+
+def test_bucketed_tables_are_even_and_join_without_a_shuffle(
+    spark, awkward_dir, tmp_path, no_broadcast
+):
+    bucketed_product_join(spark, awkward_dir, str(tmp_path), "shop")
+    joined = BucketedPair(spark, "shop", "product_id").join(keep_unmatched=True)
+    assert "Exchange" not in plan_of(joined)
+    sizes = [len(products) for products in products_by_file(tmp_path / "shop_fact")]
+    assert joined.count() == sum(sizes) == len(stored_orders(awkward_dir))
+    assert max(sizes) <= 2 * sum(sizes) / len(sizes)
+
+
 def test_report_from_csv_and_later_jobs_read_the_stored_tables(spark, tmp_path):
     exports = {
         "sales": ["1,7,1,,2,", "2,7,2,, 4 ,", "3,07,1,,6,", "4,8,1,,x,", "5,,1,,,", "broken"],

@@ -15,12 +15,13 @@ from evenkeel.functions.predicates import within_range_of
 from evenkeel.plans.lineage import materialize
 from evenkeel.sources import snapshots
 from evenkeel.sources.csv_files import read_written_csv, write_csv
+from evenkeel.sources.lines import read_numbered_lines
 from evenkeel.sources.schemas import PRODUCT, SALE
 from evenkeel.sources.snapshots import SnapshotTable
-from evenkeel.sources.tables import read_orders, read_table
+from evenkeel.sources.tables import read_orders, read_table, write_table
 from evenkeel.sources.workspace import shared_folder
 from tests.comparison import assert_same_rows
-from tests.inspection import rows_scanned
+from tests.inspection import rows_scanned, session_settings
 
 
 def test_all_text_tables_of_older_exports_are_typed_on_reading(spark, tmp_path):
@@ -58,6 +59,30 @@ def test_every_short_text_of_special_characters_survives_csv(spark, tmp_path):
     assert_same_rows(read_written_csv(spark, path, table.schema), expected)
 
 
+@pytest.mark.parametrize("write", [write_table, write_csv])
+def test_only_earlier_output_is_replaced(spark, tmp_path, write):
+    source = str(tmp_path / "the source")
+    rows = write_table(spark.range(3), source)
+    with pytest.raises(FileExistsError, match="not earlier output"):
+        write(rows, str(tmp_path))
+    with pytest.raises(FileExistsError, match="is an input"):
+        write(rows.where("id > 0"), source + "/")
+    assert rows.count() == 3
+
+
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
+    files = {name: [name * (number % 7) for number in range(500)] for name in ("a.csv", "b.csv")}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        numbered = read_numbered_lines(spark, str(tmp_path))
+    assert_same_rows(
+        numbered.drop("line_id"),
+        [(name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)],
+    )
+    assert numbered.select("line_id").distinct().count() == 1000
+
+
 def session_stub(master, folder):
     return SimpleNamespace(
         conf={"spark.checkpoint.dir": folder},
@@ -141,6 +166,12 @@ class TestSnapshotTable:
             table.merge(rows((1, 1)), self.add_up, batch_id)
         assert table.read().collect() == [(1, 2)]
 
+    def test_a_reader_follows_the_commits_of_another_writer(self, spark, tmp_path, table, rows):
+        reader = SnapshotTable(spark, str(tmp_path), self.SCHEMA, "key")
+        for amount in (1, 2):
+            table.replace(rows((1, amount)))
+            assert reader.read().collect() == [(1, amount)]
+
     def test_a_failed_merge_leaves_the_previous_version(self, table, rows):
         table.replace(rows((1, 1)))
         with pytest.raises(PySparkException, match="stopped"):

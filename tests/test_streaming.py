@@ -1,5 +1,6 @@
 """Streams reach the batch result over many batches, restarts and repeated batches."""
 
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -9,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 from evenkeel.definitions import sql_definition
 from evenkeel.sources.streams import order_stream
 from evenkeel.sources.tables import read_sellers
+from evenkeel.sources.workspace import shared_folder
 from evenkeel.streaming.daily import stream_daily_distinct_products, stream_daily_revenue
 from evenkeel.streaming.dedup import stream_order_dedup
 from evenkeel.streaming.duplicates import DuplicateBills, stream_duplicate_bills
-from evenkeel.streaming.hot_windows import stream_hot_keys
+from evenkeel.streaming.hot_windows import HotProducts, stream_hot_keys
 from evenkeel.streaming.ingest import stream_sales_csv_ingest
 from evenkeel.streaming.sellers import (
     TargetAlerts,
@@ -21,7 +23,7 @@ from evenkeel.streaming.sellers import (
 )
 from tests.builders import MONDAY, Order, awkward_tables, deliver_orders, write_data
 from tests.comparison import assert_matches_sql, assert_same_rows, query
-from tests.inspection import failing_commit
+from tests.inspection import data_files, failing_commit
 
 FINAL_RESULTS = {
     stream_order_dedup: ("streaming", "stream_order_dedup"),
@@ -79,6 +81,22 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path):
             assert_same_rows(stored, [row] * 2 * n_files)
 
 
+def test_a_file_counts_however_long_ago_it_was_written(spark, tmp_path):
+    data_dir, job_dir = str(tmp_path), str(tmp_path / "job")
+    deliver_orders(data_dir, "fresh", [Order(1)])
+    stream_order_dedup(spark, data_dir, job_dir)
+    deliver_orders(data_dir, "from-the-archive", [Order(2)])
+    long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(tmp_path / "sales_orders.parquet" / "from-the-archive.parquet", (long_ago, long_ago))
+    assert stream_order_dedup(spark, data_dir, job_dir).count() == 2
+
+
+def test_batches_leave_no_intermediate_tables_behind(spark, awkward_dir, tmp_path, any_file_size):
+    before = data_files(shared_folder(spark))
+    HotProducts(spark, str(tmp_path)).catch_up(order_stream(spark, awkward_dir, batch_bytes=1))
+    assert data_files(shared_folder(spark)) == before
+
+
 def test_an_alert_is_added_once_in_the_batch_that_reaches_the_target(spark, tmp_path):
     data_dir = write_data(tmp_path / "data", [Order(num_pieces_sold=6)], sellers=[(0, "a", 10)])
     job = TargetAlerts(spark, str(tmp_path / "job"), read_sellers(spark, data_dir))
