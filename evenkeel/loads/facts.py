@@ -11,8 +11,9 @@ from evenkeel.sources.workspace import output_folder
 
 def widen_orders(orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Every order with its product and seller names, revenue and share of the daily target."""
-    with_seller = lookup(orders, sellers, "seller_id", "left")
-    return lookup(with_seller, products, "product_id", "left", count_keys_in=orders).select(
+    # The catalog is the join that may shuffle, so it comes while the rows are still narrow.
+    with_product = lookup(orders, products, "product_id", "left")
+    return lookup(with_product, sellers, "seller_id", "left", count_keys_in=orders).select(
         "order_id",
         "sale_date",
         "product_id",
@@ -26,7 +27,10 @@ def widen_orders(orders: DataFrame, products: DataFrame, sellers: DataFrame) ->
 
 
 def order_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the wide order table, with product, seller, revenue and target share on every row."""
+    """Store the wide order table, with product, seller, revenue and target share on every row.
+
+    No order is lost: what an unknown product or seller would have supplied is null.
+    """
     facts = widen_orders(
         read_orders(spark, data_dir, tagged=True),
         read_products(spark, data_dir),

@@ -79,7 +79,7 @@ class OrderSizeModel:
         residual = F.col("log_pieces") - n * trend.log_pieces()
         sellers = materialize(cells.groupBy("seller_id").agg(*_ridge_line(n, x, residual)))
         residual = residual - n * _seller_part(x)
-        products = materialize(
+        products = (
             lookup(cells, sellers, "seller_id")
             .groupBy("product_id")
             .agg((F.sum(residual) / (F.sum(n) + LEVEL_PENALTY)).alias("product_level"))
@@ -89,8 +89,8 @@ class OrderSizeModel:
     def predict(self, orders: DataFrame, prices: DataFrame) -> DataFrame:
         """Add ``price`` and ``predicted_pieces``. What is unknown or unseen counts as average."""
         catalog = materialize(prices.join(self.products, "product_id", "left"))
-        known = lookup(orders, self.sellers, "seller_id", "left")
-        known = lookup(known, catalog, "product_id", "left", count_keys_in=orders).withColumns(
+        known = lookup(orders, catalog, "product_id", "left")
+        known = lookup(known, self.sellers, "seller_id", "left", count_keys_in=orders).withColumns(
             {"log_price": F.log("price"), "weekday": F.weekday("sale_date")}
         )
         log_pieces = (

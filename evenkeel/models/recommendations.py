@@ -22,8 +22,9 @@ def recommend(demand: DataFrame, n_suggestions: int, n_neighbours: int) -> DataF
     """The best unsold products of each seller, from a ``weight`` per seller and sold product.
 
     A product scores its weights at the seller's nearest neighbours, each times that neighbour's
-    overlap with the seller. A product that no neighbour sells scores minus its popularity rank.
-    Every unsold product thus has a score, and the result is the exact top of those scores.
+    overlap with the seller; the nearest are chosen exactly, among all sellers. A product that
+    none of them sells scores minus its popularity rank over all sellers. Every unsold product
+    thus has a score, and the result is the exact top of those scores.
     """
     voted = materialize(_best(_neighbour_votes(demand, n_neighbours), n_suggestions))
     served = voted.where(F.col("place") == n_suggestions)

@@ -12,8 +12,8 @@ from tests.builders import awkward_tables, write_data
 from tests.inspection import session_settings
 
 
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+def start_session(tmp_path_factory: pytest.TempPathFactory, extra: dict[str, str]) -> SparkSession:
+    """A local session that keeps its files among the tests' temporary folders."""
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
@@ -25,11 +25,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = get_session("evenkeel tests", settings)
+    session = get_session("evenkeel tests", settings | extra)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    return start_session(tmp_path_factory, {})
+
+
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Treat every table as too large to broadcast, as it would be on a cluster."""

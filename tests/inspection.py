@@ -1,6 +1,7 @@
-"""Looking at plans and stored files, and changing how the session behaves."""
+"""Looking at plans, stored files and the documentation, and changing how the session behaves."""
 
 import itertools
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -11,6 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from evenkeel.sources.filesystem import SharedPath
 
 
+def documented_columns() -> dict[str, list[tuple[str, ...]]]:
+    """The column names and types that ``docs/jobs.md`` gives for each job."""
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    rows = re.findall(r"^\| `(\w+)` \| .+ \| (.+) \|$", text, re.MULTILINE)
+    return {job: [tuple(column.split()) for column in columns.split(", ")] for job, columns in rows}
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

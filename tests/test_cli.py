@@ -6,6 +6,7 @@ import pytest
 
 from evenkeel.cli import build_parser, main
 from evenkeel.jobs import find_jobs
+from tests.inspection import documented_columns
 
 
 @pytest.mark.parametrize("arguments", [[], *([name] for name in find_jobs())])
@@ -16,6 +17,10 @@ def test_help(capsys, arguments):
     assert capsys.readouterr().out.startswith("usage: evenkeel")
 
 
+def test_every_job_is_documented():
+    assert documented_columns().keys() == find_jobs().keys()
+
+
 def test_options_take_the_types_of_the_job_parameters():
     options = build_parser().parse_args(
         ["order_upsert", "in", "--output-dir", "out", "--load-starts", "2024-01-02", "2024-02-03"]
