@@ -29,6 +29,7 @@ class BucketedPair:
     def create(self, fact: DataFrame, dimension: DataFrame, folder: str, n_buckets: int) -> None:
         """Shuffle both tables once and store them in a new ``folder``."""
         salting = Salting.proportional(fact, self._key, n_buckets).frozen()
+        salting.require_joinable(fact, dimension, "inner")
         sides = {
             self._fact_table: salting.spread(fact).drop(ROW_TAG),
             self._dimension_table: salting.replicate(dimension),

@@ -86,7 +86,11 @@ def daily_summary_refresh(
     output_dir: str | None = None,
     load_starts: Sequence[date] = DEFAULT_LOAD_STARTS,
 ) -> DataFrame:
-    """Refresh the stored summary per day and seller load by load, replacing only touched days."""
+    """Refresh the stored summary per day and seller load by load, replacing only touched days.
+
+    A load is known by the day on which it starts. When continuing an ``output_dir``, keep the
+    earlier ``load_starts`` and add later ones, or orders would count under two loads.
+    """
     summary = DailySummary(spark, output_folder(spark, output_dir, "daily-summary"))
     for load_id, load in split_by_arrival(read_orders(spark, data_dir), load_starts).items():
         summary.apply(load, load_id)

@@ -13,6 +13,8 @@ DEFAULT_LOAD_STARTS = (date(2024, 2, 26), date(2024, 3, 25))
 
 def split_by_arrival(orders: DataFrame, load_starts: Sequence[date]) -> dict[str, DataFrame]:
     """The loads in order of arrival, by name. Together they hold every row once."""
+    if "loaded_at" not in orders.columns:
+        raise ValueError("this job needs orders with loaded_at, which CSV exports do not have")
     loads = {}
     name, rest = "initial", orders
     for day in sorted(set(load_starts)):

@@ -2,7 +2,8 @@
 
 Each order is put into one band per trait. Its score adds up how rare those bands are among all
 orders: a histogram-based outlier score (Goldstein and Dengel, 2012). Bands are logarithmic, so
-there are at most a few hundred of them, and a missing value is a band of its own.
+there are at most a few hundred of them, and a missing value is a band of its own. Scores and
+places are worked out per combination of bands, so the orders themselves are never sorted.
 """
 
 import math
@@ -16,6 +17,8 @@ from evenkeel.operators.joins import lookup
 from evenkeel.plans.lineage import materialize
 from evenkeel.sources.tables import read_orders, read_prices, read_sellers
 
+TRAITS = ("size", "price", "seller", "delay", "bill")
+
 _SHOWN = ("order_id", "product_id", "seller_id", "sale_date", "num_pieces_sold", "predicted_pieces")
 
 # Bands for values that have no logarithm, far from any that has one.
@@ -34,41 +37,27 @@ def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     weekday, the delay in arriving, and the bill's length. Equal scores share a place.
     """
     orders = read_orders(spark, data_dir, tagged=True)
-    orders = orders.withColumn("bill_length", F.length("bill_raw_text")).drop("bill_raw_text")
-    prices = read_prices(spark, data_dir)
-    sized = OrderSizeModel.fit(orders, prices).predict(orders, prices)
-    activity = materialize(_weekday_activity(orders, read_sellers(spark, data_dir)))
-    traits = {
-        "size": _band(F.col("num_pieces_sold") / F.col("predicted_pieces")),
-        "price": _band(F.col("price")),
-        "seller": _band(F.try_element_at("activity", F.weekday("sale_date"))),
-        "delay": _band(load_delay()),
-        "bill": _band(F.col("bill_length")),
-    }
     banded = materialize(
-        lookup(sized, activity, "seller_id", "left", count_keys_in=orders).select(
-            *_SHOWN, *(band.alias(trait) for trait, band in traits.items())
-        )
+        _band_orders(orders, read_prices(spark, data_dir), read_sellers(spark, data_dir))
     )
-    scored = banded.withColumns(_rarities(banded, list(traits)))
-    scored = scored.withColumn("points", sum(map(F.col, traits)))
-    main_reason = F.coalesce(*(F.when(F.col(name) == F.greatest(*traits), name) for name in traits))
-    return scored.join(F.broadcast(_places(scored)), "points").select(
-        *_SHOWN,
-        (F.col("points") / _POINTS_PER_UNIT).alias("score"),
-        main_reason.alias("main_reason"),
-        "place",
-    )
-
+    combinations = materialize(banded.groupBy(*TRAITS).agg(F.count("*").alias("n_orders")))
+    verdicts = materialize(_judge(combinations))
+    return lookup(banded, verdicts, TRAITS).select(*_SHOWN, "score", "main_reason", "place")
 
-def _places(scored: DataFrame) -> DataFrame:
-    """The place of each number of points, found without sorting the orders.
 
-    A rarity is at most the log of the row count, so a trillion orders give under 140,000 rows.
-    """
-    n_orders = F.count("*")
-    n_ahead = F.sum(n_orders).over(Window.orderBy(F.desc("points"))) - n_orders
-    return scored.groupBy("points").agg((n_ahead + 1).alias("place"))
+def _band_orders(orders: DataFrame, prices: DataFrame, sellers: DataFrame) -> DataFrame:
+    orders = orders.withColumn("bill_length", F.length("bill_raw_text")).drop("bill_raw_text")
+    sized = OrderSizeModel.fit(orders, prices).predict(orders, prices)
+    activity = materialize(_weekday_activity(orders, sellers))
+    values = {
+        "size": F.col("num_pieces_sold") / F.col("predicted_pieces"),
+        "price": F.col("price"),
+        "seller": F.try_element_at("activity", F.weekday("sale_date")),
+        "delay": load_delay(),
+        "bill": F.col("bill_length"),
+    }
+    described = lookup(sized, activity, "seller_id", "left", count_keys_in=orders)
+    return described.select(*_SHOWN, *(_band(values[trait]).alias(trait) for trait in TRAITS))
 
 
 def _band(value: Column) -> Column:
@@ -95,11 +84,28 @@ def _weekday_activity(orders: DataFrame, sellers: DataFrame) -> DataFrame:
     )
 
 
-def _rarities(banded: DataFrame, traits: list[str]) -> dict[str, Column]:
+def _judge(combinations: DataFrame) -> DataFrame:
+    """The ``score``, ``main_reason`` and ``place`` of each combination of bands."""
+    rarities = _rarities(combinations)
+    main_reason = F.greatest(
+        *(F.struct(rarities[name].alias("rarity"), F.lit(name).alias("trait")) for name in TRAITS)
+    )
+    scored = combinations.withColumns(
+        {"points": sum(rarities.values()), "main_reason": main_reason["trait"]}
+    )
+    # A rarity is at most the log of the row count: a trillion orders leave under 140,000 rows.
+    n_orders = F.sum("n_orders")
+    n_ahead = F.sum(n_orders).over(Window.orderBy(F.desc("points"))) - n_orders
+    places = scored.groupBy("points").agg((n_ahead + 1).alias("place"))
+    score = (F.col("points") / _POINTS_PER_UNIT).alias("score")
+    return scored.join(places, "points").select(*TRAITS, score, "main_reason", "place")
+
+
+def _rarities(combinations: DataFrame) -> dict[str, Column]:
     """Per trait, the log of how many times larger its fullest band is than an order's own."""
-    sizes: dict[str, dict[int, int]] = {trait: {} for trait in traits}
-    histogram = banded.unpivot([], traits, "trait", "band").groupBy("trait", "band").count()
-    for trait, band, n_orders in histogram.collect():
+    sizes: dict[str, dict[int, int]] = {trait: {} for trait in TRAITS}
+    bands = combinations.unpivot("n_orders", list(TRAITS), "trait", "band")
+    for trait, band, n_orders in bands.groupBy("trait", "band").sum("n_orders").collect():
         sizes[trait][band] = n_orders
 
     def rarity(trait: str) -> Column:
@@ -110,4 +116,4 @@ def _rarities(banded: DataFrame, traits: list[str]) -> dict[str, Column]:
         )
         return F.try_element_at(by_band, F.col(trait))
 
-    return {trait: rarity(trait) for trait in traits}
+    return {trait: rarity(trait) for trait in TRAITS}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.operators.skew import Keys, Salting, key_list
+from evenkeel.plans.lineage import materialize
 from evenkeel.plans.sizing import fits_broadcast
 
 # The most that is broadcast on request, whatever the session's own limit.
@@ -22,6 +23,12 @@ class JoinStrategy(StrEnum):
     BROADCAST = "broadcast"
     """Broadcast within ``REQUESTED_BROADCAST_BYTES``; salted beyond it."""
 
+    HOT_BROADCAST = "hot_broadcast"
+    """Broadcast only the hot keys' rows, so that only the other keys are shuffled.
+
+    It reads the fact table once more than salting, and pays off when most rows are hot.
+    """
+
     SALTED = "salted"
     """Spread the hot keys."""
 
@@ -51,9 +58,25 @@ def lookup(
         case JoinStrategy.BROADCAST if fits_broadcast(dimension, REQUESTED_BROADCAST_BYTES):
             return fact.join(F.broadcast(dimension), keys, how)
     salting = Salting.proportional(fact if count_keys_in is None else count_keys_in, keys)
+    if strategy == JoinStrategy.HOT_BROADCAST:
+        return _join_hot_keys_in_place(fact, dimension, how, salting.frozen())
     return salting.join(fact, dimension, how)
 
 
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, matched by column name; a column that a table lacks is null."""
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def _join_hot_keys_in_place(
+    fact: DataFrame, dimension: DataFrame, how: str, salting: Salting
+) -> DataFrame:
+    salting.require_joinable(fact, dimension, how)
+    hot_dimension, rare_dimension = salting.split(dimension)
+    # There are few hot keys, but their rows can be many or wide.
+    hot_dimension = materialize(hot_dimension)
+    if not fits_broadcast(hot_dimension, REQUESTED_BROADCAST_BYTES):
+        return salting.join(fact, dimension, how)
+    hot_facts, rare_facts = salting.split(fact)
+    in_place = hot_facts.join(F.broadcast(hot_dimension), salting.keys, how)
+    return in_place.union(rare_facts.join(rare_dimension, salting.keys, how))

@@ -101,6 +101,12 @@ class Salting:
         """The same salting with its hot keys stored, for use in more than one action."""
         return replace(self, hot=materialize(self.hot))
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key is hot or null, and all others."""
+        marked = self._with_salt_count(rows)
+        is_rare = F.isnull(_N_SALTS) & all_known(*self.keys)
+        return marked.where(~is_rare).drop(_N_SALTS), marked.where(is_rare).drop(_N_SALTS)
+
     def salt(self, fact: DataFrame) -> DataFrame:
         """Add ``IS_HOT`` and ``SALT``, which is 0 unless the key is hot. Null is never hot."""
         salt = F.coalesce(F.pmod(row_hash(fact), F.col(_N_SALTS)).cast("int"), F.lit(0))
@@ -119,21 +125,22 @@ class Salting:
 
     def join(self, fact: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
         """The same rows as ``fact.join(dimension, keys, how)``, for an inner or left join."""
-        if how not in ("inner", "left"):
-            raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-        self._require_matching_types(fact, dimension)
+        self.require_joinable(fact, dimension, how)
         return self.spread(fact).join(self.replicate(dimension), [*self.keys, SALT], how).drop(SALT)
 
-    def _with_salt_count(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.hot), self.keys, "left")
-
-    def _require_matching_types(self, fact: DataFrame, dimension: DataFrame) -> None:
+    def require_joinable(self, fact: DataFrame, dimension: DataFrame, how: str) -> None:
+        """Refuse a join whose rows would change if hot keys were treated apart."""
+        if how not in ("inner", "left"):
+            raise ValueError(f"a join on hot keys is 'inner' or 'left', not {how!r}")
         # An implicit cast can make two hot keys equal ('7' and '07'), which would repeat rows.
         for key in self.keys:
             types = {fact.schema[key].dataType, dimension.schema[key].dataType}
             if len(types) > 1 and not all(isinstance(kind, IntegralType) for kind in types):
                 raise TypeError(f"cast the join key {key} to one type on both sides")
 
+    def _with_salt_count(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self.hot), self.keys, "left")
+
 
 def salted_join(fact: DataFrame, dimension: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join two tables of any size, spreading the hot keys of ``fact`` over many tasks."""

@@ -24,8 +24,8 @@ from evenkeel.sources.tables import (
 CANDIDATE_KEYS = ("order_id", "product_id", "seller_id", "sale_date")
 
 _TRIAL_SCHEMA = (
-    "join_name string, strategy string, seconds double, mean_value double, "
-    "n_joined_rows bigint, n_tasks bigint, largest_task_rows bigint, imbalance double"
+    "join_name string, strategy string, seconds double, mean_value double, n_joined_rows bigint, "
+    "n_tasks bigint, largest_task_rows bigint, largest_task_share double, imbalance double"
 )
 
 
@@ -82,7 +82,8 @@ def join_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the revenue and target joins in every strategy, and report run time and balance.
 
     ``mean_value`` is the average revenue or target share, on which all strategies must agree.
-    ``imbalance`` is the largest join task's rows over the mean of the tasks that got any.
+    ``largest_task_share`` is the part of all joined rows that the busiest task handled, and
+    ``imbalance`` compares that task with the mean of the tasks that got any rows.
     The trials run one after another, when this function is called.
     """
     orders = read_orders(spark, data_dir, tagged=True)
@@ -93,7 +94,7 @@ def join_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     trials = [
         {"join_name": name, "strategy": str(strategy)}
-        | _measure(join_piece_totals(orders, dimension, key, strategy), value)
+        | _measure(orders, dimension, key, strategy, value)
         for name, (dimension, key, value) in joins.items()
         for strategy in STRATEGIES
     ]
@@ -111,8 +112,12 @@ def _count_histogram(rows: DataFrame, column: str) -> DataFrame:
     ).agg(F.count("value").alias("n_values"), F.lit(column).alias("column_name"))
 
 
-def _measure(joined: DataFrame, value: Column) -> dict[str, float | None]:
+def _measure(
+    orders: DataFrame, dimension: DataFrame, key: str, strategy: str, value: Column
+) -> dict[str, float | None]:
     """Run a join once, for its seconds and the remaining columns of ``_TRIAL_SCHEMA``."""
+    started = time.perf_counter()
+    joined = join_piece_totals(orders, dimension, key, strategy)
     tasks = (
         joined.select(F.spark_partition_id().alias("task"), value.alias("value"), "n_counted")
         .groupBy("task")
@@ -127,8 +132,8 @@ def _measure(joined: DataFrame, value: Column) -> dict[str, float | None]:
         sum_or_zero("n_rows").alias("n_joined_rows"),
         F.count("*").alias("n_tasks"),
         F.max("n_rows").alias("largest_task_rows"),
+        ratio(F.max("n_rows"), F.sum("n_rows")).alias("largest_task_share"),
         ratio(F.max("n_rows"), F.avg("n_rows")).alias("imbalance"),
     )
-    started = time.perf_counter()
     figures = summary.first()
     return {"seconds": time.perf_counter() - started} | figures.asDict()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from evenkeel.operators.joins import JoinStrategy, lookup
 
 AGGREGATE_FIRST = "aggregate_first"
-STRATEGIES = (AGGREGATE_FIRST, JoinStrategy.BROADCAST, JoinStrategy.SALTED, JoinStrategy.SHUFFLE)
+STRATEGIES = (AGGREGATE_FIRST, *(way for way in JoinStrategy if way is not JoinStrategy.AUTO))
 
 
 def join_piece_totals(

@@ -58,7 +58,7 @@ def avg_order_revenue(
     """The average revenue of an order: its pieces times its product's list price.
 
     Orders without a known price or quantity are left out. ``strategy`` is aggregate_first,
-    broadcast, salted, shuffle or auto; it changes how the join runs, never the result.
+    broadcast, hot_broadcast, salted, shuffle or auto; it does not change the result.
     """
     orders = read_orders(spark, data_dir, tagged=True)
     return average_revenue(orders, read_products(spark, data_dir), strategy)

@@ -36,7 +36,7 @@ def seller_target_share(
     """For each seller, the average share of the daily target that one order brings.
 
     ``avg_ratio`` is a fraction, and null for a missing or zero target. ``strategy`` is
-    aggregate_first, broadcast, salted, shuffle or auto; it does not change the result.
+    aggregate_first, broadcast, hot_broadcast, salted, shuffle or auto; all give the same result.
     """
     orders = read_orders(spark, data_dir, tagged=True)
     return target_shares(orders, read_sellers(spark, data_dir), strategy)

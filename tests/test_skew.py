@@ -93,6 +93,20 @@ def test_a_dimension_is_broadcast_only_within_the_size_limit(spark, monkeypatch)
     assert SALT in plan_of(lookup(fact, dimension, "id", strategy="broadcast"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("limit_bytes", [2**20, 0])
+def test_hot_rows_are_joined_in_place_only_within_the_size_limit(
+    spark, no_broadcast, monkeypatch, limit_bytes, how
+):
+    monkeypatch.setattr(joins, "REQUESTED_BROADCAST_BYTES", limit_bytes)
+    keys = [0] * 50 + [None] * 30 + [-1] * 20 + list(range(300))
+    fact = spark.createDataFrame(list(enumerate(keys)), "n int, key int")
+    dimension = spark.createDataFrame(list(enumerate([0, None, *range(250)])), "v int, key int")
+    joined = lookup(fact, dimension, "key", how, JoinStrategy.HOT_BROADCAST)
+    assert (f" {SALT}#" in plan_of(joined)) == (limit_bytes == 0)
+    assert_same_rows(joined, fact.join(dimension, "key", how))
+
+
 def test_joins_that_salting_would_get_wrong_are_refused(spark):
     numbers = spark.range(3)
     with pytest.raises(ValueError, match="inner"):
