@@ -41,8 +41,8 @@ def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         _band_orders(orders, read_prices(spark, data_dir), read_sellers(spark, data_dir))
     )
     combinations = materialize(banded.groupBy(*TRAITS).agg(F.count("*").alias("n_orders")))
-    verdicts = materialize(_judge(combinations))
-    return lookup(banded, verdicts, TRAITS).select(*_SHOWN, "score", "main_reason", "place")
+    scores = materialize(_score(combinations))
+    return lookup(banded, scores, TRAITS).select(*_SHOWN, "score", "main_reason", "place")
 
 
 def _band_orders(orders: DataFrame, prices: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def _weekday_activity(orders: DataFrame, sellers: DataFrame) -> DataFrame:
     )
 
 
-def _judge(combinations: DataFrame) -> DataFrame:
+def _score(combinations: DataFrame) -> DataFrame:
     """The ``score``, ``main_reason`` and ``place`` of each combination of bands."""
     rarities = _rarities(combinations)
     main_reason = F.greatest(

@@ -84,7 +84,7 @@ class Salting:
         """Give each hot key shares by its size, for ``n_partitions`` or the session's shuffles.
 
         With as many hot keys as shuffle partitions, a key that stays whole holds no more than
-        about an average partition. A tagged table is judged by a fixed sample of its rows, which
+        about an average partition. A tagged table is counted in a fixed sample of its rows, which
         cannot miss a key that is large enough to slow a task down.
         """
         keys = key_list(on)

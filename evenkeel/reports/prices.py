@@ -49,7 +49,7 @@ def revenue_at_sale_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, pieces and revenue in each price period with sales, to judge price changes.
+    """Orders, pieces and revenue in each price period with sales, to assess price changes.
 
     Orders are summed per product and day before they are matched to the periods. Those without
     a day, or from a time when the product was not listed, belong to no period.
