@@ -26,6 +26,7 @@ _N_SALTS = "_n_salts"
 # Shares are hashed to partitions, so several per partition are needed for an even load.
 _SHARES_PER_PARTITION = 16
 
+_HOT_PARTITION_SHARE = 0.5
 _ROWS_PER_SAMPLED_ROW = 100
 
 Keys = str | Sequence[str]
@@ -62,7 +63,7 @@ class Salting:
 
     A fact row of a hot key takes one share, its salt, and the dimension rows of that key are
     copied to every share. Joining on key and salt then gives the rows of the plain join, but no
-    task has to take a whole hot key. Only the top-k list of hot keys is broadcast.
+    task has to take a whole hot key. Only the bounded list of hot keys is broadcast.
     """
 
     keys: list[str]
@@ -83,18 +84,18 @@ class Salting:
     def proportional(cls, fact: DataFrame, on: Keys, n_partitions: int | None = None) -> Self:
         """Give each hot key shares by its size, for ``n_partitions`` or the session's shuffles.
 
-        With as many hot keys as shuffle partitions, a key that stays whole holds no more than
-        about an average partition. A tagged table is counted in a fixed sample of its rows, which
-        cannot miss a key that is large enough to slow a task down.
+        A key is hot if it holds half an average partition. There can be only two such keys per
+        partition, so they are found by a filter, without ranking. A tagged table is counted in a
+        fixed sample of its rows, which cannot miss a key that is large enough to slow a task down.
         """
         keys = key_list(on)
         width = n_partitions or shuffle_width(fact.sparkSession)
         if ROW_TAG in fact.columns:
             fact = fact.where(F.col(ROW_TAG) % _ROWS_PER_SAMPLED_ROW == 0)
-        hot = most_frequent(fact, keys, max(width, HOT_KEY_COUNT), _N_ROWS)
-        # The window sees only the list of hot keys.
-        share = F.col(_N_ROWS) / F.sum(_N_ROWS).over(Window.partitionBy())
-        n_salts = F.ceil(share * (width * _SHARES_PER_PARTITION)).cast("int")
+        counts = fact.groupBy(*keys).agg(F.count("*").alias(_N_ROWS))
+        partitions_filled = F.try_divide(F.col(_N_ROWS) * width, fact.agg(F.count("*")).scalar())
+        n_salts = F.ceil(partitions_filled * _SHARES_PER_PARTITION).cast("int")
+        hot = counts.where(partitions_filled >= _HOT_PARTITION_SHARE)
         return cls(keys, hot.select(*keys, n_salts.alias(_N_SALTS)))
 
     def frozen(self) -> Self:
