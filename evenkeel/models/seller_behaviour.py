@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.measures import ratio
 from evenkeel.functions.predicates import all_known
 from evenkeel.operators.joins import lookup
-from evenkeel.plans.lineage import cached_by, carry_over, materialize
+from evenkeel.plans.lineage import cached_by, materialize
 from evenkeel.sources.tables import read_orders, read_prices
 
 
@@ -59,7 +59,7 @@ def seller_effects(
 
         sellers = materialize(refit(cells.withColumn("effect", F.lit(0.0))))
         for _ in range(n_passes - 1):
-            sellers = carry_over(refit(lookup(cells, sellers, "seller_id")), sellers)
+            sellers = materialize(refit(lookup(cells, sellers, "seller_id")))
     return sellers
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.predicates import all_known
 from evenkeel.operators.joins import lookup
-from evenkeel.plans.lineage import cached_by, carry_over, materialize
+from evenkeel.plans.lineage import cached_by, materialize
 from evenkeel.sources.tables import read_orders
 
 DAMPING = 0.85
@@ -50,7 +50,7 @@ def _advance(links: DataFrame, sellers: DataFrame, n_steps: int) -> DataFrame:
     n_double_steps, n_single_steps = divmod(n_steps, 2)
     for earlier, later in [(F.max("later"), ahead[0])] * n_single_steps + [ahead] * n_double_steps:
         scored = lookup(links, sellers, "seller_id").withColumns(product_scores)
-        sellers = carry_over(_seller_scores(scored, earlier, later), sellers)
+        sellers = materialize(_seller_scores(scored, earlier, later))
     return sellers
 
 

@@ -5,7 +5,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from evenkeel.plans.sizing import fits_broadcast
 from evenkeel.sources.tables import write_table
 from evenkeel.sources.workspace import passing_scratch_path, scratch_path
 
@@ -26,17 +25,6 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield write_table(rows, path)
 
 
-def carry_over(rows: DataFrame, previous: DataFrame) -> DataFrame:
-    """Cut the lineage of the next version of ``previous``, which has the same rows and columns.
-
-    A table that is small enough to be broadcast is gathered for that anyway, so it is kept in
-    memory. A larger one is stored.
-    """
-    if fits_broadcast(previous):
-        return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
-    return materialize(rows)
-
-
 @contextmanager
 def cached_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
     """Keep ``rows`` partitioned and sorted by ``key``, so that repeated passes need no shuffle.
