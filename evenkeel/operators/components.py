@@ -12,85 +12,53 @@ from pyspark.sql import functions as F
 
 from evenkeel.operators.joins import lookup
 from evenkeel.plans.lineage import materialize
-from evenkeel.plans.sizing import fits_broadcast
 
 logger = logging.getLogger(__name__)
 
-# How many generations a link climbs in one pass when that takes no further shuffle.
-_BROADCAST_GENERATIONS = 4
-
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """``node``, ``component`` (its smallest node) and ``size`` for nodes linked to another."""
-    edges = materialize(_as_edges(links, F.col(left), F.col(right), moved=F.lit(True)))
-    leaves = _rewire_to_stars(edges) if fits_broadcast(edges) else _stars_through_core(edges)
+    leaves = component_leaves(links, left, right)
     sizes = leaves.groupBy("component").agg((F.count("*") + 1).alias("size"))
     centres = sizes.select(F.col("component").alias("node"), "component", "size")
     return centres.unionByName(lookup(leaves, sizes, "component"))
 
 
-def _rewire_to_stars(edges: DataFrame) -> DataFrame:
-    """Each ``node`` but the smallest of its ``component``, once no link moves any more."""
+def component_leaves(links: DataFrame, left: str, right: str) -> DataFrame:
+    """Each ``node`` that can reach a smaller one, and as ``component`` the smallest of those."""
+    edges = materialize(_as_edges(links, F.col(left), F.col(right)))
     n_passes = 0
-    while not edges.where("moved").isEmpty():
+    while not _are_stars(edges):
         edges = materialize(_rewire(edges))
         n_passes += 1
     logger.info("The components settled after %d passes", n_passes)
-    return edges.drop("moved").toDF("node", "component")
-
+    return edges.toDF("node", "component")
 
-def _stars_through_core(edges: DataFrame) -> DataFrame:
-    """The same stars, with passes over only what is left when nodes merge into their parents.
 
-    That removes the leaves of even the largest star. At the end, nodes follow their parents.
-    """
-    merged = _with_ancestors(edges, n_generations=1)
-    core = _as_edges(merged, F.col("high_parent"), F.col("low_ancestor"), moved=F.lit(True))
-    stars = _rewire_to_stars(materialize(core))
-    followers = lookup(_parents(edges), stars.toDF("parent", "component"), "parent", "left")
-    leaves = followers.select("node", F.coalesce("component", "parent").alias("component"))
-    return materialize(leaves.unionByName(stars).distinct())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a link to a smaller one has no other link."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy("node").agg(F.count("*").alias("n_links"), F.max("is_high").alias("high"))
+    return nodes.where((nodes.high == 1) & (nodes.n_links > 1)).count() == 0
 
 
 def _rewire(edges: DataFrame) -> DataFrame:
     """One pass, which keeps the components as they are and never adds links.
 
-    A link to the parent moves on to an earlier ancestor. Any other link is handed to ancestors
-    of both its ends.
+    A link to the parent moves on to the grandparent. Any other link is handed to the parents of
+    both its ends.
     """
-    n_generations = _BROADCAST_GENERATIONS if fits_broadcast(edges) else 1
+    parents = edges.groupBy("high").min("low")
+    linked = lookup(edges, parents.toDF("high", "high_parent"), "high")
+    linked = lookup(linked, parents.toDF("low", "low_parent"), "low", "left", count_keys_in=edges)
     to_parent = F.col("low") == F.col("high_parent")
     return _as_edges(
-        _with_ancestors(edges, n_generations),
+        linked,
         F.when(to_parent, F.col("high")).otherwise(F.col("high_parent")),
-        F.col("low_ancestor"),
-        moved=~to_parent | (F.col("low_ancestor") < F.col("low")),
+        F.coalesce("low_parent", "low"),
     )
 
 
-def _parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").min("low").toDF("node", "parent")
-
-
-def _with_ancestors(edges: DataFrame, n_generations: int) -> DataFrame:
-    parents = _parents(edges).toDF("low_ancestor", "parent")
-    start = edges.withColumn("low_ancestor", F.col("low"))
-    linked = lookup(start, parents.toDF("high", "high_parent"), "high")
-    climbed = F.coalesce("parent", "low_ancestor")
-    for _ in range(n_generations):
-        linked = lookup(linked, parents, "low_ancestor", "left", count_keys_in=start)
-        linked = linked.withColumn("low_ancestor", climbed).drop("parent")
-    return linked
-
-
-def _as_edges(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
-    return (
-        rows.where(one != other)
-        .select(
-            F.greatest(one, other).alias("high"),
-            F.least(one, other).alias("low"),
-            moved.alias("moved"),
-        )
-        .groupBy("high", "low")
-        .agg(F.max("moved").alias("moved"))
-    )
+def _as_edges(rows: DataFrame, one: Column, other: Column) -> DataFrame:
+    high, low = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
+    return rows.where(one != other).select(high, low).distinct()

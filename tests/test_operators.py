@@ -91,9 +91,7 @@ def flood_fill(links):
     return [(node, min(group), len(group)) for node, group in groups.items()]
 
 
-@pytest.mark.parametrize("is_small", [True, False])
-def test_components_of_chains_stars_and_cycles(spark, monkeypatch, is_small):
-    monkeypatch.setattr(components, "fits_broadcast", lambda edges: is_small)
+def test_components_of_chains_stars_and_cycles(spark, monkeypatch, no_broadcast):
     rng = random.Random(2)
     shuffled = rng.sample(range(1000, 1400), 400)
     links = [*itertools.pairwise(range(400)), *itertools.pairwise(shuffled)]
