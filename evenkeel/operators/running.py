@@ -14,20 +14,28 @@ from evenkeel.plans.lineage import materialize
 _RANGE = "_range"
 _INDEX = "_index"
 _ROW_SHIFT = "_row_shift"
-_SUM_SHIFT = "_sum_shift"
 
 
 def with_position(
     rows: DataFrame, order: Sequence[Column | str], name: str = "place"
 ) -> DataFrame:
     """Number the rows from 1. Tied rows share a range, so ``order`` should leave few ties."""
-    return with_running_total(rows, order, F.lit(1), name).drop("running_total", "grand_total")
+    return with_running_sums(rows, order, name)
 
 
 def with_running_total(
     rows: DataFrame, order: Sequence[Column | str], amount: Column, position: str = "place"
 ) -> DataFrame:
     """Add each row's position, the ``running_total`` of ``amount`` and its ``grand_total``."""
+    return with_running_sums(rows, order, position, sum=amount).withColumnsRenamed(
+        {"running_sum": "running_total", "total_sum": "grand_total"}
+    )
+
+
+def with_running_sums(
+    rows: DataFrame, order: Sequence[Column | str], position: str = "place", **amounts: Column
+) -> DataFrame:
+    """Add each row's position, and ``running_<name>`` and ``total_<name>`` for each amount."""
     # Range bounds come from a sample. Storing the rows fixes them for both uses below.
     ranged = materialize(
         rows.repartitionByRange(*order)
@@ -35,21 +43,17 @@ def with_running_total(
         .withColumns({_RANGE: F.spark_partition_id(), _INDEX: F.monotonically_increasing_id()})
     )
     ranges = ranged.groupBy(_RANGE).agg(
-        F.count("*").alias("n_rows"),
-        F.max(_INDEX).alias("last_index"),
-        F.sum(amount).alias("subtotal"),
-    )
-    up_to_range = Window.orderBy(_RANGE)
-    offsets = ranges.select(
-        _RANGE,
-        (F.sum("n_rows").over(up_to_range) - F.col("last_index")).alias(_ROW_SHIFT),
-        (F.sum("subtotal").over(up_to_range) - F.col("subtotal")).alias(_SUM_SHIFT),
-        F.sum("subtotal").over(Window.partitionBy()).alias("grand_total"),
-    )
-    up_to_row = Window.partitionBy(_RANGE).orderBy(_INDEX)
-    return ranged.join(F.broadcast(offsets), _RANGE).select(
-        *rows.columns,
-        (F.col(_INDEX) + F.col(_ROW_SHIFT)).alias(position),
-        (F.sum(amount).over(up_to_row) + F.col(_SUM_SHIFT)).alias("running_total"),
-        "grand_total",
+        F.count("*").alias("_n_rows"),
+        F.max(_INDEX).alias("_last_index"),
+        *(F.sum(amount).alias(name) for name, amount in amounts.items()),
     )
+    up_to_range, up_to_row = Window.orderBy(_RANGE), Window.partitionBy(_RANGE).orderBy(_INDEX)
+    offsets = {_ROW_SHIFT: F.sum("_n_rows").over(up_to_range) - F.col("_last_index")}
+    added = [(F.col(_INDEX) + F.col(_ROW_SHIFT)).alias(position)]
+    for name, amount in amounts.items():
+        offsets[f"_before_{name}"] = F.sum(name).over(up_to_range) - F.col(name)
+        offsets[f"total_{name}"] = F.sum(name).over(Window.partitionBy())
+        running = F.sum(amount).over(up_to_row) + F.col(f"_before_{name}")
+        added += [running.alias(f"running_{name}"), F.col(f"total_{name}")]
+    shifts = ranges.withColumns(offsets).select(_RANGE, *offsets)
+    return ranged.join(F.broadcast(shifts), _RANGE).select(*rows.columns, *added)

@@ -45,13 +45,17 @@ class SharedPath:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        """Create a small UTF-8 file in one step."""
+        self.publish(text.encode())
+
+    def publish(self, content: bytes) -> None:
         """Create a small file in one step: readers see all of it or no file."""
         if self.exists():
             raise FileExistsError(self._path.toString())
         draft = self._new_path(self._path.getParent(), f".draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._fs.rename(draft, self._path):
