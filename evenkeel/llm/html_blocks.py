@@ -7,7 +7,7 @@ tag and classes under the same path share a path.
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -21,11 +21,9 @@ TEXT_TAGS = HEADING_TAGS | frozenset(
     summary table tbody td tfoot th thead tr ul""".split()
 )
 
-# Elements whose content is not text for the reader.
-_SILENT_TAGS = frozenset(
-    """audio button canvas datalist iframe noembed noframes noscript object script select style svg
-    template textarea title video""".split()
-)
+# Elements whose content is not text for the reader. The first kind holds no markup either.
+_RAW_TEXT_TAGS = "iframe|noembed|noframes|noscript|script|style|textarea|title"
+_SILENT_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 
 # The open elements that a start tag ends, beside an open paragraph.
 _IMPLIED_ENDS = {
@@ -52,6 +50,18 @@ _QUALIFIERS = frozenset("category has no tag with without".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Comments, raw-text elements, tags and declarations. Whatever is unclosed runs to the page's end,
+# as in a browser, so no input is scanned twice.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+_MARKUP = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    rf"|<(?P<raw>{_RAW_TEXT_TAGS})(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<end>/)?(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?"
+    r"|<[!?/][^>]*+>?",
+    re.IGNORECASE | re.DOTALL | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+
 # A numeric reference with too many digits to convert; it stands for no character.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -78,47 +88,51 @@ class Block:
 
 def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
     """The page's paths, parents first, and its non-empty blocks in page order."""
-    reader = _BlockReader()
-    reader.feed(_ENDLESS_REFERENCE.sub("�", html))
-    reader.close()
+    reader, position = _BlockReader(), 0
+    for markup in _MARKUP.finditer(html):
+        reader.add_text(html[position : markup.start()])
+        position = markup.end()
+        if markup["end"]:
+            reader.close_element(markup["tag"].lower())
+        elif markup["tag"]:
+            reader.open_element(markup["tag"].lower(), markup["attributes"])
+    reader.add_text(html[position:])
     reader.end_block()
     return reader.paths, reader.blocks
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self):
-        super().__init__()
         self.paths = [TagPath("div")]
         self.blocks: list[Block] = []
         self._open = self.paths[:]
         self._n_open = Counter()
-        self._silenced_by: list[str] = []
+        self._n_silent = Counter()
+        self._silent_depth = 0
         self._in_link = False
         self._pieces: list[str] = []
         self._n_linked = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open_element(self, tag: str, attributes: str) -> None:
         if tag in _SILENT_TAGS:
-            self._silenced_by.append(tag)
-        elif self._silenced_by:
-            return
+            if not self._n_silent.total():
+                self._silent_depth = len(self._open)
+            self._n_silent[tag] += not attributes.endswith("/")
         elif tag == "a":
-            self._in_link = "href" in dict(attrs)
+            self._in_link = "href" in attributes.lower()
         elif tag in ("br", "hr"):
             self.end_block()
         elif tag in LAYOUT_TAGS or tag in TEXT_TAGS:
             self.end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _IMPLIED_ENDS.get(tag, ()):
                 self._leave()
-            self._open.append(self._child(self._open[-1], tag, dict(attrs)))
+            values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+            self._open.append(self._child(self._open[-1], tag, values))
             self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in self._silenced_by:
-            while self._silenced_by.pop() != tag:
-                pass
-        elif self._silenced_by:
-            return
+    def close_element(self, tag: str) -> None:
+        if self._n_silent[tag]:
+            self._n_silent[tag] -= 1
         elif tag == "a":
             self._in_link = False
         elif self._n_open[tag]:
@@ -127,10 +141,11 @@ class _BlockReader(HTMLParser):
             while self._leave() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
-        if not self._silenced_by:
-            self._pieces.append(data)
-            self._n_linked += len(data) * self._in_link
+    def add_text(self, source: str) -> None:
+        if source and not self._n_silent.total():
+            text = unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source))
+            self._pieces.append(text)
+            self._n_linked += len(text) * self._in_link
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -140,15 +155,17 @@ class _BlockReader(HTMLParser):
     def _leave(self) -> str:
         tag = self._open.pop().tag
         self._n_open[tag] -= 1
+        if len(self._open) < self._silent_depth:
+            self._n_silent.clear()
         return tag
 
-    def _child(self, parent: TagPath, tag: str, attributes: dict[str, str | None]) -> TagPath:
+    def _child(self, parent: TagPath, tag: str, attributes: dict[str, str]) -> TagPath:
         # Ids tell regions apart, but on text they are mere anchors.
         keys = ("class", "role", "id") if tag in LAYOUT_TAGS else ("class", "role")
-        names = " ".join(attributes.get(key) or "" for key in keys).split()
+        names = " ".join(attributes.get(key, "") for key in keys).split()
         parts = ({part.lower() for part in _NAME_PARTS.findall(name)} for name in names)
         words = frozenset().union(*(part for part in parts if not part & _QUALIFIERS))
-        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
+        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         key = tag, words, bool(is_hidden)
         if key not in parent.children:
             declared = is_hidden or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS

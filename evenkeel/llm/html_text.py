@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from evenkeel.llm.html_blocks import HEADING_TAGS, LAYOUT_TAGS, Block, TagPath, read_blocks
 from evenkeel.llm.workers import map_texts
 
-THRESHOLD = 0.45
+THRESHOLD = 0.6
 
 # The share of a region's figures that reaches the text in a region nested in it.
-_NESTED_SHARE = 0.5
+_NESTED_SHARE = 0.7
 
 # The weight of text outside the page's article and main elements, unless one holds the title.
 _OUTSIDE_WEIGHT = 0.25
@@ -61,7 +61,7 @@ def extract(html: str, threshold: float = THRESHOLD) -> str:
 
 
 def _path_scores(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, float]:
-    """The geometric mean of four smoothed ratios, discounted by the path's share of link text."""
+    """The geometric mean of four smoothed figures, discounted by the path's share of link text."""
     inside = [block for block in blocks if block.path.article]
     if any(block.path.tag == "h1" for block in inside):
         blocks = inside
@@ -69,34 +69,34 @@ def _path_scores(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, flo
     for block in blocks:
         n_marks = len(_PUNCTUATION.findall(block.text))
         sums[block.path] += 1, len(block.text), n_marks, block.n_linked
-    plain_shares = {path: 1 - total[3] / total[1] for path, total in sums.items()}
-    figures = {path: total[:3] * plain_shares[path] for path, total in sums.items()}
-    scores = {}
-    for path, (n_blocks, n_chars, n_marks) in _smoothed(paths, figures).items():
-        totals = n_chars * (n_marks + 1)
-        per_block = totals / max(n_blocks, 1) ** 2
-        weight = _OUTSIDE_WEIGHT if inside and not path.article else 1
-        scores[path] = (totals * per_block) ** 0.25 * plain_shares[path] * weight
-    return scores
+    figures, weights = {}, {}
+    for path, (n_blocks, n_chars, n_marks, n_linked) in sums.items():
+        plain_share = 1 - n_linked / n_chars
+        totals = np.array([n_chars, n_marks + 1]) * plain_share
+        figures[path] = np.concatenate([totals, totals / n_blocks])
+        weights[path] = plain_share * (_OUTSIDE_WEIGHT if inside and not path.article else 1)
+    smoothed = _smoothed(paths, figures)
+    return {path: smoothed[path].prod() ** 0.25 * weight for path, weight in weights.items()}
 
 
 def _smoothed(
     paths: list[TagPath], figures: dict[TagPath, np.ndarray]
 ) -> dict[TagPath, np.ndarray]:
-    """Give each path the figures of its region, and a fading share of the regions around that.
+    """Raise each path's figures to the best in its region, and to a fading share of those around.
 
-    A region is the nearest layout element; for running text in an article, the whole article.
+    A region is the nearest layout element or table cell above; in an article, the whole article.
     Loose text in a layout element takes nothing from outside, or inserts would pass as content.
     """
-    nearest, own, around = {}, defaultdict(lambda: np.zeros(3)), {None: 0}
+    above = {paths[0]: None}
+    for path in paths[1:]:
+        is_region = path.parent.tag in LAYOUT_TAGS or path.parent.tag == "td"
+        above[path] = path.parent if is_region else above[path.parent]
+    regions, best = {}, defaultdict(lambda: np.zeros(4))
+    for path, own in figures.items():
+        in_article = path.article is not None and path.article.tag == "article"
+        region = path if path.tag in LAYOUT_TAGS else path.article if in_article else above[path]
+        regions[path], best[region] = region, np.maximum(best[region], own)
+    around = {None: 0}
     for path in paths:
-        nearest[path] = path if path.tag in LAYOUT_TAGS else nearest[path.parent]
-    regions = dict(nearest)
-    for path, total in figures.items():
-        if path.tag not in LAYOUT_TAGS and path.article and path.article.tag == "article":
-            regions[path] = path.article
-        own[regions[path]] += total
-    for path in paths:
-        if path.tag in LAYOUT_TAGS:
-            around[path] = own[path] + _NESTED_SHARE * around[nearest.get(path.parent)]
-    return {path: (own if path.tag in LAYOUT_TAGS else around)[regions[path]] for path in figures}
+        around[path] = np.maximum(best[path], _NESTED_SHARE * around[above[path]])
+    return {path: (best if path.tag in LAYOUT_TAGS else around)[regions[path]] for path in figures}
