@@ -47,7 +47,7 @@ class _State:
     targets: dict[str, "_State"] = field(default_factory=dict)
 
 
-def infer_automaton(examples: Sequence[str], significance: float = 0.05) -> Automaton:
+def infer_automaton(examples: Sequence[str], significance: float = 0.001) -> Automaton:
     """Learn the format of one or more examples. A lower ``significance`` merges more."""
     kept = [_prefix_tree(sorted(examples))]
     while frontier := [

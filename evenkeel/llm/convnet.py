@@ -17,7 +17,7 @@ BLANK = 0
 
 _BATCH_TEXTS = 32
 _LEARNING_RATE = 0.01
-_EMBEDDING_RATE = 0.05
+_EMBEDDING_RATE = 3.0
 _ADAM_DECAYS = (0.9, 0.999)
 
 

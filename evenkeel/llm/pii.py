@@ -76,7 +76,8 @@ def pii_spans(text: Column, model: PiiModel) -> Column:
         return _extent(found).withField("by_rule", found.by_rule).withField("score", score)
 
     spans = F.transform(candidates(F.coalesce(text, F.lit(""))), scored)
-    return _uncovered(F.filter(spans, lambda span: span.score >= thresholds[span.kind]))
+    selected = F.filter(spans, lambda span: span.by_rule | (span.score >= thresholds[span.kind]))
+    return _uncovered(selected)
 
 
 def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:

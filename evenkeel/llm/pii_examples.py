@@ -45,9 +45,9 @@ _HARMLESS = (
     "|%#.######|20##-0%-1# 1#:3#|%#######-%###-%###|%###################%#"
 )
 
-_PLAIN_LEADS = "|see|and then|it was|on|under|we have|by|Lorem ipsum.|from|use"
+_PLAIN_LEADS = "|see|and then|it was|on|under|we have|by|Lorem ipsum.|from|use|lot 90210"
 _JOINTS = " | |: | is | no. | = |\n"
-_TAILS = "|.| today|, and so on|.\nThe end|)| or later| %###############| %##.9##.###.%##"
+_TAILS = "|.| today|, and so on|.\nThe end|)| or later| %###################| %##.9##.###.%##"
 
 
 def starter_annotations(spark: SparkSession, n_rows: int = 8000) -> DataFrame:

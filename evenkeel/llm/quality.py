@@ -8,6 +8,7 @@ every document is multiplied with all of them, a block of documents at a time.
 
 import functools
 import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,6 +33,10 @@ _WORD_BUCKETS, _CHANGE_BUCKETS, _RHYTHM_BUCKETS = 2048, 1024, 64
 _N_TERMS = _WORD_BUCKETS + _CHANGE_BUCKETS + _RHYTHM_BUCKETS
 _SPARSE_ROW = pa.list_(pa.struct({"term": pa.int16(), "weight": pa.float32()}))
 
+# The character that stands for each Unicode category, and the characters that stand for themselves.
+_CATEGORY_KINDS = {"Lu": "A", "L": "a", "M": "a", "N": "0", "Z": " ", "Pi": '"', "Pf": '"'}
+_OWN_KINDS = b"\n\t.,;:!?'\"()-"
+
 _SVD_STEPS = 4
 _SVD_BLOCK_ROWS = 512
 
@@ -139,11 +144,12 @@ def _rhythm_terms(words: Words, hashes: np.ndarray) -> np.ndarray:
 
 @functools.cache
 def _character_kinds() -> np.ndarray:
-    """Capitals, other letters and digits are three kinds; any other character is its own."""
-    table = np.arange(sys.maxunicode + 1, dtype=np.uint32)
-    for character in filter(str.isalnum, map(chr, range(LETTER_PLANES_END))):
-        kind = "A" if character.isupper() else "a" if character.isalpha() else "0"
-        table[ord(character)] = ord(kind)
+    """For each code point a capital, a letter, a digit, a space, a mark of prose or a symbol."""
+    table = np.full(sys.maxunicode + 1, ord("#"), np.uint8)
+    for code in range(LETTER_PLANES_END):
+        category = unicodedata.category(chr(code))
+        table[code] = ord(_CATEGORY_KINDS.get(category) or _CATEGORY_KINDS.get(category[0], "#"))
+    table[list(_OWN_KINDS)] = list(_OWN_KINDS)
     return table
 
 

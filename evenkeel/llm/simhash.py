@@ -69,7 +69,7 @@ def drop_near_duplicates(
     The smallest ``doc_id`` stays, null counting as the largest. A hash of the row decides between
     rows that share an id, and of repeated rows one stays.
     """
-    hashable = (docs[n] for n, (_, kind) in enumerate(docs.dtypes) if "map<" not in kind)
+    hashable = (f"`{name.replace('`', '``')}`" for name, kind in docs.dtypes if "map<" not in kind)
     rank = F.struct(
         F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(*hashable).alias("content")
     ).alias("rank")

@@ -29,7 +29,7 @@ _STEM_LETTERS = 5
 
 # For the embeddings' start: the prior log odds that a word marks toxic texts, and the share of
 # such a word's uses that lie in toxic texts.
-_MARKER_LOG_ODDS = -8.0
+_MARKER_LOG_ODDS = -10.0
 _MARKER_PRECISION = 0.97
 
 
