@@ -2,9 +2,11 @@
 
 import functools
 import operator
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 
 def all_known(*columns: str) -> Column:
@@ -17,14 +19,25 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.trim(text) == "")
 
 
-def within_range_of(rows: DataFrame, column: str) -> Column:
-    """Whether ``column`` lies in the range that it spans in ``rows``, null included if it occurs.
+def is_among(column: str, values: Collection) -> Column:
+    """Whether ``column`` has one of a few values, which may include null."""
+    is_listed = F.col(column).isin([value for value in values if value is not None])
+    return is_listed | F.isnull(column) if None in values else is_listed
 
-    The bounds are found at once, because Parquet skips data only for literal ones.
+
+def near_values_of(rows: DataFrame, column: str) -> Column:
+    """A condition that all values of a number or date ``column`` in ``rows`` meet, and few more.
+
+    It is a few tight ranges, so a stray old value does not bring in everything since. Their bounds
+    are found at once, because Parquet skips data only for literal ones.
     """
-    # Passing through text keeps types that Python would alter, such as times without a zone.
-    bounds = (bound(column).cast("string") for bound in (F.min, F.max))
-    low, high, has_null = rows.agg(*bounds, F.bool_or(F.isnull(column))).first()
-    data_type = rows.schema[column].dataType
-    in_range = F.col(column).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type))
-    return in_range | F.isnull(column) if has_null else in_range
+    is_day = isinstance(rows.schema[column].dataType, DateType)
+    position = (F.unix_date(column) if is_day else F.col(column)).cast("double")
+    # Ranges are finer towards the largest value, where the keys of a load lie densest.
+    age = F.lit(rows.agg(F.max(position)).first()[0]) - position
+    ranges = rows.groupBy(F.floor(F.log2(age + 1))).agg(F.min(column), F.max(column)).collect()
+    conditions = (
+        F.isnull(column) if low is None else F.col(column).between(low, high)
+        for _, low, high in ranges
+    )
+    return functools.reduce(operator.or_, conditions, F.lit(False))

@@ -4,13 +4,14 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.measures import load_delay
-from evenkeel.loads.deliveries import DEFAULT_LOAD_STARTS, split_by_arrival
+from evenkeel.functions.predicates import is_among
+from evenkeel.loads.deliveries import DEFAULT_LOAD_STARTS, load_name, split_by_arrival
 from evenkeel.plans.sizing import shuffle_width
-from evenkeel.sources.tables import read_if_stored, read_orders
+from evenkeel.sources.tables import read_if_stored, read_orders, replace_partitions
 from evenkeel.sources.workspace import output_folder
 
 logger = logging.getLogger(__name__)
@@ -19,7 +20,7 @@ LATE_AFTER_DAYS = 3
 
 _CONTRIBUTIONS = (
     "month date, load_id string, sale_date date, seller_id bigint, product_id bigint, "
-    "n_orders bigint, total_pieces bigint, n_late bigint"
+    "n_orders bigint, total_pieces bigint, n_late bigint, first_arrival date, last_arrival date"
 )
 _SUMMARY = (
     "sale_date date, seller_id bigint, "
@@ -52,22 +53,32 @@ class DailySummary:
         """One row per day and seller; null days and sellers form groups."""
         return read_if_stored(self._spark, self._summary_path, _SUMMARY)
 
+    def require_same_loads(self, load_starts: Sequence[date]) -> None:
+        """Refuse starts that put orders already taken in into another load, to count twice."""
+        stored = read_if_stored(self._spark, self._contributions_path, _CONTRIBUTIONS)
+        first, last = (load_name(F.col(f"{end}_arrival"), load_starts) for end in ("first", "last"))
+        moved = stored.where((first != stored.load_id) | (last != stored.load_id))
+        if clash := moved.select("load_id").first():
+            raise ValueError(f"load_starts would cut the stored load {clash.load_id} differently")
+
     def _store_contributions(self, load: DataFrame, load_id: str) -> None:
         cells = load.groupBy("sale_date", "seller_id", "product_id").agg(
             F.count("*").alias("n_orders"),
             F.sum("num_pieces_sold").alias("total_pieces"),
             F.count_if(load_delay() >= LATE_AFTER_DAYS).alias("n_late"),
+            F.min("loaded_at").cast("date").alias("first_arrival"),
+            F.max("loaded_at").cast("date").alias("last_arrival"),
             F.trunc("sale_date", "month").alias("month"),
             F.lit(load_id).alias("load_id"),
         )
         by_day = cells.sortWithinPartitions("month", "load_id", "sale_date")
-        _replace_partitions(by_day, self._contributions_path, "month", "load_id")
+        replace_partitions(by_day, self._contributions_path, "month", "load_id")
 
     def _summarise(self, days: set[date | None]) -> None:
         months = {day and day.replace(day=1) for day in days}
         summary = (
             read_if_stored(self._spark, self._contributions_path, _CONTRIBUTIONS)
-            .where(_is_among("month", months) & _is_among("sale_date", days))
+            .where(is_among("month", months) & is_among("sale_date", days))
             .groupBy("sale_date", "seller_id")
             .agg(
                 F.sum("n_orders").alias("n_orders"),
@@ -77,7 +88,7 @@ class DailySummary:
             )
         )
         by_day = summary.repartition(min(len(days), shuffle_width(self._spark)), "sale_date")
-        _replace_partitions(by_day, self._summary_path, "sale_date")
+        replace_partitions(by_day, self._summary_path, "sale_date")
 
 
 def daily_summary_refresh(
@@ -88,20 +99,11 @@ def daily_summary_refresh(
 ) -> DataFrame:
     """Refresh the stored summary per day and seller load by load, replacing only touched days.
 
-    A load is known by the day on which it starts. When continuing an ``output_dir``, keep the
-    earlier ``load_starts`` and add later ones, or orders would count under two loads.
+    A load is known by the day on which it starts. To continue an ``output_dir``, keep the earlier
+    ``load_starts`` and add later ones; starts that overlap a stored load are refused.
     """
     summary = DailySummary(spark, output_folder(spark, output_dir, "daily-summary"))
+    summary.require_same_loads(load_starts)
     for load_id, load in split_by_arrival(read_orders(spark, data_dir), load_starts).items():
         summary.apply(load, load_id)
     return summary.read()
-
-
-def _is_among(column: str, days: set[date | None]) -> Column:
-    is_listed = F.col(column).isin([day for day in days if day])
-    return is_listed | F.isnull(column) if None in days else is_listed
-
-
-def _replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*columns).parquet(path)

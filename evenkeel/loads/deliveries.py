@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The days on which a new load starts, unless the caller names others.
@@ -16,15 +16,22 @@ def split_by_arrival(orders: DataFrame, load_starts: Sequence[date]) -> dict[str
     if "loaded_at" not in orders.columns:
         raise ValueError("this job needs orders with loaded_at, which CSV exports do not have")
     loads = {}
-    name, rest = "initial", orders
+    name, rest = _name(None), orders
     for day in sorted(set(load_starts)):
         is_earlier = F.col("loaded_at") < F.lit(day).cast("timestamp_ntz")
         loads[name] = rest.where(is_earlier)
-        name, rest = f"from-{day}", rest.where(~is_earlier)
+        name, rest = _name(day), rest.where(~is_earlier)
     loads[name] = rest
     return loads
 
 
+def load_name(arrival_day: Column, load_starts: Sequence[date]) -> Column:
+    """The name of the load that ``split_by_arrival`` puts a day's arrivals in."""
+    latest_first = sorted(load_starts, reverse=True)
+    started = (F.when(arrival_day >= day, _name(day)) for day in latest_first)
+    return F.coalesce(*started, F.lit(_name(None)))
+
+
 def split_by_sequence(feed: DataFrame, number: str, n_loads: int) -> list[DataFrame]:
     """Cut a feed into ``n_loads`` equal ranges of its sequence number; none if it is empty."""
     if n_loads < 1:
@@ -34,3 +41,7 @@ def split_by_sequence(feed: DataFrame, number: str, n_loads: int) -> list[DataFr
         return []
     starts = [first + (last + 1 - first) * i // n_loads for i in range(n_loads + 1)]
     return [feed.where(F.col(number).between(start, end - 1)) for start, end in pairwise(starts)]
+
+
+def _name(start: date | None) -> str:
+    return f"from-{start}" if start else "initial"

@@ -1,11 +1,13 @@
 """Stored tables that hold the latest version of each order and each product.
 
 A merge keeps each key's greatest version under a total order. The result therefore does not
-depend on how the loads are split, ordered or repeated.
+depend on how the loads are split, ordered or repeated. A load writes only its own rows; call
+``table.compact()`` now and then to make reading a plain scan again.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,18 +36,16 @@ class LatestOrders:
     """The latest delivery of each order."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = SnapshotTable(spark, path, ORDER, "order_id")
+        latest = partial(greatest_per_key, key="order_id", precedence=ORDER_PRECEDENCE)
+        self.table = SnapshotTable(spark, path, ORDER, "order_id", combine=latest)
 
     def merge(self, load: DataFrame) -> None:
         """Insert new orders and replace older versions, in one commit."""
-        self._table.merge(
-            load.select(*ORDER.names),
-            lambda versions: greatest_per_key(versions, "order_id", ORDER_PRECEDENCE),
-        )
+        self.table.merge(load.select(*ORDER.names))
 
     def read(self) -> DataFrame:
         """One row per order id."""
-        return self._table.read()
+        return self.table.read()
 
 
 class Catalog:
@@ -56,23 +56,22 @@ class Catalog:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = SnapshotTable(spark, path, PRODUCT_UPDATE, "product_id")
+        latest = partial(greatest_per_key, key="product_id", precedence=UPDATE_PRECEDENCE)
+        self.table = SnapshotTable(spark, path, PRODUCT_UPDATE, "product_id", combine=latest)
 
     def initialize(self, products: DataFrame) -> None:
         """Store the starting catalog, which every update overrides, unless the table exists."""
-        if self._table.is_new():
-            self._table.replace(products)
+        if self.table.is_new():
+            self.table.replace(products)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply inserts, updates and removals. Rows without a product or a day are ignored."""
-        self._table.merge(
-            updates.where(all_known("product_id", "valid_from")).select(*PRODUCT_UPDATE.names),
-            lambda versions: greatest_per_key(versions, "product_id", UPDATE_PRECEDENCE),
-        )
+        dated = updates.where(all_known("product_id", "valid_from"))
+        self.table.merge(dated.select(*PRODUCT_UPDATE.names))
 
     def read(self) -> DataFrame:
         """The listed products, each with the ``last_update_id`` that changed it."""
-        listed = self._table.read().where(~F.col("is_removed").eqNullSafe(True))
+        listed = self.table.read().where(~F.col("is_removed").eqNullSafe(True))
         return listed.select(*PRODUCT.names, F.col("update_id").alias("last_update_id"))
 
 

@@ -19,6 +19,9 @@ from evenkeel.sources.tables import write_table
 VALUES_PER_WORD = 4
 BITS_PER_VALUE = 5
 
+# The capacity of the largest filter that is broadcast: 4 million words, or 64 MB.
+BROADCAST_CAPACITY = 2**24
+
 
 @dataclass(frozen=True)
 class BloomTable:
@@ -64,6 +67,17 @@ class BloomTable:
         )
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``, and some others, found without a shuffle.
+
+    Use it to thin out wide rows before a join. The broadcast filter has a fixed largest size;
+    beyond its capacity it lets more other rows pass, but never loses one.
+    """
+    bloom = BloomTable.build(wanted, key, min(wanted.count(), BROADCAST_CAPACITY))
+    probed = BloomTable(F.broadcast(bloom.words), bloom.n_words).probe(rows, key, "_is_likely")
+    return probed.where("_is_likely").drop("_is_likely")
+
+
 def _word(n_words: int) -> Column:
     return F.pmod(F.col("_hash"), F.lit(n_words))
 

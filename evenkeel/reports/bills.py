@@ -9,9 +9,12 @@ from evenkeel.functions.fingerprint import (
     count_capital_a,
     is_odd,
     register_functions,
+    text_digest,
 )
 from evenkeel.functions.measures import ratio, sum_or_zero
 from evenkeel.functions.predicates import all_known
+from evenkeel.operators.bloom import likely_matches
+from evenkeel.plans.lineage import materialize
 from evenkeel.sources.tables import read_orders
 
 
@@ -22,15 +25,28 @@ def with_hashed_bill(orders: DataFrame) -> DataFrame:
 
 
 def repeated_fingerprints(orders: DataFrame) -> DataFrame:
-    """Fingerprints that several rows share, with their number as ``cnt``. Also takes a stream."""
+    """Fingerprints that several rows share, with their number as ``cnt``.
+
+    A fingerprint can be a whole bill, so digests are counted and only the repeats are fetched.
+    """
+    return spell_out_fingerprints(materialize(repeated_digests(orders)), orders)
+
+
+def repeated_digests(orders: DataFrame) -> DataFrame:
+    """``digest``, ``cnt`` and last ``order_id`` of repeated fingerprints. Also takes a stream."""
     return (
         with_hashed_bill(orders.where(all_known("order_id", "bill_raw_text")))
-        .groupBy("hashed_bill")
-        .agg(F.count("*").alias("cnt"))
+        .groupBy(text_digest(F.col("hashed_bill")).alias("digest"))
+        .agg(F.count("*").alias("cnt"), F.max("order_id").alias("order_id"))
         .where(F.col("cnt") > 1)
     )
 
 
+def spell_out_fingerprints(digests: DataFrame, orders: DataFrame) -> DataFrame:
+    """``hashed_bill`` and ``cnt`` for stored rows of ``repeated_digests``."""
+    return _with_text(digests, with_hashed_bill(orders), "hashed_bill").select("hashed_bill", "cnt")
+
+
 def hashed_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's bill fingerprint, which SQL can then call as ``bill_fingerprint``.
 
@@ -65,17 +81,19 @@ def reused_bill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     ``duplicate_bills``.
     """
     odd = is_odd(F.col("order_id"))
-    return (
-        read_orders(spark, data_dir)
-        .where(all_known("bill_raw_text"))
-        .groupBy("bill_raw_text")
+    orders = read_orders(spark, data_dir).where(all_known("bill_raw_text"))
+    reused = materialize(
+        orders.groupBy(text_digest(F.col("bill_raw_text")).alias("digest"))
         .agg(
             F.count_distinct("order_id").alias("n_orders"),
-            F.min("order_id").alias("first_order_id"),
+            F.min("order_id").alias("order_id"),
             (F.bool_or(odd) & F.bool_or(~odd)).alias("mixed_parity"),
         )
         .where(F.col("n_orders") > 1)
     )
+    return _with_text(reused, orders, "bill_raw_text").select(
+        "bill_raw_text", "n_orders", F.col("order_id").alias("first_order_id"), "mixed_parity"
+    )
 
 
 def bill_hash_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +113,10 @@ def bill_hash_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
             ratio(n_plain, F.count("*")).alias("plain_share"),
         )
     )
+
+
+def _with_text(digests: DataFrame, orders: DataFrame, text: str) -> DataFrame:
+    """Add to each ``digest`` its ``text``, taken from the order that its ``order_id`` names."""
+    likely = likely_matches(orders, digests, "order_id")
+    texts = likely.select(text_digest(F.col(text)).alias("digest"), text).dropDuplicates(["digest"])
+    return texts.join(digests, "digest")

@@ -18,9 +18,10 @@ SECOND = "Second top seller"
 LEAST = "Least Seller"
 
 
-def rank_sellers(orders: DataFrame, pieces: str = "num_pieces_sold") -> DataFrame:
+def rank_sellers(orders: DataFrame) -> DataFrame:
     """``total_pieces`` per product and seller, ranked from both ends. Null ids form groups."""
-    totals = orders.groupBy("product_id", "seller_id").agg(F.sum(pieces).alias("total_pieces"))
+    total_pieces = F.sum("num_pieces_sold").alias("total_pieces")
+    totals = orders.groupBy("product_id", "seller_id").agg(total_pieces)
     return with_dense_ranks(totals, "product_id", "total_pieces")
 
 

@@ -69,11 +69,14 @@ class SharedPath:
         return child.toString()
 
     @contextmanager
-    def passing_child(self) -> Iterator[str]:
+    def passing_child(self, keep_on_failure: bool = False) -> Iterator[str]:
         """Create a uniquely named folder in this one that is removed when the block ends."""
         child = self._new_path(self._path, uuid4().hex)
         self._fs.mkdirs(child)
+        is_kept = keep_on_failure
         try:
             yield child.toString()
+            is_kept = False
         finally:
-            self._fs.delete(child, True)
+            if not is_kept:
+                self._fs.delete(child, True)

@@ -1,16 +1,15 @@
 """A keyed Parquet table that can be updated and always reads as one complete version.
 
 Plain Parquet cannot be overwritten safely from its own content: a stop halfway loses data. Here
-an update writes its rows to a new folder under ``data/``, and then publishes the table's list of
-files under ``commits/``. Until that list exists, readers see the previous version. A table has
-one writer at a time.
+an update writes only its own rows, as a new segment under ``data/``, and then publishes the list of
+segments under ``commits/``. Until that list exists, readers see the previous version. Readers
+combine the segments, so a write costs what the load costs, whatever the size of the table.
+Compaction is a step of its own. A table has one writer at a time.
 """
 
 import json
 import logging
-import posixpath
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -18,42 +17,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from evenkeel.functions.predicates import within_range_of
-from evenkeel.plans.lineage import materialized
+from evenkeel.functions.predicates import near_values_of
 from evenkeel.sources.filesystem import SharedPath
 from evenkeel.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
 
-# Files up to this size are cheaper to rewrite than to search, and rewriting keeps them few.
-SMALL_FILE_BYTES = 16 * 2**20
-
-# An append leaves the small files alone until there are more than this.
-MAX_SMALL_FILES = 256
-
 
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
     last_batch_id: int = -1
-    files: dict[str, int] = field(default_factory=dict)
-
-    def small_files(self) -> set[str]:
-        return {name for name, size in self.files.items() if size <= SMALL_FILE_BYTES}
+    segments: list[str] = field(default_factory=list)
 
 
 class SnapshotTable:
-    """A stored table in which ``keys`` say which rows a change affects; null equals null.
+    """A stored table whose rows are identified by ``keys``; null equals null.
 
-    Put first a key that rises over time, like an order id or a day. Old files then lie outside
-    the range of a load, and searches skip them by their Parquet statistics.
+    ``combine`` reduces any versions of each key to its current rows, and must give the same result
+    when some of them were combined before. A table that only grows by ``append_new`` needs none.
+
+    Put first a key that rises over time, like an order id or a day. Files are sorted by it, so
+    searches skip old segments by their Parquet statistics.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, *keys: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        *keys: str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self._spark = spark
         self._path = path
         self._empty = empty_table(spark, schema)
         self._keys = keys
+        self._combine = combine
         self._known = _Commit()
 
     def is_new(self) -> bool:
@@ -62,92 +62,52 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The latest complete version. Later updates do not change the returned frame."""
-        return self._read(self._last_commit().files)
+        folders = [f"{self._path}/data/{name}" for name in self._last_commit().segments]
+        if not folders:
+            return self._empty
+        rows = self._spark.read.schema(self._empty.schema).parquet(*folders)
+        return self._combine(rows) if len(folders) > 1 else rows
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table. Columns that they lack are null."""
-        last = self._last_commit()
-        self._commit(last, self._empty.unionByName(rows, allowMissingColumns=True), {*last.files})
+        self._commit(self._last_commit(), rows, kept=[])
 
     def append_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet. Stored rows never change."""
+        """Add the rows whose key is not stored yet. The first key must be a number or a day."""
         last = self._last_commit()
-        if last.files:
-            rows = self._join_keys(rows, self._read_range(last.files, rows), "left_anti")
-        small = last.small_files()
-        compacted = small if len(small) > MAX_SMALL_FILES else set()
-        self._commit(last, self._read(compacted).hint("rebalance").unionByName(rows), compacted)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
-        """Replace the rows of each changed key by ``combine(its stored rows + its changes)``.
-
-        ``combine`` may also get the stored rows of other keys, and must return those as they
-        are. If applying the same changes twice would alter the result, as with sums, pass a
-        rising ``batch_id``: a batch that the table has already taken in is then skipped.
-
-        A large file is rewritten only if it holds a changed key. Its other rows are copied
-        apart from the changes, so they stay with rows of their age and in time come to rest.
+        if last.segments:
+            nearby = self.read().where(near_values_of(rows, self._keys[0]))
+            stored = nearby.select(*(F.col(key).alias(f"_{key}") for key in self._keys))
+            same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys]
+            rows = rows.join(stored, same_key, "left_anti")
+        self._commit(last, rows, last.segments)
+
+    def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Add a load of changes, without reading or rewriting anything stored.
+
+        If applying the same changes twice would alter the result, as with sums, pass a rising
+        ``batch_id``: a batch that the table has already taken in is then skipped.
         """
         last = self._last_commit()
         if batch_id is not None and batch_id <= last.last_batch_id:
             logger.info("%s already holds batch %d", self._path, batch_id)
-            return
-        small = last.small_files()
-        with self._search(last.files.keys() - small, changes) as (touched, changed, unchanged):
-            merged = combine(self._read(small).unionByName(changed).unionByName(changes))
-            self._commit(last, unchanged.unionByName(merged), small | touched, batch_id)
+        elif not changes.isEmpty():
+            self._commit(last, self._combine(changes), last.segments, batch_id)
+
+    def compact(self) -> None:
+        """Rewrite the table as one segment in key ranges, which readers need not combine."""
+        if len(self._last_commit().segments) > 1:
+            self.replace(self.read().repartitionByRange(*self._keys))
 
-    def unused_files(self) -> list[str]:
-        """Data files of earlier versions and of stopped updates, for a retention job to remove.
+    def unused_folders(self) -> list[str]:
+        """Segments of earlier versions and of stopped updates, for a retention job to remove.
 
         The table removes nothing itself, since it cannot know who still reads an old version.
         Call this while no update runs.
         """
-        in_use = self._last_commit().files
-        return sorted(
-            f"{self._path}/{name}"
-            for folder in SharedPath(self._spark, f"{self._path}/data").children()
-            for name in self._files_in(f"data/{folder}")
-            if name not in in_use
-        )
-
-    @contextmanager
-    def _search(
-        self, files: set[str], changes: DataFrame
-    ) -> Iterator[tuple[set[str], DataFrame, DataFrame]]:
-        """Those of ``files`` that hold a changed key, their rows of such keys, and their others."""
-        if not files:
-            yield files, self._empty, self._empty
-            return
-        stored = self._read_range(files, changes).select(*self._keys, "_metadata.file_name")
-        changed_keys = changes.select(*self._keys).distinct()
-        # Most changes are new keys. Stored, the few others show Spark that it can broadcast them.
-        with materialized(self._join_keys(stored, changed_keys, "left_semi")) as found:
-            names = {row.file_name for row in found.select("file_name").distinct().collect()}
-            touched = {file for file in files if posixpath.basename(file) in names}
-            changed = self._join_keys(self._read(touched), found, "left_semi")
-            yield touched, changed, self._join_keys(self._read(touched), found, "left_anti")
-
-    def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        other_keys = others.select(*(F.col(key).alias(f"_{key}") for key in self._keys))
-        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys]
-        return rows.join(other_keys, same_key, how)
-
-    def _read_range(self, files: Iterable[str], rows: DataFrame) -> DataFrame:
-        return self._read(files).where(within_range_of(rows, self._keys[0]))
-
-    def _read(self, files: Iterable[str]) -> DataFrame:
-        paths = [f"{self._path}/{name}" for name in sorted(files)]
-        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
-
-    def _files_in(self, folder: str) -> dict[str, int]:
-        sizes = SharedPath(self._spark, f"{self._path}/{folder}").children()
-        return {f"{folder}/{name}": sizes[name] for name in sizes if name.endswith(".parquet")}
+        names = SharedPath(self._spark, f"{self._path}/data").children()
+        unused = set(names) - set(self._last_commit().segments)
+        return sorted(f"{self._path}/data/{name}" for name in unused)
 
     def _commit_file(self, version: int) -> SharedPath:
         return SharedPath(self._spark, f"{self._path}/commits/{version:012}.json")
@@ -162,15 +122,14 @@ class SnapshotTable:
         return self._known
 
     def _commit(
-        self, last: _Commit, rows: DataFrame, replaced: set[str], batch_id: int | None = None
+        self, last: _Commit, rows: DataFrame, kept: list[str], batch_id: int | None = None
     ) -> None:
-        """Write ``rows`` and publish a version that has them in place of the files ``replaced``."""
-        folder = f"data/{uuid4().hex}"
-        rows.write.parquet(f"{self._path}/{folder}")
-        kept = {name: size for name, size in last.files.items() if name not in replaced}
-        written = self._files_in(folder)
+        """Write ``rows`` and publish a version that has them beside the segments ``kept``."""
+        segment = uuid4().hex
+        typed = self._empty.unionByName(rows, allowMissingColumns=True)
+        typed.sortWithinPartitions(self._keys[0]).write.parquet(f"{self._path}/data/{segment}")
         last_batch_id = last.last_batch_id if batch_id is None else batch_id
-        commit = _Commit(last.version + 1, last_batch_id, kept | written)
+        commit = _Commit(last.version + 1, last_batch_id, [*kept, segment])
         self._commit_file(commit.version).publish_text(json.dumps(asdict(commit)))
         self._known = commit
-        logger.info("%s keeps %d files and adds %d", self._path, len(kept), len(written))
+        logger.info("%s now has %d segments", self._path, len(commit.segments))

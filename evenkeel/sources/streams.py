@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from evenkeel.sources.csv_files import EXPORT_OPTIONS
+from evenkeel.sources.csv_files import export_options
 from evenkeel.sources.filesystem import SharedPath
 from evenkeel.sources.schemas import ORDER, Export, as_text
 from evenkeel.sources.tables import orders_path
@@ -28,11 +28,15 @@ def order_stream(
 
 
 def export_stream(
-    spark: SparkSession, export_dir: str, export: Export, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession,
+    export_dir: str,
+    export: Export,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
+    line_end: str | None = None,
 ) -> DataFrame:
     """The well-formed lines of an export's CSV files as a stream of text columns."""
     reader = _reader(spark, as_text(export.schema), batch_bytes)
-    return reader.options(**EXPORT_OPTIONS).csv(export.csv_path(export_dir))
+    return reader.options(**export_options(line_end)).csv(export.csv_path(export_dir))
 
 
 def _reader(spark: SparkSession, schema: StructType, batch_bytes: int) -> DataStreamReader:

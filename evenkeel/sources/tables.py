@@ -21,9 +21,6 @@ from evenkeel.sources.schemas import ROW_TAG, Export
 # Names under which older exports store a column.
 _FORMER_NAMES = {"sale_date": "date"}
 
-# The folders of a partitioned table repeat file names, which the size tells apart.
-_ROW_PLACE = "_metadata.file_name, _metadata.file_size, _metadata.row_index"
-
 # How the names of Spark's data files, markers and checksums begin.
 _OUTPUT_PREFIXES = ("part-", "_", ".part-", "._")
 
@@ -33,14 +30,14 @@ def read_table(
 ) -> DataFrame:
     """Read a Parquet file or folder as ``schema``. Text that fits no declared type becomes null.
 
-    With ``tagged``, each row also gets ``ROW_TAG``, a hash of its place in its file. Salts and
-    samples drawn from it treat exact copies as separate rows, and come out the same when a task
-    is retried or the files are split differently.
+    With ``tagged``, each row also gets ``ROW_TAG``, a hash of its first column and its place in its
+    file. Salts and samples drawn from it treat exact copies as separate rows, and come out the same
+    when a task is retried, or the files are renamed or split differently among tasks.
     """
     stored_schema = _stored_schema(spark, path)
     columns = [_as_declared(field, stored_schema, path) for field in schema]
     if tagged:
-        columns.append(F.expr(f"xxhash64({_ROW_PLACE}) AS {ROW_TAG}"))
+        columns.append(F.xxhash64(columns[0], "_metadata.row_index").alias(ROW_TAG))
     return spark.read.schema(stored_schema).parquet(path).select(*columns)
 
 
@@ -51,6 +48,12 @@ def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, *columns: str, **options: str) -> None:
+    """Replace those folders of a partitioned table that ``rows`` belong in, and no others."""
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **options)
+    writer.partitionBy(*columns).parquet(path)
+
+
 def require_replaceable(rows: DataFrame, path: str) -> None:
     """Refuse to let ``rows`` replace their own input, or anything but a folder that Spark wrote.
 

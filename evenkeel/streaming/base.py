@@ -6,6 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
+
+from evenkeel.sources.snapshots import SnapshotTable
 
 # State that never expires must live on disk, not on the executors' heaps.
 _STATE_SETTINGS = {
@@ -52,7 +55,21 @@ class StreamJob(ABC):
 
 
 class UpdatingJob(StreamJob):
-    """Changes a stored table after each batch."""
+    """Changes its stored ``tables`` after each batch."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.tables: list[SnapshotTable] = []
+
+    def open_table(self, path: str, schema: StructType | str, *keys: str, **how) -> SnapshotTable:
+        """A ``SnapshotTable`` that belongs to this job."""
+        self.tables.append(SnapshotTable(self.spark, path, schema, *keys, **how))
+        return self.tables[-1]
+
+    def compact(self) -> None:
+        """Fold the batches so far into one segment per table. Call it while the job is stopped."""
+        for table in self.tables:
+            table.compact()
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.bits import single_bit, word_index
 from evenkeel.functions.measures import ratio, sum_or_zero
-from evenkeel.functions.predicates import within_range_of
+from evenkeel.functions.predicates import near_values_of
 from evenkeel.reports.revenue import revenue_per_product
-from evenkeel.sources.snapshots import SnapshotTable
 from evenkeel.sources.streams import order_stream
 from evenkeel.sources.tables import read_prices
 from evenkeel.sources.workspace import output_folder
 from evenkeel.streaming.base import UpdatingJob
 
 _SOLD = "sale_date date, word bigint, bits bigint"
+_WORD = ("sale_date", "word")
 _PRODUCT_COUNTS = "sale_date date, distinct_products_sold bigint"
 _REVENUE = "sale_date date, n_orders bigint, n_priced bigint, revenue decimal(38,2)"
 
@@ -28,8 +28,10 @@ class DailyDistinctProducts(UpdatingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._sold = SnapshotTable(spark, f"{folder}/sold", _SOLD, "sale_date", "word")
-        self._table = SnapshotTable(spark, self.table_path, _PRODUCT_COUNTS, "sale_date")
+        self._sold = self.open_table(f"{folder}/sold", _SOLD, *_WORD, combine=_union_per_word)
+        self._table = self.open_table(
+            self.table_path, _PRODUCT_COUNTS, "sale_date", combine=_largest_per_day
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         product = F.col("product_id")
@@ -38,14 +40,14 @@ class DailyDistinctProducts(UpdatingJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._sold.merge(batch, _union_per_word)
+        self._sold.merge(batch)
         counts = (
             self._sold.read()
-            .where(within_range_of(batch, "sale_date"))
+            .where(near_values_of(batch, "sale_date"))
             .groupBy("sale_date")
             .agg(sum_or_zero(F.bit_count("bits")).alias("distinct_products_sold"))
         )
-        self._table.merge(counts, _largest_per_day)
+        self._table.merge(counts)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -60,7 +62,7 @@ class DailyRevenue(UpdatingJob):
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
         super().__init__(spark, folder)
-        self._table = SnapshotTable(spark, self.table_path, _REVENUE, "sale_date")
+        self._table = self.open_table(self.table_path, _REVENUE, "sale_date", combine=_sum_per_day)
         self._products = products
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ class DailyRevenue(UpdatingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         priced = revenue_per_product(batch, self._products, "sale_date")
         additions = priced.select("sale_date", "n_orders", "n_priced", "revenue")
-        self._table.merge(additions, _sum_per_day, batch_id)
+        self._table.merge(additions, batch_id)
 
     def result(self) -> DataFrame:
         average = ratio(F.col("revenue"), F.col("n_priced"))
@@ -94,7 +96,7 @@ def stream_daily_revenue(
 
 
 def _union_per_word(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("sale_date", "word").agg(F.bit_or("bits").alias("bits"))
+    return rows.groupBy(*_WORD).agg(F.bit_or("bits").alias("bits"))
 
 
 def _largest_per_day(rows: DataFrame) -> DataFrame:

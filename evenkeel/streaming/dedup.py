@@ -6,7 +6,6 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from evenkeel.functions.fingerprint import text_digest
 from evenkeel.sources.schemas import SALE
-from evenkeel.sources.snapshots import SnapshotTable
 from evenkeel.sources.streams import order_stream
 from evenkeel.sources.workspace import output_folder
 from evenkeel.streaming.base import UpdatingJob
@@ -20,12 +19,12 @@ class OrderDedup(UpdatingJob):
 
     A streaming ``dropDuplicates`` would shuffle all copies of a hot row to one task and keep
     every order in its state for good. Here a batch is reduced before its shuffle and checked
-    against the stored orders of its id range, whose bills are read only as digests.
+    against the stored orders near its ids, whose bills are read only as digests.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = SnapshotTable(spark, self.table_path, _STORED, *_IDENTITY)
+        self._table = self.open_table(self.table_path, _STORED, *_IDENTITY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         sales = batch.select(*SALE.names).distinct()

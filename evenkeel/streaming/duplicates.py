@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.reports.bills import repeated_fingerprints
-from evenkeel.sources.snapshots import SnapshotTable
+from evenkeel.functions.predicates import near_values_of
+from evenkeel.reports.bills import repeated_digests, spell_out_fingerprints
 from evenkeel.sources.streams import order_stream
+from evenkeel.sources.tables import read_orders
 from evenkeel.sources.workspace import output_folder
 from evenkeel.streaming.base import AggregatingJob
 
@@ -15,18 +16,23 @@ _DUPLICATES = "hashed_bill string, cnt bigint"
 class DuplicateBills(AggregatingJob):
     """The fingerprints seen more than once, however long apart.
 
-    The streaming state counts all fingerprints; only the repeated ones reach the table.
+    The streaming state holds a digest, a count and an order id for each fingerprint, never a bill.
+    Only when one repeats is it fetched, by that id, from the order table of ``data_dir``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, data_dir: str):
         super().__init__(spark, folder)
-        self._table = SnapshotTable(spark, self.table_path, _DUPLICATES, "hashed_bill")
+        self._table = self.open_table(
+            self.table_path, _DUPLICATES, "hashed_bill", combine=_latest_counts
+        )
+        self._data_dir = data_dir
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return repeated_fingerprints(stream)
+        return repeated_digests(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(batch, _latest_counts)
+        orders = read_orders(self.spark, self._data_dir).where(near_values_of(batch, "order_id"))
+        self._table.merge(spell_out_fingerprints(batch, orders))
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -36,7 +42,7 @@ def stream_duplicate_bills(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fingerprint bills as they arrive and keep the list of repeated ones current."""
-    job = DuplicateBills(spark, output_folder(spark, output_dir, "duplicate-bills"))
+    job = DuplicateBills(spark, output_folder(spark, output_dir, "duplicate-bills"), data_dir)
     return job.catch_up(order_stream(spark, data_dir))
 
 

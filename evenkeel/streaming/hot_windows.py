@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from evenkeel.functions.predicates import all_known
 from evenkeel.operators.joins import lookup, stack
 from evenkeel.plans.lineage import materialized
-from evenkeel.sources.snapshots import SnapshotTable
 from evenkeel.sources.streams import order_stream
 from evenkeel.sources.workspace import output_folder
 from evenkeel.streaming.base import UpdatingJob
@@ -23,6 +22,7 @@ SLOTS_PER_WINDOW = 4
 MIN_ORDERS = 3
 MIN_PERCENT = 2
 
+_CELL = ("slot", "product_id")
 _COUNTS = "slot bigint, product_id bigint, n_orders bigint"
 _HOT = "window_start timestamp_ntz, product_id bigint, n_orders bigint, window_orders bigint"
 
@@ -36,8 +36,10 @@ class HotProducts(UpdatingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counts = SnapshotTable(spark, f"{folder}/counts", _COUNTS, "slot", "product_id")
-        self._table = SnapshotTable(spark, self.table_path, _HOT, "window_start")
+        self._counts = self.open_table(
+            f"{folder}/counts", _COUNTS, *_CELL, combine=lambda rows: _orders_per(rows, *_CELL)
+        )
+        self._table = self.open_table(self.table_path, _HOT, "window_start", combine=_still_hot)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(all_known("product_id")).select(
@@ -48,7 +50,7 @@ class HotProducts(UpdatingJob):
         first, last = batch.agg(F.min("slot"), F.max("slot")).first()
         if first is None:
             return
-        self._counts.merge(batch, lambda rows: _orders_per(rows, "slot", "product_id"), batch_id)
+        self._counts.merge(batch, batch_id)
 
         reach = SLOTS_PER_WINDOW - 1
         nearby = self._counts.read().where(F.col("slot").between(first - reach, last + reach))
@@ -57,10 +59,10 @@ class HotProducts(UpdatingJob):
             materialized(_contenders(nearby, totals)) as contenders,
         ):
             counts = stack(lookup(nearby, contenders, "product_id"), totals)
-            self._table.merge(_sum_into_windows(counts, first - reach, last), _still_hot)
+            self._table.merge(_sum_into_windows(counts, first - reach, last))
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().where(all_known("product_id"))
 
 
 def stream_hot_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,12 +91,12 @@ def _sum_into_windows(counts: DataFrame, first: int, last: int) -> DataFrame:
 
 
 def _still_hot(counts: DataFrame) -> DataFrame:
-    """From old and new counts, of which the largest is the latest, the products that are hot."""
+    """From old and new counts, of which the largest is the latest, the hot ones and the totals."""
     window_orders = F.max(F.max("window_orders")).over(Window.partitionBy("window_start"))
     latest = counts.groupBy("window_start", "product_id").agg(
         F.max("n_orders").alias("n_orders"), window_orders.alias("window_orders")
     )
-    return latest.where(all_known("product_id") & _has_share_of("window_orders"))
+    return latest.where(_has_share_of("window_orders"))
 
 
 def _orders_per(counts: DataFrame, *keys: str) -> DataFrame:

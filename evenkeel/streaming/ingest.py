@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from evenkeel.sources.schemas import SALE, SALES_EXPORT, as_text
-from evenkeel.sources.streams import export_stream
+from evenkeel.sources.streams import DEFAULT_BATCH_BYTES, export_stream
 from evenkeel.sources.tables import read_if_stored
 from evenkeel.sources.workspace import output_folder
 from evenkeel.streaming.base import StreamJob
@@ -21,8 +21,12 @@ class SalesIngest(StreamJob):
 
 
 def stream_sales_csv_ingest(
-    spark: SparkSession, export_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    export_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Append the files that are new in the folder ``sales.csv`` to a Parquet table."""
-    lines = export_stream(spark, export_dir, SALES_EXPORT)
+    lines = export_stream(spark, export_dir, SALES_EXPORT, batch_bytes, line_end)
     return SalesIngest(spark, output_folder(spark, output_dir, "sales-ingest")).catch_up(lines)

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.predicates import all_known
-from evenkeel.reports.standings import rank_sellers, standing
-from evenkeel.sources.snapshots import SnapshotTable
+from evenkeel.reports.standings import label_sellers
 from evenkeel.sources.streams import order_stream
 from evenkeel.sources.tables import read_sellers
 from evenkeel.sources.workspace import output_folder
 from evenkeel.streaming.base import AggregatingJob, UpdatingJob
 
-_STANDINGS = "product_id bigint, seller_id bigint, total_pieces bigint, type string"
+_PAIR = ("product_id", "seller_id")
+_TOTALS = "product_id bigint, seller_id bigint, num_pieces_sold bigint"
 _ALERTS = (
     "seller_id bigint, sale_date date, batch_id bigint, daily_target bigint, pieces_at_alert bigint"
 )
@@ -20,27 +20,22 @@ _ALERTS = (
 class SellerStandings(UpdatingJob):
     """Each product's second-best, least and sole sellers.
 
-    The table holds every seller's total, labelled or not. A batch is added to the totals and
-    the touched products are ranked again, which also withdraws labels that no longer hold.
+    The table holds every seller's total, labelled or not, and a batch adds only its own sums.
+    Labels follow from the totals on reading, so none outlives the batch that overturns it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = SnapshotTable(spark, self.table_path, _STANDINGS, "product_id")
+        self._table = self.open_table(self.table_path, _TOTALS, *_PAIR, combine=_sum_per_pair)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select(
-            "product_id",
-            "seller_id",
-            F.col("num_pieces_sold").alias("total_pieces"),
-            F.lit(None).cast("string").alias("type"),
-        )
+        return stream.select(*_PAIR, "num_pieces_sold")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(batch, _relabel, batch_id)
+        self._table.merge(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self._table.read().where(all_known("type")).drop("total_pieces")
+        return label_sellers(self._table.read())
 
 
 class TargetAlerts(AggregatingJob):
@@ -52,7 +47,7 @@ class TargetAlerts(AggregatingJob):
 
     def __init__(self, spark: SparkSession, folder: str, sellers: DataFrame):
         super().__init__(spark, folder)
-        self._table = SnapshotTable(spark, self.table_path, _ALERTS, "sale_date", "seller_id")
+        self._table = self.open_table(self.table_path, _ALERTS, "sale_date", "seller_id")
         self._targets = sellers.where(F.col("daily_target") > 0).select("seller_id", "daily_target")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -95,6 +90,5 @@ def stream_seller_target_alerts(
     return job.catch_up(order_stream(spark, data_dir))
 
 
-def _relabel(totals: DataFrame) -> DataFrame:
-    ranks = rank_sellers(totals, "total_pieces")
-    return ranks.select("product_id", "seller_id", "total_pieces", standing().alias("type"))
+def _sum_per_pair(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_PAIR).agg(F.sum("num_pieces_sold").alias("num_pieces_sold"))

@@ -1,5 +1,6 @@
 """Salting spreads hot keys and never changes the rows of a join."""
 
+import shutil
 from collections import Counter
 
 import pytest
@@ -7,6 +8,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from evenkeel.estimates.sampling import sampled_avg_revenue
 from evenkeel.operators import joins
 from evenkeel.operators.history import as_of_join
 from evenkeel.operators.joins import JoinStrategy, lookup
@@ -131,3 +133,11 @@ def test_salts_do_not_depend_on_how_files_are_split(spark, tmp_path):
     expected = salted_sales(spark, data_dir).collect()
     with session_settings(spark, {"spark.sql.files.openCostInBytes": "0"}):
         assert_same_rows(salted_sales(spark, data_dir).coalesce(1), expected)
+
+
+@pytest.mark.parametrize("job", [salted_sales, sampled_avg_revenue])
+def test_salts_and_samples_survive_a_copy_under_another_name(spark, sample_dir, tmp_path, job):
+    (tmp_path / "sales_orders.parquet").mkdir()
+    shutil.copy(f"{sample_dir}/sales_orders.parquet", tmp_path / "sales_orders.parquet" / "copy")
+    shutil.copy(f"{sample_dir}/products.parquet", tmp_path)
+    assert_same_rows(job(spark, str(tmp_path)), job(spark, sample_dir))

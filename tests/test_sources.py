@@ -11,9 +11,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from evenkeel.functions.predicates import within_range_of
+from evenkeel.functions.predicates import near_values_of
 from evenkeel.plans.lineage import materialize
-from evenkeel.sources import snapshots
 from evenkeel.sources.csv_files import read_written_csv, write_csv
 from evenkeel.sources.lines import read_numbered_lines
 from evenkeel.sources.schemas import PRODUCT, SALE
@@ -21,7 +20,7 @@ from evenkeel.sources.snapshots import SnapshotTable
 from evenkeel.sources.tables import read_orders, read_table, write_table
 from evenkeel.sources.workspace import shared_folder
 from tests.comparison import assert_same_rows
-from tests.inspection import rows_scanned, session_settings
+from tests.inspection import plan_of, rows_scanned, session_settings
 
 
 def test_all_text_tables_of_older_exports_are_typed_on_reading(spark, tmp_path):
@@ -107,7 +106,7 @@ class TestSnapshotTable:
 
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return SnapshotTable(spark, str(tmp_path), self.SCHEMA, "key")
+        return SnapshotTable(spark, str(tmp_path), self.SCHEMA, "key", combine=self.add_up)
 
     @pytest.fixture
     def rows(self, spark):
@@ -118,52 +117,46 @@ class TestSnapshotTable:
         totals = rows.groupBy("key").agg(F.sum("amount").alias("amount"))
         return totals.where("amount <> 0")
 
-    @staticmethod
-    def keys_by_file(files):
-        return sorted(sorted(pq.read_table(file)["key"].to_pylist()) for file in files)
-
-    def test_a_merge_inserts_changes_and_removes_rows(self, table, rows, any_file_size):
+    def test_a_merge_inserts_changes_and_removes_rows(self, table, rows):
         assert table.is_new() and table.read().isEmpty()
-        table.merge(rows((1, 1), (2, 1), (15, 1), (25, 1), (None, 1)), self.add_up)
+        table.merge(rows((1, 1), (2, 1), (15, 1), (25, 1), (None, 1)))
         before = table.read()
-        table.merge(rows((1, 5), (25, -1), (None, 1), (30, 1)), self.add_up)
-        table.merge(rows(), self.add_up)
-        table.merge(rows((None, 1)), self.add_up)
+        table.merge(rows((1, 5), (25, -1), (None, 1), (30, 1)))
+        table.merge(rows())
+        table.merge(rows((None, 1)))
 
         assert_same_rows(table.read(), [(1, 6), (2, 1), (15, 1), (30, 1), (None, 3)])
         assert before.count() == 5
 
-    def test_only_large_files_with_a_changed_key_are_rewritten(self, table, rows, monkeypatch):
-        monkeypatch.setattr(snapshots, "SMALL_FILE_BYTES", 0)
-        for keys in [(1, 2), (15, 16), (25, 26)]:
-            table.append_new(rows(*((key, 1) for key in keys)))
-        before = set(table.read().inputFiles())
-        table.merge(rows((1, 5), (25, 5)), self.add_up)
+    def test_compaction_keeps_the_rows_and_the_batches_taken_in(self, table, rows):
+        for batch_id in range(3):
+            table.merge(rows((1, 1), (batch_id + 10, 1)), batch_id)
+        before = table.read()
+        assert table.unused_folders() == []
+        for _ in range(2):
+            table.compact()
+        table.merge(rows((1, 1)), batch_id=2)
 
-        after = set(table.read().inputFiles())
-        assert self.keys_by_file(before & after) == [[15, 16]]
-        assert self.keys_by_file(after - before) == [[1, 25], [2], [26]]
-        assert self.keys_by_file(table.unused_files()) == [[1, 2], [25, 26]]
+        assert_same_rows(table.read(), before)
+        assert "Exchange" not in plan_of(table.read())
+        assert len(table.unused_folders()) == 3
 
-    def test_files_outside_the_range_of_the_changes_are_skipped(self, table, rows):
-        for key in (1, 15, 25, None):
+    def test_one_old_key_does_not_bring_in_the_files_since(self, table, rows):
+        for key in (1, 500, 900, 1000, None):
             table.append_new(rows((key, 1)))
-        for changes, n_rows in [(rows((10, 1), (20, 1)), 1), (rows((15, 1), (None, 1)), 2)]:
-            found = table.read().where(within_range_of(changes, "key"))
+        for keys, n_rows in [((1, 1000, 1001), 2), ((900, None), 2), ((2,), 0)]:
+            found = table.read().where(near_values_of(rows(*((key, 1) for key in keys)), "key"))
             assert rows_scanned(found) == found.count() == n_rows
 
-    def test_appends_skip_stored_keys_and_keep_the_files_few(self, table, rows, monkeypatch):
-        monkeypatch.setattr(snapshots, "MAX_SMALL_FILES", 2)
-        for key in range(3):
+    def test_appends_skip_stored_keys(self, table, rows):
+        for key in (1, 2, 3):
             table.append_new(rows((key, key), (None, key)))
-        assert table.unused_files() == []
-        table.append_new(rows((0, 9), (3, 3)))
-        assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (None, 0)])
-        assert len(table.read().inputFiles()) <= 2
+        table.append_new(rows((1, 9), (4, 4)))
+        assert_same_rows(table.read(), [(1, 1), (2, 2), (3, 3), (4, 4), (None, 1)])
 
-    def test_a_batch_counts_once(self, table, rows, any_file_size):
+    def test_a_batch_counts_once(self, table, rows):
         for batch_id in (0, 0, 1, 0, 1):
-            table.merge(rows((1, 1)), self.add_up, batch_id)
+            table.merge(rows((1, 1)), batch_id)
         assert table.read().collect() == [(1, 2)]
 
     def test_a_reader_follows_the_commits_of_another_writer(self, spark, tmp_path, table, rows):
@@ -175,7 +168,7 @@ class TestSnapshotTable:
     def test_a_failed_merge_leaves_the_previous_version(self, table, rows):
         table.replace(rows((1, 1)))
         with pytest.raises(PySparkException, match="stopped"):
-            table.merge(rows((1, 1)), lambda both: both.where(F.raise_error("stopped").isNull()), 0)
+            table.merge(rows((1, 1)).withColumn("amount", F.raise_error("stopped").cast("long")), 0)
         assert table.read().collect() == [(1, 1)]
-        table.merge(rows((1, 1)), self.add_up, 0)
+        table.merge(rows((1, 1)), 0)
         assert table.read().collect() == [(1, 2)]

@@ -42,7 +42,7 @@ def unmark_batch(job_dir: Path, batch_id: int) -> None:
 
 
 @pytest.mark.parametrize("job", FINAL_RESULTS)
-def test_restarts_neither_lose_nor_repeat_rows(spark, tmp_path, any_file_size, job):
+def test_restarts_neither_lose_nor_repeat_rows(spark, tmp_path, job):
     tables = awkward_tables()
     orders = tables.pop("orders")
     data_dir = write_data(tmp_path / "data", orders[:700], **tables)
@@ -91,9 +91,13 @@ def test_a_file_counts_however_long_ago_it_was_written(spark, tmp_path):
     assert stream_order_dedup(spark, data_dir, job_dir).count() == 2
 
 
-def test_batches_leave_no_intermediate_tables_behind(spark, awkward_dir, tmp_path, any_file_size):
+def test_batches_can_be_compacted_and_leave_no_intermediate_tables(spark, awkward_dir, tmp_path):
     before = data_files(shared_folder(spark))
-    HotProducts(spark, str(tmp_path)).catch_up(order_stream(spark, awkward_dir, batch_bytes=1))
+    job = HotProducts(spark, str(tmp_path))
+    result = job.catch_up(order_stream(spark, awkward_dir, batch_bytes=1))
+    job.compact()
+    assert_same_rows(job.result(), result)
+    assert len(job.result().inputFiles()) < len(result.inputFiles())
     assert data_files(shared_folder(spark)) == before
 
 
@@ -157,7 +161,7 @@ def test_a_late_batch_updates_every_window_that_covers_it(spark, tmp_path):
 def test_a_running_job_follows_new_files_and_leaves_the_session_unchanged(spark, tmp_path):
     settings = spark.conf.getAll
     deliver_orders(tmp_path, "first", [Order(2)])
-    job = DuplicateBills(spark, str(tmp_path / "job"))
+    job = DuplicateBills(spark, str(tmp_path / "job"), str(tmp_path))
     running = job.start(order_stream(spark, str(tmp_path)), interval="100 milliseconds")
     try:
         running.processAllAvailable()
