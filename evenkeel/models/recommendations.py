@@ -17,6 +17,9 @@ from evenkeel.sources.tables import read_orders
 
 DEMAND_HALF_LIFE_DAYS = 14
 
+# What a sale of any age still weighs. Sums are kept in millionths, which would round it away.
+MIN_SALE_WEIGHT = 0.001
+
 
 def recommend(demand: DataFrame, n_suggestions: int, n_neighbours: int) -> DataFrame:
     """The best unsold products of each seller, from a ``weight`` per seller and sold product.
@@ -48,7 +51,8 @@ def seller_product_recommendations(
     n_neighbours: int = 10,
 ) -> DataFrame:
     """Products that each seller had not sold before ``cutoff`` and similar sellers sell well."""
-    recent_orders = stable_sum(decay(days_before(cutoff), DEMAND_HALF_LIFE_DAYS))
+    recency = decay(days_before(cutoff), DEMAND_HALF_LIFE_DAYS)
+    recent_orders = stable_sum(F.greatest(recency, F.lit(MIN_SALE_WEIGHT)))
     demand = materialize(
         read_orders(spark, data_dir)
         .where(all_known("seller_id", "product_id") & (F.col("sale_date") < cutoff))

@@ -5,9 +5,17 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.bits import WORD_BITS, single_bit, sum_per_bit, word_index
 from evenkeel.operators.joins import lookup
+from evenkeel.operators.running import with_position
 from evenkeel.plans.lineage import materialize
 
 
+def numbered_owners(members: DataFrame, owner: str) -> DataFrame:
+    """Each owner's ``size`` and a ``number`` from 0 without gaps, so that all words are full."""
+    sizes = members.groupBy(owner).agg(F.count("*").alias("size"))
+    numbered = with_position(sizes, [owner], "number")
+    return materialize(numbered.withColumn("number", F.col("number") - 1))
+
+
 def set_overlaps(members: DataFrame, owner: str, item: str) -> DataFrame:
     """``owner_a`` < ``owner_b``, ``n_shared`` and ``n_either`` for owners with an item in common.
 
@@ -16,9 +24,7 @@ def set_overlaps(members: DataFrame, owner: str, item: str) -> DataFrame:
     words to its owner's counters: one row for up to 64 partners, summed before the shuffle.
     Pairs of owners appear only in the result.
     """
-    sizes = members.groupBy(owner).agg(F.count("*").alias("size"))
-    # Numbers are consecutive within a partition, which fills the words; storing them fixes them.
-    owners = materialize(sizes.withColumn("number", F.monotonically_increasing_id()))
+    owners = numbered_owners(members, owner)
     numbered = lookup(members, owners.drop("size"), owner).select(item, "number").repartition(item)
     words = numbered.groupBy(item, word_index(F.col("number")).alias("word")).agg(
         F.bit_or(single_bit(F.col("number"))).alias("partners")

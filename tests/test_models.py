@@ -146,6 +146,15 @@ def test_recommendations(spark, sample_dir, other_future_dir):
     assert_same_rows(seller_product_recommendations(spark, other_future_dir), rows)
 
 
+def test_a_sale_of_any_age_keeps_a_weight(spark, tmp_path):
+    long_ago = DEFAULT_CUTOFF - timedelta(days=3000)
+    sales = [(1, 10), (1, 20), (2, 20), (3, 20), (3, 20)]
+    data_dir = write_data(tmp_path, [Order(1, *sale, long_ago) for sale in sales])
+    first, second = sorted(seller_product_recommendations(spark, data_dir).collect())
+    assert (first.product_id, second.product_id) == (3, 2)
+    assert first.score > second.score > 0
+
+
 def test_recommendations_are_the_exact_top_of_all_unsold_products(spark, no_broadcast, empty_dir):
     rng = random.Random(6)
     ranges = {seller: set(rng.sample(range(25), 6)) for seller in range(12)}
