@@ -4,8 +4,6 @@ Plain bucketing saves the shuffle but puts a hot key into one bucket, and so int
 Here the salt is stored with the rows and is part of the bucket key.
 """
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.operators.skew import SALT, Salting
@@ -27,7 +25,7 @@ class BucketedPair:
         self._key = key
 
     def create(self, fact: DataFrame, dimension: DataFrame, folder: str, n_buckets: int) -> None:
-        """Shuffle both tables once and store them in a new ``folder``."""
+        """Shuffle both tables once and store them in ``folder``, in place of an earlier pair."""
         salting = Salting.proportional(fact, self._key, n_buckets).frozen()
         salting.require_joinable(fact, dimension, "inner")
         sides = {
@@ -45,16 +43,17 @@ class BucketedPair:
 
 
 def bucketed_product_join(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str = "bucketed_sales"
 ) -> DataFrame:
     """Store orders and catalog in matching salted buckets, and join them without a shuffle.
 
     This pays off when a catalog too large to broadcast is joined again and again. Later jobs
-    get the join from ``BucketedPair(spark, name, "product_id")``.
+    get the join from ``BucketedPair(spark, name, "product_id")``, with all columns of both tables.
+    A run replaces the tables of that ``name``, which also repairs a stopped one.
     """
-    orders = read_orders(spark, data_dir, tagged=True).drop("bill_raw_text")
+    orders = read_orders(spark, data_dir, tagged=True)
     max_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    pair = BucketedPair(spark, name or f"sales_{uuid4().hex}", "product_id")
+    pair = BucketedPair(spark, name, "product_id")
     pair.create(
         orders,
         read_products(spark, data_dir),

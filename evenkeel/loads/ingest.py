@@ -19,30 +19,32 @@ def ingest_export(
     export_dir: str,
     output_dir: str | None = None,
     layout: Layout = Layout.CLUSTERED,
+    line_end: str | None = None,
+    n_files: int | None = None,
 ) -> DataFrame:
     """Replace the export's table in the data folder ``output_dir`` with its well-formed lines.
 
     Values stay text, junk included, so that nothing is lost before it has been looked at.
     """
-    rows = read_export(spark, export.csv_path(export_dir), export.schema)
+    rows = read_export(spark, export.csv_path(export_dir), export.schema, line_end)
     path = export.table_path(output_folder(spark, output_dir, "ingest"))
     if export.cluster_by:
-        return write_grouped(rows, path, export.cluster_by, layout)
+        return write_grouped(rows, path, export.cluster_by, layout, n_files)
     return write_table(rows, path)
 
 
 def ingest_products_csv(
-    spark: SparkSession, export_dir: str, output_dir: str | None = None
+    spark: SparkSession, export_dir: str, output_dir: str | None = None, line_end: str | None = None
 ) -> DataFrame:
     """Load ``products.csv`` into ``products_parquet``, dropping malformed lines."""
-    return ingest_export(spark, PRODUCTS_EXPORT, export_dir, output_dir)
+    return ingest_export(spark, PRODUCTS_EXPORT, export_dir, output_dir, line_end=line_end)
 
 
 def ingest_sellers_csv(
-    spark: SparkSession, export_dir: str, output_dir: str | None = None
+    spark: SparkSession, export_dir: str, output_dir: str | None = None, line_end: str | None = None
 ) -> DataFrame:
     """Load ``sellers.csv`` into ``sellers_parquet``, dropping malformed lines."""
-    return ingest_export(spark, SELLERS_EXPORT, export_dir, output_dir)
+    return ingest_export(spark, SELLERS_EXPORT, export_dir, output_dir, line_end=line_end)
 
 
 def ingest_sales_csv(
@@ -50,13 +52,14 @@ def ingest_sales_csv(
     export_dir: str,
     output_dir: str | None = None,
     layout: Layout = Layout.CLUSTERED,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Load ``sales.csv`` into ``sales_parquet`` in files by product, dropping malformed lines.
 
     By default each product lies in one of at most 200 files. Choose the balanced layout when
     the hottest product is more than one task should write.
     """
-    return ingest_export(spark, SALES_EXPORT, export_dir, output_dir, layout)
+    return ingest_export(spark, SALES_EXPORT, export_dir, output_dir, layout, line_end)
 
 
 def sales_report_from_csv(
@@ -64,6 +67,7 @@ def sales_report_from_csv(
     export_dir: str,
     output_dir: str | None = None,
     layout: Layout = Layout.CLUSTERED,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Load all three exports, then report the headline figures from the stored tables.
 
@@ -71,9 +75,9 @@ def sales_report_from_csv(
     """
     data_dir = output_folder(spark, output_dir, "ingest")
     return headline_figures(
-        ingest_sales_csv(spark, export_dir, data_dir, layout),
-        ingest_products_csv(spark, export_dir, data_dir),
-        ingest_sellers_csv(spark, export_dir, data_dir),
+        ingest_sales_csv(spark, export_dir, data_dir, layout, line_end),
+        ingest_products_csv(spark, export_dir, data_dir, line_end),
+        ingest_sellers_csv(spark, export_dir, data_dir, line_end),
     )
 
 

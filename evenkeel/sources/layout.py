@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from evenkeel.operators.skew import row_hash
 from evenkeel.plans.sizing import estimated_bytes
 from evenkeel.sources.schemas import ROW_TAG
-from evenkeel.sources.tables import write_table
+from evenkeel.sources.tables import require_replaceable, write_table
 
 DEFAULT_FILE_COUNT = 200
 TARGET_FILE_BYTES = 128 * 2**20
@@ -28,11 +28,13 @@ class Layout(StrEnum):
     """As many files of even size as the table needs; a hot key fills several."""
 
 
-def write_grouped(rows: DataFrame, path: str, key: str, layout: Layout | str) -> DataFrame:
-    """Replace ``path`` with the rows in the chosen layout; return the table."""
+def write_grouped(
+    rows: DataFrame, path: str, key: str, layout: Layout | str, n_files: int | None = None
+) -> DataFrame:
+    """Replace ``path`` with the rows in the chosen layout and at most ``n_files``; return them."""
     if Layout(layout) is Layout.CLUSTERED:
-        return write_clustered(rows, path, key)
-    return write_balanced(rows, path, key, fitting_file_count(rows))
+        return write_clustered(rows, path, key, n_files or DEFAULT_FILE_COUNT)
+    return write_balanced(rows, path, key, n_files or fitting_file_count(rows))
 
 
 def fitting_file_count(rows: DataFrame) -> int:
@@ -69,10 +71,17 @@ def write_balanced(
 def write_bucketed(
     rows: DataFrame, table: str, path: str, keys: Sequence[str], n_buckets: int
 ) -> DataFrame:
-    """Create the catalog table ``table`` at a new ``path``, with one file per bucket; return it.
+    """Store the catalog table ``table`` at ``path``, with one file per bucket; return it.
 
-    The catalog remembers the buckets, so joins and groupings on ``keys`` need no shuffle.
+    The catalog remembers the buckets, so joins and groupings on ``keys`` need no shuffle. An
+    earlier table of that name is replaced only if it is external and bucketed by the same keys.
     """
+    catalog = rows.sparkSession.catalog
+    if catalog.tableExists(table):
+        bucketed_by = {column.name for column in catalog.listColumns(table) if column.isBucket}
+        if catalog.getTable(table).tableType != "EXTERNAL" or bucketed_by != set(keys):
+            raise FileExistsError(f"the table {table} is not earlier output")
+    require_replaceable(rows, path)
     writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys)
-    writer.saveAsTable(table, format="parquet", path=path)
+    writer.saveAsTable(table, format="parquet", mode="overwrite", path=path)
     return rows.sparkSession.table(table)
