@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 JOB_PACKAGES = ("reports", "loads", "streaming", "estimates", "network", "models", "synthetic")
 
-_LEADING_PARAMETERS = (["spark", "data_dir"], ["spark", "export_dir"])
+_LEADING_PARAMETERS = (["spark", "data_dir"], ["spark", "export_dir"], ["spark", "table_dir"])
 
 Job = Callable[..., DataFrame]
 

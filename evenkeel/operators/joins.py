@@ -2,6 +2,7 @@
 
 import functools
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,13 @@ class JoinStrategy(StrEnum):
     """A plain sort-merge join that leaves hot keys to adaptive execution; for comparison."""
 
 
+class Join(NamedTuple):
+    """Joined rows, and the strategy that gives them once sizes have been checked."""
+
+    rows: DataFrame
+    strategy: str
+
+
 def lookup(
     fact: DataFrame,
     dimension: DataFrame,
@@ -49,18 +57,28 @@ def lookup(
     Salting takes one extra pass over the fact's key columns. If ``fact`` is costly to compute,
     pass a cheaper table with the same skew as ``count_keys_in``.
     """
-    keys = key_list(on)
-    match JoinStrategy(strategy):
-        case JoinStrategy.SHUFFLE:
-            return fact.join(dimension.hint("merge"), keys, how)
-        case JoinStrategy.AUTO if fits_broadcast(dimension):
-            return fact.join(F.broadcast(dimension), keys, how)
-        case JoinStrategy.BROADCAST if fits_broadcast(dimension, REQUESTED_BROADCAST_BYTES):
-            return fact.join(F.broadcast(dimension), keys, how)
+    return plan_lookup(fact, dimension, on, how, strategy, count_keys_in).rows
+
+
+def plan_lookup(
+    fact: DataFrame,
+    dimension: DataFrame,
+    on: Keys,
+    how: str = "inner",
+    strategy: JoinStrategy | str = JoinStrategy.AUTO,
+    count_keys_in: DataFrame | None = None,
+) -> Join:
+    """``lookup``, for callers that need to know which strategy it settled on."""
+    keys, strategy = key_list(on), JoinStrategy(strategy)
+    if strategy is JoinStrategy.SHUFFLE:
+        return Join(fact.join(dimension.hint("merge"), keys, how), strategy)
+    limits = {JoinStrategy.AUTO: None, JoinStrategy.BROADCAST: REQUESTED_BROADCAST_BYTES}
+    if strategy in limits and fits_broadcast(dimension, limits[strategy]):
+        return Join(fact.join(F.broadcast(dimension), keys, how), JoinStrategy.BROADCAST)
     salting = Salting.proportional(fact if count_keys_in is None else count_keys_in, keys)
-    if strategy == JoinStrategy.HOT_BROADCAST:
+    if strategy is JoinStrategy.HOT_BROADCAST:
         return _join_hot_keys_in_place(fact, dimension, how, salting.frozen())
-    return salting.join(fact, dimension, how)
+    return Join(salting.join(fact, dimension, how), JoinStrategy.SALTED)
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -70,13 +88,14 @@ def stack(*tables: DataFrame) -> DataFrame:
 
 def _join_hot_keys_in_place(
     fact: DataFrame, dimension: DataFrame, how: str, salting: Salting
-) -> DataFrame:
+) -> Join:
     salting.require_joinable(fact, dimension, how)
     hot_dimension, rare_dimension = salting.split(dimension)
     # There are few hot keys, but their rows can be many or wide.
     hot_dimension = materialize(hot_dimension)
     if not fits_broadcast(hot_dimension, REQUESTED_BROADCAST_BYTES):
-        return salting.join(fact, dimension, how)
+        return Join(salting.join(fact, dimension, how), JoinStrategy.SALTED)
     hot_facts, rare_facts = salting.split(fact)
     in_place = hot_facts.join(F.broadcast(hot_dimension), salting.keys, how)
-    return in_place.union(rare_facts.join(rare_dimension, salting.keys, how))
+    shuffled = rare_facts.join(rare_dimension, salting.keys, how)
+    return Join(in_place.union(shuffled), JoinStrategy.HOT_BROADCAST)

@@ -1,33 +1,18 @@
-"""Measurements for choosing a join key, a file layout or a join strategy."""
+"""Measurements for choosing a join key or a file layout."""
 
-import time
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.functions.measures import ratio, revenue, sum_or_zero
-from evenkeel.functions.predicates import all_known
+from evenkeel.functions.measures import ratio, sum_or_zero
 from evenkeel.operators.joins import stack
 from evenkeel.operators.quantiles import cumulate_per_group, percentile_of
 from evenkeel.operators.skew import HOT_KEY_COUNT
-from evenkeel.reports.piece_totals import STRATEGIES, join_piece_totals
-from evenkeel.sources.tables import (
-    labels,
-    read_orders,
-    read_prices,
-    read_product_updates,
-    read_sellers,
-)
+from evenkeel.sources.tables import labels, read_orders, read_product_updates
 
 CANDIDATE_KEYS = ("order_id", "product_id", "seller_id", "sale_date")
 
-_TRIAL_SCHEMA = (
-    "join_name string, strategy string, seconds double, mean_value double, n_joined_rows bigint, "
-    "n_tasks bigint, largest_task_rows bigint, largest_task_share double, imbalance double"
-)
-
 
 def profile_keys(rows: DataFrame, columns: Sequence[str], top_k: int = HOT_KEY_COUNT) -> DataFrame:
     """Exact skew figures for each of ``columns``; each column is read once.
@@ -78,31 +63,6 @@ def join_fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return fanout.withColumn("pair_share", ratio(F.col("n_pairs"), all_pairs))
 
 
-def join_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the revenue and target joins in every strategy, and report run time and balance.
-
-    ``mean_value`` is the average revenue or target share, on which all strategies must agree.
-    ``largest_task_share`` is the part of all joined rows that the busiest task handled, and
-    ``imbalance`` compares that task with the mean of the tasks that got any rows.
-    The trials run one after another, when this function is called.
-    """
-    orders = read_orders(spark, data_dir, tagged=True)
-    targets = read_sellers(spark, data_dir).select("seller_id", "daily_target")
-    joins = {
-        "revenue": (read_prices(spark, data_dir), "product_id", revenue("pieces")),
-        "target_share": (targets, "seller_id", ratio(F.col("pieces"), F.col("daily_target"))),
-    }
-    trials = [
-        {"join_name": name, "strategy": str(strategy)}
-        | _measure(orders, dimension, key, strategy, value)
-        for name, (dimension, key, value) in joins.items()
-        for strategy in STRATEGIES
-    ]
-    fastest = F.min("seconds").over(Window.partitionBy("join_name"))
-    report = spark.createDataFrame(pa.Table.from_pylist(trials), _TRIAL_SCHEMA)
-    return report.withColumn("is_fastest", F.col("seconds") == fastest)
-
-
 def _count_histogram(rows: DataFrame, column: str) -> DataFrame:
     """``n_values`` of the column that have ``n_rows`` rows each, and one row with ``n_null``."""
     counts = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
@@ -110,30 +70,3 @@ def _count_histogram(rows: DataFrame, column: str) -> DataFrame:
         F.when(F.isnull("value"), F.col("n")).alias("n_null"),
         F.when(F.isnotnull("value"), F.col("n")).alias("n_rows"),
     ).agg(F.count("value").alias("n_values"), F.lit(column).alias("column_name"))
-
-
-def _measure(
-    orders: DataFrame, dimension: DataFrame, key: str, strategy: str, value: Column
-) -> dict[str, float | None]:
-    """Run a join once, for its seconds and the remaining columns of ``_TRIAL_SCHEMA``."""
-    started = time.perf_counter()
-    joined = join_piece_totals(orders, dimension, key, strategy)
-    tasks = (
-        joined.select(F.spark_partition_id().alias("task"), value.alias("value"), "n_counted")
-        .groupBy("task")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.sum("value").alias("total"),
-            F.sum(F.when(all_known("value"), F.col("n_counted"))).alias("n_valued"),
-        )
-    )
-    summary = tasks.agg(
-        ratio(F.sum("total"), F.sum("n_valued")).alias("mean_value"),
-        sum_or_zero("n_rows").alias("n_joined_rows"),
-        F.count("*").alias("n_tasks"),
-        F.max("n_rows").alias("largest_task_rows"),
-        ratio(F.max("n_rows"), F.sum("n_rows")).alias("largest_task_share"),
-        ratio(F.max("n_rows"), F.avg("n_rows")).alias("imbalance"),
-    )
-    figures = summary.first()
-    return {"seconds": time.perf_counter() - started} | figures.asDict()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.operators.joins import JoinStrategy, lookup
+from evenkeel.operators.joins import Join, JoinStrategy, plan_lookup
 
 AGGREGATE_FIRST = "aggregate_first"
 STRATEGIES = (AGGREGATE_FIRST, *(way for way in JoinStrategy if way is not JoinStrategy.AUTO))
@@ -11,7 +11,7 @@ STRATEGIES = (AGGREGATE_FIRST, *(way for way in JoinStrategy if way is not JoinS
 
 def join_piece_totals(
     orders: DataFrame, dimension: DataFrame, key: str, strategy: str = AGGREGATE_FIRST
-) -> DataFrame:
+) -> Join:
     """Dimension rows with ``pieces`` and ``n_counted``, the orders that those pieces come from.
 
     By default the orders are summed per key before the join. That removes the skew instead of
@@ -23,6 +23,6 @@ def join_piece_totals(
         totals = orders.groupBy(key).agg(
             F.sum(pieces).alias("pieces"), F.count(pieces).alias("n_counted")
         )
-        return totals.join(dimension, key)
+        return Join(totals.join(dimension, key), AGGREGATE_FIRST)
     singles = orders.withColumns({"pieces": pieces, "n_counted": pieces.isNotNull().cast("long")})
-    return lookup(singles, dimension, key, strategy=strategy)
+    return plan_lookup(singles, dimension, key, strategy=strategy)

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.measures import ratio, revenue, sum_or_zero
 from evenkeel.functions.predicates import all_known
-from evenkeel.operators.joins import JoinStrategy, stack
+from evenkeel.operators.joins import stack
 from evenkeel.operators.quantiles import exact_percentiles
 from evenkeel.operators.ranking import top_per_group
 from evenkeel.operators.running import with_running_total
 from evenkeel.operators.skew import HOT_KEY_COUNT, IS_HOT, SALT, SALT_COUNT, Salting
+from evenkeel.plans.sizing import shuffle_width
 from evenkeel.reports.piece_totals import AGGREGATE_FIRST, join_piece_totals
 from evenkeel.sources.tables import labels, read_orders, read_prices, read_products
 
@@ -30,7 +31,7 @@ def average_revenue(
 ) -> DataFrame:
     """One row with ``avg_revenue``, null if no order has a revenue."""
     prices = products.where(all_known("price")).select("product_id", "price")
-    priced = join_piece_totals(orders, prices, "product_id", strategy)
+    priced = join_piece_totals(orders, prices, "product_id", strategy).rows
     return priced.agg(ratio(F.sum(revenue("pieces")), F.sum("n_counted")).alias("avg_revenue"))
 
 
@@ -65,18 +66,21 @@ def avg_order_revenue(
 
 
 def avg_order_revenue_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The average revenue of an order by a plain shuffle join, the baseline for skew handling."""
-    return avg_order_revenue(spark, data_dir, JoinStrategy.SHUFFLE)
+    """The average revenue of an order by a sort-merge join of sums, without any broadcast."""
+    products = read_products(spark, data_dir).hint("merge")
+    return average_revenue(read_orders(spark, data_dir), products)
 
 
 def avg_order_revenue_hot_keys(
-    spark: SparkSession, data_dir: str, top_k: int = HOT_KEY_COUNT, n_salts: int = SALT_COUNT
+    spark: SparkSession, data_dir: str, top_k: int = HOT_KEY_COUNT, n_salts: int | None = None
 ) -> DataFrame:
     """The average revenue of an order by a salted join, and how many orders had a hot product.
 
     The ``top_k`` most ordered products are each cut into ``n_salts`` shares, so that no task has
-    to join all orders of one product. Which products are hot does not change the average.
+    to join all orders of one product. By default there is a share for each shuffle partition, and
+    at least 101. Which products are hot does not change the average.
     """
+    n_salts = n_salts or max(SALT_COUNT, shuffle_width(spark))
     orders = read_orders(spark, data_dir, tagged=True)
     salting = Salting.fixed(orders, "product_id", top_k, n_salts)
     prices = salting.replicate(read_prices(spark, data_dir))

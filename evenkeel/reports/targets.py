@@ -19,10 +19,9 @@ def target_shares(
     exactly before they are divided, so every strategy gives the same digits.
     """
     targets = sellers.select("seller_id", "daily_target")
-    per_target = (
-        join_piece_totals(orders, targets, "seller_id", strategy)
-        .groupBy("seller_id", "daily_target")
-        .agg(F.sum("pieces").alias("pieces"), F.sum("n_counted").alias("n_counted"))
+    joined = join_piece_totals(orders, targets, "seller_id", strategy).rows
+    per_target = joined.groupBy("seller_id", "daily_target").agg(
+        F.sum("pieces").alias("pieces"), F.sum("n_counted").alias("n_counted")
     )
     # A raw export can list a seller twice; each order then counts against both targets.
     share = ratio(F.col("pieces"), F.col("daily_target"))
@@ -43,8 +42,8 @@ def seller_target_share(
 
 
 def seller_target_share_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The target share by a plain shuffle join, the baseline for skew handling."""
-    return seller_target_share(spark, data_dir, JoinStrategy.SHUFFLE)
+    """The target share by a sort-merge join of sums, without any broadcast."""
+    return target_shares(read_orders(spark, data_dir), read_sellers(spark, data_dir).hint("merge"))
 
 
 def seller_target_share_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:

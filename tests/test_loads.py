@@ -8,9 +8,10 @@ import pytest
 
 from evenkeel.definitions import sql_definition
 from evenkeel.loads.bucketing import BucketedPair, bucketed_product_join
-from evenkeel.loads.daily_summary import DailySummary
+from evenkeel.loads.daily_summary import DailySummary, daily_summary_refresh
 from evenkeel.loads.export import export_sales_csv
 from evenkeel.loads.ingest import ingest_products_csv, ingest_sales_csv, sales_report_from_csv
+from evenkeel.loads.publishing import publish_sales_reports
 from evenkeel.loads.relayout import balanced_sales_write, clustered_sales_write
 from evenkeel.loads.upserts import Catalog, LatestOrders, order_upsert, product_upsert
 from evenkeel.loads.validation import sales_csv_quarantine
@@ -46,6 +47,12 @@ def test_ingest_keeps_exactly_the_lines_with_the_right_field_count(spark, tmp_pa
         assert stored.count() == 2 * len(kept)
 
 
+def test_a_named_line_end_keeps_carriage_returns_in_fields(spark, tmp_path):
+    (tmp_path / "products.csv").write_bytes(b'header\n1,"a\rb",5\n2,c\rd,6\n')
+    stored = ingest_products_csv(spark, str(tmp_path), line_end="\n")
+    assert_same_rows(stored, [("1", "a\rb", "5"), ("2", "c\rd", "6")])
+
+
 def test_ingested_sales_keep_each_product_in_one_file(spark, tmp_path):
     (tmp_path / "sales.csv").mkdir()
     for name in "abc":
@@ -76,14 +83,23 @@ def test_csv_files_are_validated_with_their_line_numbers(spark, tmp_path):
 def test_bucketed_tables_are_even_and_join_without_a_shuffle(
     spark, awkward_dir, tmp_path, no_broadcast
 ):
-    bucketed_product_join(spark, awkward_dir, str(tmp_path), "shop")
+    for _ in range(2):
+        bucketed_product_join(spark, awkward_dir, str(tmp_path), "shop")
     joined = BucketedPair(spark, "shop", "product_id").join(keep_unmatched=True)
+    assert_same_rows(joined.select(*ORDER.names), stored_orders(awkward_dir))
     assert "Exchange" not in plan_of(joined)
     sizes = [len(products) for products in products_by_file(tmp_path / "shop_fact")]
     assert joined.count() == sum(sizes) == len(stored_orders(awkward_dir))
     assert max(sizes) <= 2 * sum(sizes) / len(sizes)
 
 
+def test_bucketing_leaves_a_foreign_table_of_the_same_name_alone(spark, empty_dir):
+    spark.range(3).write.saveAsTable("taken_fact")
+    with pytest.raises(FileExistsError, match="not earlier output"):
+        bucketed_product_join(spark, empty_dir, name="taken")
+    assert spark.table("taken_fact").count() == 3
+
+
 def test_report_from_csv_and_later_jobs_read_the_stored_tables(spark, tmp_path):
     exports = {
         "sales": ["1,7,1,,2,", "2,7,2,, 4 ,", "3,07,1,,6,", "4,8,1,,x,", "5,,1,,,", "broken"],
@@ -146,7 +162,7 @@ def test_balanced_files_are_even_and_keep_rare_products_together(spark, request,
     )
 
 
-def test_order_loads_may_come_in_any_split_and_order(spark, awkward_dir, tmp_path, any_file_size):
+def test_order_loads_may_come_in_any_split_and_order(spark, awkward_dir, tmp_path):
     orders = stored_orders(awkward_dir)
     random.Random(4).shuffle(orders)
     table = LatestOrders(spark, str(tmp_path))
@@ -167,7 +183,7 @@ def test_a_stopped_upsert_stays_readable_and_resumes(spark, awkward_dir, tmp_pat
     assert_matches_sql(finished, sql_definition("loads", job.__name__), awkward_dir)
 
 
-def test_an_older_update_does_not_bring_back_a_removed_product(spark, tmp_path, any_file_size):
+def test_an_older_update_does_not_bring_back_a_removed_product(spark, tmp_path):
     catalog = Catalog(spark, str(tmp_path))
     catalog.initialize(spark.createDataFrame([(1, "first", None)], PRODUCT))
 
@@ -193,3 +209,38 @@ def test_a_summary_load_replaces_only_its_days_and_counts_once(spark, tmp_path):
         summary.read(), [(day(0), 0, 1, 1, 1, 0), (day(-3), 0, 3, 2, 2, 3), (None, 0, 2, 2, 1, 0)]
     )
     assert untouched and all(path.exists() for path in untouched)
+
+
+def test_a_summary_refuses_loads_that_overlap_the_stored_ones(spark, awkward_dir, tmp_path):
+    def refresh(*offsets):
+        return daily_summary_refresh(spark, awkward_dir, str(tmp_path), list(map(day, offsets)))
+
+    refresh(10)
+    for offsets in [(), (9,), (10, 30)]:
+        with pytest.raises(ValueError, match="differently"):
+            refresh(*offsets)
+    sql = sql_definition("loads", "daily_summary_refresh")
+    assert_matches_sql(refresh(10, 400), sql, awkward_dir)
+
+
+def test_published_reports_are_tables_that_a_rerun_replaces(
+    spark, awkward_dir, empty_dir, tmp_path
+):
+    def publish(orders_dir):
+        orders_path = f"{orders_dir}/sales_orders.parquet"
+        return publish_sales_reports(spark, awkward_dir, str(tmp_path), orders_path)
+
+    listing = publish(awkward_dir)
+    n_listed = dict(listing.groupBy("report").count().collect())
+    assert len(n_listed) == 6
+    for name, n_rows in (n_listed | {"sales_overview": 1}).items():
+        stored = spark.read.parquet(str(tmp_path / name))
+        assert assert_matches_sql(stored, sql_definition("reports", name), awkward_dir) == n_rows
+    (overview,) = query(awkward_dir, sql_definition("reports", "sales_overview"))
+    assert_same_rows(
+        listing.where("report = 'sales_overview'").select("product_id", "value"),
+        [*((None, n) for n in overview[:4]), overview[4:]],
+    )
+
+    assert publish(empty_dir).count() == 6
+    assert spark.read.parquet(str(tmp_path / "duplicate_bills")).columns == ["hashed_bill", "cnt"]

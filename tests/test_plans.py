@@ -12,6 +12,7 @@ REPORTS = [name for name, job in JOBS.items() if job.__module__.startswith("even
 TEXT_READERS = {"conflicting_orders", "order_quality_report"} | {
     name for name in REPORTS if "bill" in name
 }
+MEANS = ("avg_order_revenue", "seller_target_share")
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
 
@@ -28,7 +29,7 @@ def test_reports_use_equi_joins_in_the_jvm_and_skip_unneeded_text(plan, name):
     assert ("bill_raw_text" in text) == (name in TEXT_READERS)
 
 
-@pytest.mark.parametrize("name", ["avg_order_revenue", "seller_target_share", "revenue_cube"])
+@pytest.mark.parametrize("name", [*MEANS, *(f"{name}_shuffle" for name in MEANS), "revenue_cube"])
 def test_orders_are_summed_before_they_are_joined(plan, name):
     text = plan(name)
     assert text.index("SortMergeJoin") < text.index("partial_sum(num_pieces_sold")
