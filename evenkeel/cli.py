@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from enum import Enum
 
@@ -15,9 +15,9 @@ from evenkeel.jobs import Job, find_jobs
 from evenkeel.session import get_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, and show, explain or save its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, n_rows, save_path, explain = map(options.pop, ("job", "show", "save", "explain"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("evenkeel").setLevel(logging.INFO)
@@ -30,11 +30,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(n_rows, truncate=80)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="evenkeel", description="Sales analytics on Spark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, by default for the sales jobs."""
+    parser = argparse.ArgumentParser(prog="evenkeel", description="Run one job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)

@@ -7,6 +7,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,12 +24,16 @@ def find_jobs() -> dict[str, Job]:
     for package_name in JOB_PACKAGES:
         package = importlib.import_module(f"evenkeel.{package_name}")
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(entry.name)).items():
-                if _is_job(member) and member.__module__ == entry.name:
-                    jobs[name] = member
+            jobs |= jobs_of(importlib.import_module(entry.name))
     return jobs
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines."""
+    jobs = filter(_is_job, vars(module).values())
+    return {job.__name__: job for job in jobs if job.__module__ == module.__name__}
+
+
 def _is_job(member: object) -> bool:
     return (
         inspect.isfunction(member)
