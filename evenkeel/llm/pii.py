@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from evenkeel.llm.boosting import Tree, fit_trees, probability
 from evenkeel.llm.calibration import DEFAULT_THRESHOLD, best_thresholds
 from evenkeel.llm.pii_candidates import KINDS, candidates, features
-from evenkeel.llm.samples import bounded_sample, fold
+from evenkeel.llm.samples import bounded_sample, is_held_out
 from evenkeel.llm.spans import let, redact, running
 from evenkeel.plans.lineage import materialize
 
@@ -45,7 +45,7 @@ def fit_pii_model(
     is_true = F.exists("spans", lambda span: _extent(span) == _extent(rows.found))
     examples = materialize(
         rows.select(
-            (fold(rows.text) == 0).alias("held_out"),
+            is_held_out(rows.text).alias("held_out"),
             "found.kind",
             features(rows.found).alias("features"),
             F.coalesce(is_true.cast("int"), F.lit(0)).alias("label"),

@@ -43,9 +43,11 @@ _HARMLESS = (
     "%.%.%#|%.##.####.###|%##.9##.###.%#|1#:3#:4#|19##-20##|20## 20## 20##|%# ### ###|%#####|%#"
     "|978-%-####-####-#|16###########|%# %# %# %# %#|^^##^^^^####|+%.##|%##.####|%###|+%# ###"
     "|%#.######|20##-0%-1# 1#:3#|%#######-%###-%###|%###################%#"
+    "|~~~~~~ at %#.%##.9##.%#|~~~~~~~~~ at %##.9##.%##.%##|~~~~ at ~~~~~~.##|~~~~~~~ at %#.##"
 )
 
-_PLAIN_LEADS = "|see|and then|it was|on|under|we have|by|Lorem ipsum.|from|use|lot 90210"
+_PLAIN_LEADS = "|see|and then|it was|on|under|we have|by|Lorem ipsum.|from|use"
+_NUMERIC_LEADS = "lot 90210|room 7781|10115"
 _JOINTS = " | |: | is | no. | = |\n"
 _TAILS = "|.| today|, and so on|.\nThe end|)| or later| %###################| %##.9##.###.%##"
 
@@ -55,6 +57,7 @@ def starter_annotations(spark: SparkSession, n_rows: int = 8000) -> DataFrame:
     cases = [(None, _HARMLESS, f"{_PLAIN_LEADS}|{CUES['other']}")] * 6
     for kind, templates in _EVIDENT.items():
         cases += [(kind, templates, _PLAIN_LEADS), (kind, templates, CUES.get(kind, "at"))]
+        cases += [(kind, templates, _NUMERIC_LEADS)]
     for kind, templates in _AMBIGUOUS.items():
         cases += [(kind, templates, CUES[kind]), (None, templates, _PLAIN_LEADS)]
         cases += [(None, templates, CUES["other"])]

@@ -13,15 +13,15 @@ from evenkeel.llm.html_text import extract_main_text
 from evenkeel.llm.mixing import plan_mix
 from evenkeel.llm.pii_candidates import RULE_KINDS
 from evenkeel.llm.pii_examples import starter_annotations
-from evenkeel.llm.samples import fold
+from evenkeel.llm.samples import is_held_out
 from evenkeel.llm.simhash import near_duplicate_groups
 from evenkeel.llm.spans import span_list
 from evenkeel.llm.tables import (
     read_benchmark,
     read_documents,
     read_embeddings,
-    read_labels,
     read_pages,
+    read_training_labels,
 )
 from evenkeel.llm.token_counts import length_histogram
 from evenkeel.llm.toxicity import flag_toxic
@@ -82,34 +82,21 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, from a model that has not seen the held-out labels."""
-    score = quality.quality_score("text", quality_model(spark, data_dir))
-    scores = read_documents(spark, data_dir).select("doc_id", score.alias("score"))
+    docs = read_documents(spark, data_dir)
+    model = quality.fit_quality_model(docs, read_training_labels(spark, data_dir))
+    scores = docs.select("doc_id", quality.quality_score("text", model).alias("score"))
     return scores.select(*_prediction(quality.MIN_SCORE))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score, judged both at 0.5 and at its language's threshold."""
-    scores = flag_toxic(read_documents(spark, data_dir), _training_labels(spark, data_dir))
+    scores = flag_toxic(read_documents(spark, data_dir), read_training_labels(spark, data_dir))
     return scores.select(*_prediction(DEFAULT_THRESHOLD), "threshold", "flagged")
 
 
-def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
-    """The quality model of a data folder, fitted without the held-out labels."""
-    docs = read_documents(spark, data_dir)
-    return quality.fit_quality_model(docs, _training_labels(spark, data_dir))
-
-
-def _is_held_out() -> Column:
-    return fold(F.col("doc_id")).eqNullSafe(0)
-
-
-def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_labels(spark, data_dir).where(~_is_held_out())
-
-
 def _prediction(threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return ["doc_id", _is_held_out().alias("held_out"), "score", predicted]
+    return ["doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted]
 
 
 def _span_report(docs: DataFrame, spans: Column, rule_kinds: Sequence[str]) -> DataFrame:

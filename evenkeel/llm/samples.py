@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from evenkeel.functions.draws import DEFAULT_SEED, random_fraction
 from evenkeel.plans.lineage import materialize
 
-N_FOLDS = 5
+_N_FOLDS = 5
 
 
-def fold(doc_id: Column) -> Column:
-    """The document's fold, from 0 to ``N_FOLDS`` - 1; null for a null id."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % N_FOLDS
+def is_held_out(identity: Column) -> Column:
+    """Whether a row is in the fifth that is kept for evaluation; false for null."""
+    return (F.crc32(identity.cast("string").cast("binary")) % _N_FOLDS).eqNullSafe(0)
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, *identity: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """The corpus tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from evenkeel.llm.samples import is_held_out
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -15,6 +18,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
+def read_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from: all but the held-out fifth."""
+    return read_labels(spark, data_dir).where(~is_held_out(F.col("doc_id")))
+
+
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """``item_id`` and ``text`` of the test items that must stay out of the training data."""
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")

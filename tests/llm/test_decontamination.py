@@ -91,7 +91,7 @@ def test_spans_short_items_and_odd_items(spark):
 
 def test_sample_documents_with_an_item_are_the_contaminated_ones(spark, sample_dir):
     def spelled(row):
-        return f" {' '.join(re.findall(r'[^\W_]+', row['text'].lower()))} "
+        return " ".join(["", *re.findall(r"[^\W_]+", row["text"].lower()), ""])
 
     items = list(map(spelled, table_rows(sample_dir, "benchmark")))
     texts = {row["doc_id"]: spelled(row) for row in table_rows(sample_dir, "documents")}

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
-from evenkeel.llm.tables import DOCUMENT_COLUMNS
+from evenkeel.llm.quality import fit_quality_model
+from evenkeel.llm.tables import DOCUMENT_COLUMNS, read_documents, read_labels
 from evenkeel.plans.lineage import materialize
 from tests.llm.corpus import document_rows, table_rows
 
@@ -26,10 +27,11 @@ def test_each_stage_removes_or_changes_what_it_is_for(spark, sample_dir, tmp_pat
     }
     numbered = [*enumerate(clean), *planted.items()]
     rows = [(n, text, "en", f"s{n % 3}", len(text)) for n, text in numbered]
+    model = fit_quality_model(read_documents(spark, sample_dir), read_labels(spark, sample_dir))
+    monkeypatch.setattr(corpus_pipeline, "fit_quality_model", lambda *_: model)
     document_rows(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    (tmp_path / "benchmark.parquet").symlink_to(Path(sample_dir, "benchmark.parquet"))
-    model = corpus_pipeline.quality_model(spark, sample_dir)
-    monkeypatch.setattr(corpus_pipeline, "quality_model", lambda *_: model)
+    for name in ("benchmark.parquet", "labels.parquet"):
+        (tmp_path / name).symlink_to(Path(sample_dir, name))
     stored = []
     monkeypatch.setattr(
         corpus_pipeline, "materialize", lambda docs: stored.append(materialize(docs)) or stored[-1]
