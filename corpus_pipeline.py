@@ -3,24 +3,32 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder for
 labels and benchmark. It returns the columns of the documents table; other columns are left behind.
 An empty table passes through every stage.
+
+    python corpus_pipeline.py run DATA_DIR --save OUTPUT_DIR
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.cli import main
 from evenkeel.llm.credentials import fit_secret_model, redact_secrets
 from evenkeel.llm.decontamination import drop_contaminated
 from evenkeel.llm.mixing import mix_sources
-from evenkeel.llm.quality import drop_low_quality
-from evenkeel.llm.queries import quality_model
+from evenkeel.llm.quality import drop_low_quality, fit_quality_model
 from evenkeel.llm.simhash import drop_near_duplicates
-from evenkeel.llm.tables import DOCUMENT_COLUMNS, read_benchmark, read_documents
+from evenkeel.llm.tables import (
+    DOCUMENT_COLUMNS,
+    read_benchmark,
+    read_documents,
+    read_training_labels,
+)
 from evenkeel.plans.lineage import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier, fitted on the folder's labels, rejects. Null and blank texts go."""
-    return drop_low_quality(docs.select(*DOCUMENT_COLUMNS), quality_model(spark, sf_dir))
+    model = fit_quality_model(read_documents(spark, sf_dir), read_training_labels(spark, sf_dir))
+    return drop_low_quality(docs.select(*DOCUMENT_COLUMNS), model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
