@@ -9,7 +9,6 @@ import itertools
 import math
 import re
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -71,6 +70,11 @@ _IDENTIFIER_PAIRS = {
 }
 _PRIOR_PAIR_COUNT = 1000
 
+# An assignment needs one of these stems. All else lies in a run of 16 or more token characters.
+_KEYWORD_STEMS = (b"passw", b"secret", b"token", b"api")
+_IS_TOKEN_BYTE = bytes(chr(code) in "".join(_CLASSES) for code in range(256))
+_LONG_RUN = re.compile(b"\1" * 16 + b"\1*")
+
 # A token's first character is scored as if it followed this one.
 _START = "."
 
@@ -130,9 +134,9 @@ def secret_spans(
     """
 
     def spans(text: str) -> list[tuple]:
-        matches = _rule_matches(text)
+        matches, candidates = _scan(text)
         found = [(*match, None) for match in matches]
-        for candidate in _candidates(text, matches):
+        for candidate in candidates:
             log_odds, kind = model.best_format(candidate[0])
             if log_odds >= min_log_odds:
                 found.append((f"{kind}_format", *candidate.span(), candidate.start(), log_odds))
@@ -150,27 +154,33 @@ def redact_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     return docs.withColumn("text", redact(F.col("text"), values))
 
 
-def _rule_matches(text: str) -> list[tuple[str, int, int, int]]:
-    return [
+def _scan(text: str) -> tuple[list[tuple[str, int, int, int]], list[re.Match]]:
+    """The rules' matches, and the candidates that they do not cover.
+
+    Byte searches, which are many times faster than patterns, first find where a match is possible.
+    """
+    letters = text.encode("ascii", "replace").lower()
+    runs = [run.span() for run in _LONG_RUN.finditer(letters.translate(_IS_TOKEN_BYTE))]
+    stretches = {"assign": [(0, len(text))] if any(s in letters for s in _KEYWORD_STEMS) else []}
+    matches = [
         (kind, *match.span(), match.start(1))
         for kind, (pattern, least_length) in RULES.items()
-        for match in re.finditer(pattern, text)
+        for stretch in stretches.get(kind, runs)
+        for match in re.compile(pattern).finditer(text, *stretch)
         if len(match[1]) >= least_length
     ]
-
-
-def _candidates(text: str, matches: list[tuple[str, int, int, int]]) -> Iterator[re.Match]:
     is_covered = bytearray(len(text))
     for _, start, end, _ in matches:
         is_covered[start:end] = b"\1" * (end - start)
-    return (token for token in _CANDIDATE.finditer(text) if is_covered.count(0, *token.span()))
+    tokens = (token for run in runs for token in _CANDIDATE.finditer(text, *run))
+    return matches, [token for token in tokens if is_covered.count(0, *token.span())]
 
 
 def _tokens(text: str) -> list[tuple[str | None, str]]:
     """The values that the rules find, with their kind, and the other candidates, without."""
-    matches = _rule_matches(text)
+    matches, candidates = _scan(text)
     secrets = [(kind, text[value_start:end]) for kind, _, end, value_start in matches]
-    return secrets + [(None, token[0]) for token in _candidates(text, matches)]
+    return secrets + [(None, token[0]) for token in candidates]
 
 
 def _specimens(spark: SparkSession) -> DataFrame:
