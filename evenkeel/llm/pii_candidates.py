@@ -5,6 +5,7 @@ length or overflow the stack.
 """
 
 import operator
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -38,11 +39,15 @@ def _is_card(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Generator:
-    """A pattern that proposes spans of one kind. Those that its ``rule`` confirms always count."""
+    """A pattern that proposes spans of one kind. Those that its ``rule`` confirms always count.
+
+    ``needs`` is a cheaper pattern that occurs in every match, so other texts can be skipped.
+    """
 
     kind: str
     pattern: str
     rule: Callable[[Column], Column] = lambda value: F.lit(False)
+    needs: str = r"\d"
 
 
 GENERATORS = (
@@ -50,6 +55,7 @@ GENERATORS = (
         "email",
         r"(?:\G|(?<![\w.%+-]))[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         lambda value: F.lit(True),
+        needs="@",
     ),
     Generator(
         "ip",
@@ -58,7 +64,11 @@ GENERATORS = (
     ),
     Generator("card", r"\d(?:[ -]?\d)++", _is_card),
     Generator("phone", r"\+\d[ ().\d-]+\d", lambda value: _count(value, r"\d").between(9, 15)),
-    Generator("email", rf"(?<![\w.%+-])[\w.%+-]++(?i:{_AT}[\w-]++(?:{_DOT}[\w-]++)++)"),
+    Generator(
+        "email",
+        rf"(?<![\w.%+-])[\w.%+-]++(?i:{_AT}[\w-]++(?:{_DOT}[\w-]++)++)",
+        needs=rf"[aA@](?i)t?(?<=[\[({{ ]at| @)[\])}} ] ?[\w-]++{_DOT}[\w-]",
+    ),
     Generator("phone", r"(?<![\w+])(?:\+?\d{1,3}[ .-])?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}\b"),
     Generator("phone", r"(?<![\w+])(?:\(\d{2,5}\)|\d{2,5})(?:[ ./-]?\d{2,4}){2,4}\b"),
     Generator("card", r"(?<!\d)\d{4}([ .-]?)\d{4,6}\1\d{4,5}(?:\1\d{3,4})?(?!\d)"),
@@ -91,10 +101,11 @@ _SHAPES = (r"^\+", r"^\(?0", "^[3-6]", r"\d{5}", "::", r"^(?:19|20)\d\d\b|\b(?:1
 
 def candidates(text: Column) -> Column:
     """Every generator's leftmost non-overlapping matches, with their ``value`` and surroundings."""
-    matches = [_matches(text, number) for number in range(len(GENERATORS))]
-    emails = [found for found, source in zip(matches, GENERATORS) if source.kind == "email"]
-    numbers = [found for found, source in zip(matches, GENERATORS) if source.kind != "email"]
-    return F.concat(*emails, F.when(text.rlike(r"\d"), F.concat(*numbers)).otherwise(F.array()))
+    by_need = defaultdict(list)
+    for number, generator in enumerate(GENERATORS):
+        by_need[generator.needs].append(_matches(text, number))
+    found = (F.when(text.rlike(need), F.concat(*matches)) for need, matches in by_need.items())
+    return F.concat(*(matches.otherwise(F.array()) for matches in found))
 
 
 def features(candidate: Column) -> Column:
