@@ -28,6 +28,9 @@ HASH_SEED = 42
 # The half ball has 2,081 variants for a distance of 4, and 43,745 for 5.
 _LARGEST_DISTANCE = 4
 
+# What tells rows apart even if their ids are null or repeated.
+_IDENTITY = ["id_hash", "row_hash"]
+
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The text's fingerprint: a long with the bits that are set in over half its shingle hashes.
@@ -70,19 +73,19 @@ def drop_near_duplicates(
     rows that share an id, and of repeated rows one stays.
     """
     hashable = (f"`{name.replace('`', '``')}`" for name, kind in docs.dtypes if "map<" not in kind)
-    rank = F.struct(
-        F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(*hashable).alias("content")
-    ).alias("rank")
-    prints = materialize(docs.select(rank, simhash("text", shingle_words).alias("node")))
-    groups = _groups(prints.select("rank.doc_id", "node"), max_distance).select("node", "group")
+    identity = F.xxhash64("doc_id").alias("id_hash"), F.xxhash64(*hashable).alias("row_hash")
+    node = simhash("text", shingle_words).alias("node")
+    prints = materialize(docs.select("doc_id", *identity, node))
+    groups = _groups(prints, max_distance).select("node", "group")
     winners = (
         lookup(prints, groups, "node", "left")
         .groupBy(F.coalesce("group", "node"))
-        .agg(F.min("rank").alias("rank"))
+        .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", *_IDENTITY)).alias("winner"))
+        .select("winner.*")
     )
     # Repeated rows are merged before the one shuffle of the texts, which the join then reuses.
-    rows = docs.select(rank, F.struct("*").alias("row")).dropDuplicates(["rank"])
-    return rows.join(winners.select("rank"), "rank").select("row.*")
+    rows = docs.select(*identity, F.struct("*").alias("row")).dropDuplicates(_IDENTITY)
+    return rows.join(winners, _IDENTITY).select("row.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
