@@ -2,4 +2,8 @@
 
 Each module holds one operator on DataFrames. ``queries`` applies them to a data folder, and
 ``README.md`` in this folder is the guide.
+
+All operators take texts of any length whole, and turn an empty table into an empty result. Those
+that return a report ignore extra columns, whatever their names; those that filter or rewrite rows
+keep them. Nulls, ties and repeated rows are described at each operator.
 """

@@ -130,7 +130,7 @@ def secret_spans(
 
     Every match of ``RULES`` is one, with null odds; matches of different rules may overlap. Added
     to them are the candidates that no match covers and a format accepts, as ``<kind>_format``.
-    Null and empty texts have no spans.
+    Formats that tie go to the later name. Null and empty texts have no spans.
     """
 
     def spans(text: str) -> list[tuple]:
@@ -146,7 +146,11 @@ def secret_spans(
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
-    """Every row of ``docs``, with ``[SECRET]`` for each secret value in ``text``. Null stays."""
+    """Every row of ``docs``, with ``[SECRET]`` for each secret value in the whole ``text``.
+
+    Overlapping secrets become one marker. Null and empty texts, repeated rows and all other columns
+    stay as they are, and an empty table stays empty.
+    """
     values = F.transform(
         secret_spans("text", model),
         lambda span: span.withField("start", span.value_start).withField("kind", F.lit("secret")),

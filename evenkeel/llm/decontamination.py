@@ -56,7 +56,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     Each has its ``item_id`` and the ``similarity``, ``start`` and ``end`` (in code points) of its
     best window, the first among equals. Case and punctuation are ignored. An item with fewer words
     than a shingle matches only a text of just those words. Null and wordless texts and items match
-    nothing, and a repeated item counts once.
+    nothing, and a repeated item counts once. Repeated rows and all other columns stay as they are.
+    An empty benchmark leaves every row clean, and an empty table stays empty.
     """
     leaks = F.array().cast(from_arrow_type(_LEAKS))
     for number, index in enumerate(_indexes(benchmark, rule)):

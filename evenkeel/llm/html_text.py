@@ -32,14 +32,18 @@ _PUNCTUATION = re.compile(r"[.,;:!?،؛؟।、。，；：！？]")
 def main_text(html: Column | str, threshold: float = THRESHOLD) -> Column:
     """The content blocks in page order, one per line, with references decoded and spaces folded.
 
-    A path is content if it scores at least ``threshold`` times the best one. The result is empty
-    for a null page, and for one that has nothing but declared furniture or links.
+    A path is content if it scores at least ``threshold`` times the best one, so tied paths all
+    stay. The result is empty for a null page, and for one with only declared furniture or links.
     """
     return map_texts(html, lambda pages: [extract(page, threshold) for page in pages], pa.string())
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Every row of ``pages`` without ``html``. ``text`` and ``n_chars`` are added or replaced."""
+    """Every row of ``pages`` without ``html``. ``text`` and ``n_chars`` are added or replaced.
+
+    Pages of any length and depth are read whole, and a null or empty one gives the empty text.
+    Repeated rows and all other columns stay as they are, and an empty table stays empty.
+    """
     extracted = pages.withColumn("text", main_text("html", threshold)).drop("html")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -81,7 +81,11 @@ def pii_spans(text: Column, model: PiiModel) -> Column:
 
 
 def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
-    """Every row of ``docs``, with a marker such as ``[EMAIL]`` for each span. Null stays null."""
+    """Every row of ``docs``, with a marker such as ``[EMAIL]`` for each span of the whole ``text``.
+
+    Overlapping spans become one marker. Null and empty texts, repeated rows and all other columns
+    stay as they are, and an empty table stays empty.
+    """
     return docs.withColumn("text", redact(F.col("text"), pii_spans(F.col("text"), model)))
 
 

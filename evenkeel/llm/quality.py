@@ -108,7 +108,10 @@ def quality_score(text: Column | str, model: QualityModel) -> Column:
 def drop_low_quality(
     docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text scores at least ``min_score``."""
+    """The rows of ``docs``, with all their columns, whose text scores at least ``min_score``.
+
+    Null and blank texts go, repeated rows stay or go together, and an empty table stays empty.
+    """
     return docs.where(quality_score(F.col("text"), model) >= min_score)
 
 

@@ -52,7 +52,8 @@ def length_histogram(docs: DataFrame, tokenizer_file: str | None = None) -> Data
     ``n_docs`` have that length. ``docs_at_least`` have it or more, and hold ``tokens_at_least``.
     ``truncated_tokens`` is the size of the corpus with every text cut to that length, and
     ``share_at_most`` the share of texts that fit. ``total_docs`` and ``total_tokens`` are on every
-    row. Repeated rows count each time, and null and empty texts have the length 0.
+    row. Repeated rows count each time, and null and empty texts have the length 0. Texts are
+    encoded whole, and no other column is read.
     """
     lengths = docs.select(token_count("text", tokenizer_file).alias("n_tokens"))
     counts = materialize(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))

@@ -97,7 +97,9 @@ def flag_toxic(docs: DataFrame, labels: DataFrame, training: Training = Training
 
     Seven eighths of the labels fit the model. The rest set the thresholds, since the model is less
     sure of languages with few examples. A null language, and one without labels, gets 0.5. Repeated
-    rows stay repeated, and a score equal to the threshold is flagged.
+    rows stay repeated, and a score equal to the threshold is flagged. Null and wordless texts score
+    0, and a row with a null id is scored like any other. Extra columns are ignored, and an empty
+    table gives no rows.
     """
     calibrates = F.pmod(F.xxhash64("doc_id"), F.lit(8)) == 0
     model = fit_toxicity_model(docs, labels.where(~calibrates), training)

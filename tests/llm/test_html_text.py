@@ -7,8 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from evenkeel.cli import main
+from evenkeel.jobs import jobs_of
+from evenkeel.llm import queries
 from evenkeel.llm.html_text import extract, extract_main_text
-from evenkeel.llm.queries import page_texts
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import prose, table_rows, with_clashing_columns
 
@@ -73,7 +75,7 @@ def test_broken_markup_gives_trimmed_lines(pieces):
     assert all(line == line.strip() != "" for line in extract("".join(pieces)).splitlines())
 
 
-def test_sample_pages_give_their_articles(spark, sample_dir):
+def test_the_command_line_saves_the_articles_of_the_sample_pages(spark, sample_dir, tmp_path):
     def expected(page):
         article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
         blocks = re.split("</?(?:p|h1|br)>", article)
@@ -81,7 +83,9 @@ def test_sample_pages_give_their_articles(spark, sample_dir):
         text = "\n".join(filter(None, lines))
         return page["page_id"], page["url"], text, len(text)
 
-    assert_same_rows(page_texts(spark, sample_dir), map(expected, table_rows(sample_dir, "pages")))
+    main(["page_texts", sample_dir, "--save", str(tmp_path / "out")], jobs_of(queries))
+    saved = spark.read.parquet(str(tmp_path / "out"))
+    assert_same_rows(saved, map(expected, table_rows(sample_dir, "pages")))
 
 
 def test_odd_rows_and_an_empty_table(spark):
