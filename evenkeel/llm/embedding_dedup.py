@@ -31,6 +31,7 @@ _CELL = [*_SPACE, "block", "cell"]
 
 # A vector reaches several cells, so a grid needs more cells than its label has tiles.
 _CELLS_PER_TILE = 3
+_MAX_TILE_GROWTH = 16
 
 _Geometry = Callable[[int, int], Subspaces]
 
@@ -47,9 +48,11 @@ def embedding_duplicates(
     ``embedding`` is at least ``min_cosine``. A null label links with nothing, nor does a vector
     that is null, empty or zero or has a null or non-finite component. ``component_id`` is the
     smallest id that can be reached, and that row is ``kept``. Repeated rows are copies of each
-    other. A row with a null id links like any other, and is never kept.
+    other. A row with a null id links like any other, and is never kept. Extra columns are ignored,
+    and an empty table gives no rows.
 
-    ``block_dims`` (a power of two) and ``tile_rows`` change the work, not the result.
+    ``block_dims`` (a power of two) and ``tile_rows`` change the work, not the result. A task holds
+    two tiles, which grow to at most 16 times ``tile_rows`` in the largest labels.
     """
     if not -1 <= min_cosine <= 1 or block_dims.bit_count() != 1:
         raise ValueError("min_cosine must be from -1 to 1, and block_dims a power of two")
@@ -88,11 +91,16 @@ def _is_comparable(vector: Column) -> Column:
 
 def _tile_pairs(distinct: DataFrame, geometry: _Geometry, tile_rows: int) -> DataFrame:
     """Each vector once for every cell that it reaches and every tile of that cell."""
-    n_cells = F.ceil(F.count("*") * _CELLS_PER_TILE / tile_rows).alias("n_cells")
-    sized = lookup(distinct, materialize(distinct.groupBy(_SPACE).agg(n_cells)), _SPACE)
+    # Larger tiles mean fewer copies, which matters more as a label grows.
+    growth = F.least(F.ceil(F.sqrt(F.count("*") / tile_rows) / 8), F.lit(_MAX_TILE_GROWTH))
+    sizes = distinct.groupBy(_SPACE).agg(
+        (growth * tile_rows).alias("tile_rows"),
+        F.ceil(F.count("*") * _CELLS_PER_TILE / (growth * tile_rows)).alias("n_cells"),
+    )
+    sized = lookup(distinct, materialize(sizes), _SPACE)
     placed = materialize(sized.drop("digest", "first_id").withColumn("cells", _cells(geometry)))
     members = placed.select("*", F.inline("cells")).drop("cells")
-    n_tiles = F.ceil(F.count("*") / tile_rows).alias("n_tiles")
+    n_tiles = F.ceil(F.count("*") / F.max("tile_rows")).alias("n_tiles")
     crowded = materialize(members.groupBy(_CELL).agg(n_tiles).where("n_tiles > 1"))
     n_tiles = F.coalesce("n_tiles", F.lit(1))
     return (
@@ -100,7 +108,7 @@ def _tile_pairs(distinct: DataFrame, geometry: _Geometry, tile_rows: int) -> Dat
         .withColumn("tile", F.pmod(F.xxhash64("node"), n_tiles))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        .drop("other", "n_tiles")
+        .drop("other", "n_tiles", "tile_rows")
     )
 
 
@@ -136,12 +144,12 @@ def _search(members: DataFrame, geometry: _Geometry) -> DataFrame:
         tile = space.tile(_matrix(rows["embedding"].combine_chunks()))
         nodes, copies, tiles = (rows[name].to_numpy() for name in ("node", "n_copies", "tile"))
         low, high = np.flatnonzero(tiles == first["low"]), np.flatnonzero(tiles == first["high"])
-        sides = (tile, tile) if first["low"] == first["high"] else (tile[low], tile[high])
-        i, j = space.links(*sides, first["block"], first["cell"])
-        one, other = np.concatenate([low[i], high[j]]), np.concatenate([high[j], low[i]])
-        n_near = np.bincount(one, copies[other], len(nodes)).astype(np.int64)
-        neighbours = nodes[smallest_reachable(low[i], high[j], len(nodes))]
-        found = pa.table({"node": nodes, "n_near": n_near, "neighbour": neighbours})
+        right = None if first["low"] == first["high"] else high
+        n_near, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+        for i, j in space.links(tile, low, right, first["block"], first["cell"]):
+            np.add.at(n_near, np.concatenate([i, j]), copies[np.concatenate([j, i])])
+            roots = smallest_reachable(roots[i], roots[j], len(nodes))[roots]
+        found = pa.table({"node": nodes, "n_near": n_near, "neighbour": nodes[roots]})
         return found.filter(n_near > 0)
 
     pair = [*_CELL, "low", "high"]

@@ -13,13 +13,13 @@ from statistics import NormalDist
 
 import numpy as np
 
-from evenkeel.llm.arrays import expand_ranges, scramble
+from evenkeel.llm.arrays import expand_ranges, scramble, slabs
 
 # The length of a unit vector in whole-number coordinates.
 _UNIT = 2.0**20
 
 _N_ROTATIONS = 3
-_LARGEST_GRID = 2**40
+_SWEEP_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -29,9 +29,6 @@ class Tile:
     vectors: np.ndarray
     blocks: np.ndarray
 
-    def __getitem__(self, rows: np.ndarray) -> "Tile":
-        return Tile(self.vectors[rows], self.blocks[rows])
-
 
 class Subspaces:
     """The blocks for vectors of one length, and a grid of about ``n_cells`` in each block."""
@@ -43,7 +40,7 @@ class Subspaces:
         self.n_blocks = self.padded_dims // self.block_dims
         reach = _UNIT * math.sqrt(2 - 2 * threshold) + math.sqrt(self.padded_dims) + 1
         self.budget = reach**2 / self.n_blocks
-        self._borders = self._cut_axes(min(n_cells, _LARGEST_GRID))
+        self._borders = self._cut_axes(n_cells)
 
     def tile(self, vectors: np.ndarray) -> Tile:
         """Rotate finite, non-zero vectors. A row's result does not depend on the other rows."""
@@ -76,29 +73,48 @@ class Subspaces:
                 rows, cells, used = rows[owner][near], cells[near], used[near]
             yield block, rows, cells
 
-    def links(self, left: Tile, right: Tile, block: int, cell: int) -> tuple[np.ndarray, ...]:
-        """The rows of the verified pairs that this cell owns. A tile meets itself only once.
+    def links(
+        self, tile: Tile, left: np.ndarray, right: np.ndarray | None, block: int, cell: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of the verified pairs of ``left`` and ``right`` rows that this cell owns.
+
+        Without ``right``, the left rows pair with each other. A sweep along the block's last axis,
+        which the grid cuts least, compares only rows that lie within the radius on that axis.
+        """
+        x, radius, is_alone = tile.blocks[:, block, -1], math.sqrt(self.budget) + 1, right is None
+        left = left[np.argsort(x[left])]
+        right = left if is_alone else right[np.argsort(x[right])]
+        for slab in slabs(len(left), _SWEEP_ROWS):
+            rows = left[slab]
+            first, last = np.searchsorted(x[right], [x[rows[0]] - radius, x[rows[-1]] + radius])
+            others = right[slab.start if is_alone else first : last]
+            close = self._in_budget(tile, rows, others, block)
+            close = np.triu(close, 1) if is_alone else close
+            yield self._owned(tile, rows, others, close, block, cell)
+
+    def _owned(
+        self, tile: Tile, left: np.ndarray, right: np.ndarray, close: np.ndarray, *place: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``close`` candidates that belong to this block and cell and pass the cosine.
 
         Of the blocks in which a pair is a candidate the first owns it, and there the cell of its
         midpoint. That forms the union of all blocks' candidates without listing any of them.
         """
-        close = self._in_budget(left, right, block)
-        if left is right:
-            close = np.triu(close, 1)
-        left_rows, right_rows = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
-        left, right, close = left[left_rows], right[right_rows], close[left_rows][:, right_rows]
+        block, cell = place
+        has_left, has_right = close.any(axis=1), close.any(axis=0)
+        left, right, close = left[has_left], right[has_right], close[has_left][:, has_right]
         for earlier in range(block):
-            close &= ~self._in_budget(left, right, earlier)
-        norms = np.outer(_norms(left.vectors), _norms(right.vectors))
-        i, j = np.nonzero(close & (left.vectors @ right.vectors.T / norms >= self.threshold))
-        cells = np.zeros_like(i)
+            close &= ~self._in_budget(tile, left, right, earlier)
+        x, y = tile.vectors[left], tile.vectors[right]
+        i, j = np.nonzero(close & (x @ y.T / np.outer(_norms(x), _norms(y)) >= self.threshold))
+        left, right, cells = left[i], right[j], np.zeros_like(i)
         for axis, borders in enumerate(self._borders):
-            midpoint = (left.blocks[i, block, axis] + right.blocks[j, block, axis]) / 2
+            midpoint = (tile.blocks[left, block, axis] + tile.blocks[right, block, axis]) / 2
             cells = cells * (len(borders) - 1) + _step(borders, midpoint)
-        return left_rows[i[cells == cell]], right_rows[j[cells == cell]]
+        return left[cells == cell], right[cells == cell]
 
-    def _in_budget(self, left: Tile, right: Tile, block: int) -> np.ndarray:
-        x, y = left.blocks[:, block], right.blocks[:, block]
+    def _in_budget(self, tile: Tile, left: np.ndarray, right: np.ndarray, block: int) -> np.ndarray:
+        x, y = tile.blocks[left, block], tile.blocks[right, block]
         return 2 * x @ y.T - (y * y).sum(axis=1) >= (x * x).sum(axis=1)[:, None] - int(self.budget)
 
     def _cut_axes(self, n_cells: int) -> list[np.ndarray]:
