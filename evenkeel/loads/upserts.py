@@ -40,8 +40,9 @@ class LatestOrders:
         self.table = SnapshotTable(spark, path, ORDER, "order_id", combine=latest)
 
     def merge(self, load: DataFrame) -> None:
-        """Insert new orders and replace older versions, in one commit."""
-        self.table.merge(load.select(*ORDER.names))
+        """Insert new orders and replace older versions, in one commit; none for an empty load."""
+        if not load.isEmpty():
+            self.table.merge(load.select(*ORDER.names))
 
     def read(self) -> DataFrame:
         """One row per order id."""
@@ -67,7 +68,8 @@ class Catalog:
     def merge(self, updates: DataFrame) -> None:
         """Apply inserts, updates and removals. Rows without a product or a day are ignored."""
         dated = updates.where(all_known("product_id", "valid_from"))
-        self.table.merge(dated.select(*PRODUCT_UPDATE.names))
+        if not dated.isEmpty():
+            self.table.merge(dated.select(*PRODUCT_UPDATE.names))
 
     def read(self) -> DataFrame:
         """The listed products, each with the ``last_update_id`` that changed it."""

@@ -92,8 +92,9 @@ class Salting:
         width = n_partitions or shuffle_width(fact.sparkSession)
         if ROW_TAG in fact.columns:
             fact = fact.where(F.col(ROW_TAG) % _ROWS_PER_SAMPLED_ROW == 0)
-        counts = fact.groupBy(*keys).agg(F.count("*").alias(_N_ROWS))
-        partitions_filled = F.try_divide(F.col(_N_ROWS) * width, fact.agg(F.count("*")).scalar())
+        # Without null keys, both uses of the counts have one plan and so share one scan.
+        counts = fact.where(all_known(*keys)).groupBy(*keys).agg(F.count("*").alias(_N_ROWS))
+        partitions_filled = F.col(_N_ROWS) * width / counts.agg(F.sum(_N_ROWS)).scalar()
         n_salts = F.ceil(partitions_filled * _SHARES_PER_PARTITION).cast("int")
         hot = counts.where(partitions_filled >= _HOT_PARTITION_SHARE)
         return cls(keys, hot.select(*keys, n_salts.alias(_N_SALTS)))

@@ -44,7 +44,8 @@ def repeated_digests(orders: DataFrame) -> DataFrame:
 
 def spell_out_fingerprints(digests: DataFrame, orders: DataFrame) -> DataFrame:
     """``hashed_bill`` and ``cnt`` for stored rows of ``repeated_digests``."""
-    return _with_text(digests, with_hashed_bill(orders), "hashed_bill").select("hashed_bill", "cnt")
+    likely = with_hashed_bill(likely_matches(orders, digests, "order_id"))
+    return _with_text(digests, likely, "hashed_bill").select("hashed_bill", "cnt")
 
 
 def hashed_bills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def reused_bill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("n_orders") > 1)
     )
-    return _with_text(reused, orders, "bill_raw_text").select(
+    return _with_text(reused, likely_matches(orders, reused, "order_id"), "bill_raw_text").select(
         "bill_raw_text", "n_orders", F.col("order_id").alias("first_order_id"), "mixed_parity"
     )
 
@@ -116,7 +117,6 @@ def bill_hash_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_text(digests: DataFrame, orders: DataFrame, text: str) -> DataFrame:
-    """Add to each ``digest`` its ``text``, taken from the order that its ``order_id`` names."""
-    likely = likely_matches(orders, digests, "order_id")
-    texts = likely.select(text_digest(F.col(text)).alias("digest"), text).dropDuplicates(["digest"])
+    """Add to each ``digest`` its ``text``, from a few orders that include one with that text."""
+    texts = orders.select(text_digest(F.col(text)).alias("digest"), text).dropDuplicates(["digest"])
     return texts.join(digests, "digest")

@@ -91,7 +91,7 @@ class SnapshotTable:
         last = self._last_commit()
         if batch_id is not None and batch_id <= last.last_batch_id:
             logger.info("%s already holds batch %d", self._path, batch_id)
-        elif not changes.isEmpty():
+        else:
             self._commit(last, self._combine(changes), last.segments, batch_id)
 
     def compact(self) -> None:
