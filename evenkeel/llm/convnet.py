@@ -15,6 +15,9 @@ from evenkeel.llm.arrays import prefix_sums
 # The embedding that stays zero: it pads texts and stands for unknown words.
 BLANK = 0
 
+# Longer texts are drawn less often, so that a few of them cannot take all the training time.
+_LONG_TEXT_WORDS = 10_000
+
 _BATCH_TEXTS = 32
 _LEARNING_RATE = 0.01
 _EMBEDDING_RATE = 3.0
@@ -52,8 +55,9 @@ class ConvNet:
         """Minimize the cross-entropy: Adam for the filters, plain steps for the embeddings."""
         dense = [self.filters, self.filter_biases, self.output, self.output_bias]
         moments = [np.zeros((2, *weights.shape)) for weights in dense]
-        for step in range(1, n_steps + 1):
-            batch = self._random.integers(len(texts), size=_BATCH_TEXTS)
+        chances = 1 / np.maximum([len(text) for text in texts], _LONG_TEXT_WORDS)
+        batches = self._random.choice(len(texts), (n_steps, _BATCH_TEXTS), p=chances / sum(chances))
+        for step, batch in enumerate(batches, start=1):
             slopes, rows, row_slopes = self.gradients([texts[n] for n in batch], labels[batch])
             pace = min(1.0, 2 * (1 - step / (n_steps + 1)))
             for weights, slope, moment in zip(dense, slopes, moments):
