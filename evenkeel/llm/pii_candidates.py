@@ -62,7 +62,7 @@ GENERATORS = (
         r"(?<!\d)\d++(?:\.\d++){3}",
         lambda value: value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"),
     ),
-    Generator("card", r"\d(?:[ -]?\d)++", _is_card),
+    Generator("card", r"\d(?:[ -]?\d){11,}+", _is_card),
     Generator("phone", r"\+\d[ ().\d-]+\d", lambda value: _count(value, r"\d").between(9, 15)),
     Generator(
         "email",
