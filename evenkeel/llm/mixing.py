@@ -83,7 +83,7 @@ def mix_sources(
 
 
 def _draw(recipe: Recipe, quality: Column | None) -> list[Column]:
-    """The row's ``origin`` (its source, in a form that joins on null), ``size`` and ``key``."""
+    """The ``origin`` (the source, in a form that joins on null), ``size`` and, if any, ``key``."""
     text, source = F.coalesce(F.col("text"), F.lit("")), F.col("source").cast("string")
     weight = (prose_share(text) if quality is None else quality).cast("double")
     weight = F.greatest(F.nanvl(weight, F.lit(0.0)), F.lit(MIN_QUALITY))
@@ -91,13 +91,13 @@ def _draw(recipe: Recipe, quality: Column | None) -> list[Column]:
     return [
         F.struct(F.isnull(source).alias("is_null"), source.alias("source")).alias("origin"),
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
-        (exponential / weight).alias("key"),
+        F.when(text.rlike(WORD), exponential / weight).alias("key"),
     ]
 
 
 def _n_copies() -> Column:
     is_drawn = F.coalesce(F.col("key") <= F.col("last_key"), F.lit(False))
-    return F.when(F.col("size") > 0, F.col("n_epochs") + is_drawn.cast("int")).otherwise(0)
+    return F.when(F.isnotnull("key"), F.col("n_epochs") + is_drawn.cast("int")).otherwise(0)
 
 
 def _quotas(draws: DataFrame, recipe: Recipe) -> DataFrame:
