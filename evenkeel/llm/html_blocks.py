@@ -1,9 +1,9 @@
-"""Reading a page, however broken, as blocks of text on root-to-leaf tag paths.
+"""Reading a page, however broken, as a tree of block elements and the text between them.
 
-Only block elements make up a path, so unclosed inline tags do no harm. Elements with the same
-tag and classes under the same path share a path.
+Inline elements are not part of the tree, so unclosed ones do no harm.
 """
 
+import functools
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -21,10 +21,16 @@ TEXT_TAGS = HEADING_TAGS | frozenset(
     summary table tbody td tfoot th thead tr ul""".split()
 )
 
+# The words in a class that mark an advert, even within a line of text.
+ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor".split())
+
 # Elements whose content is not text for the reader. The first kind holds no markup either.
 _RAW_TEXT_TAGS = "iframe|noembed|noframes|noscript|script|style|textarea|title"
 _SILENT_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 
+# Inline elements that fall silent if they are hidden or an advert.
+_SPAN_TAGS = frozenset("a b em font i ins label small span strong sup".split())
+
 # The open elements that a start tag ends, beside an open paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -35,15 +41,6 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# The tags, and the words in a class, id or role, by which a page declares its own furniture.
-_FURNITURE_TAGS = frozenset("aside dialog fieldset footer form header menu nav search".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies reply share sidebar
-    social sponsor sponsored subscribe""".split()
-)
-
 # Class names such as "has-sidebar" or "tag-social" say what an element has, not what it is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
@@ -55,7 +52,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<raw>{_RAW_TEXT_TAGS})(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<raw>{_RAW_TEXT_TAGS})(?=[\s>]){_ATTRIBUTES}(?<!/)>"
+    r"(?P<content>.*?)(?:</(?P=raw)\s*>|\Z)"
     rf"|<(?P<end>/)?(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?"
     r"|<[!?/][^>]*+>?",
     re.IGNORECASE | re.DOTALL | re.ASCII,
@@ -66,29 +64,44 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
-@dataclass(eq=False, slots=True)
-class TagPath:
-    """A path from the root. ``furniture`` is the tag that declared it not to be content, if any."""
+@dataclass(eq=False, slots=True, repr=False)
+class Element:
+    """A block element. ``names`` are the words of its class and role; ``parts`` its content."""
 
     tag: str
-    parent: "TagPath | None" = None
-    furniture: str | None = None
-    article: "TagPath | None" = None
-    children: dict[tuple, "TagPath"] = field(default_factory=dict)
+    parent: "Element | None" = None
+    names: frozenset[str] = frozenset()
+    is_hidden: bool = False
+    is_closed: bool = False
+    parts: list["Element | Block"] = field(default_factory=list)
 
 
-@dataclass(slots=True)
+@dataclass(eq=False, slots=True)
 class Block:
-    """Text between two block boundaries, and how many of its characters stand in links."""
+    """Text between two block boundaries, and how many of its characters stand outside links."""
 
-    path: TagPath
+    element: Element
     text: str
-    n_linked: int
+    n_plain: int
+
+    @property
+    def is_heading(self) -> bool:
+        """Whether it stands in one of ``HEADING_TAGS``."""
+        return self.element.tag in HEADING_TAGS
+
 
+@dataclass(frozen=True)
+class Page:
+    """The window title, the elements from the root on and the non-empty blocks, in page order."""
 
-def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
-    """The page's paths, parents first, and its non-empty blocks in page order."""
-    reader, position = _BlockReader(), 0
+    title: str
+    elements: list[Element]
+    blocks: list[Block]
+
+
+def read_page(html: str) -> Page:
+    """Read the whole page in one pass."""
+    reader, title, position = _BlockReader(), "", 0
     for markup in _MARKUP.finditer(html):
         reader.add_text(html[position : markup.start()])
         position = markup.end()
@@ -96,25 +109,28 @@ def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
             reader.close_element(markup["tag"].lower())
         elif markup["tag"]:
             reader.open_element(markup["tag"].lower(), markup["attributes"])
+        elif not title and (markup["raw"] or "").lower() == "title":
+            title = " ".join(_decoded(markup["content"]).split())
     reader.add_text(html[position:])
     reader.end_block()
-    return reader.paths, reader.blocks
+    return Page(title, reader.elements, reader.blocks)
 
 
 class _BlockReader:
     def __init__(self):
-        self.paths = [TagPath("div")]
+        self.elements = [Element("div")]
         self.blocks: list[Block] = []
-        self._open = self.paths[:]
+        self._open = self.elements[:]
         self._n_open = Counter()
         self._n_silent = Counter()
         self._silent_depth = 0
         self._in_link = False
         self._pieces: list[str] = []
         self._n_linked = 0
+        self._traits = functools.cache(_traits)
 
     def open_element(self, tag: str, attributes: str) -> None:
-        if tag in _SILENT_TAGS:
+        if tag in _SILENT_TAGS or tag in _SPAN_TAGS and self._is_silent_span(tag, attributes):
             if not self._n_silent.total():
                 self._silent_depth = len(self._open)
             self._n_silent[tag] += not attributes.endswith("/")
@@ -126,8 +142,10 @@ class _BlockReader:
             self.end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _IMPLIED_ENDS.get(tag, ()):
                 self._leave()
-            values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-            self._open.append(self._child(self._open[-1], tag, values))
+            element = Element(tag, self._open[-1], *self._traits(tag, attributes))
+            element.parent.parts.append(element)
+            self.elements.append(element)
+            self._open.append(element)
             self._n_open[tag] += 1
 
     def close_element(self, tag: str) -> None:
@@ -138,47 +156,45 @@ class _BlockReader:
         elif self._n_open[tag]:
             self.end_block()
             self._in_link = False
-            while self._leave() != tag:
-                pass
+            while self._open[-1].tag != tag:
+                self._leave()
+            self._leave().is_closed = True
 
     def add_text(self, source: str) -> None:
         if source and not self._n_silent.total():
-            text = unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source))
+            text = _decoded(source)
             self._pieces.append(text)
             self._n_linked += len(text) * self._in_link
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(self._open[-1], text, min(self._n_linked, len(text))))
+            block = Block(self._open[-1], text, max(len(text) - self._n_linked, 0))
+            block.element.parts.append(block)
+            self.blocks.append(block)
         self._pieces, self._n_linked = [], 0
 
-    def _leave(self) -> str:
-        tag = self._open.pop().tag
-        self._n_open[tag] -= 1
+    def _leave(self) -> Element:
+        element = self._open.pop()
+        self._n_open[element.tag] -= 1
         if len(self._open) < self._silent_depth:
             self._n_silent.clear()
-        return tag
-
-    def _child(self, parent: TagPath, tag: str, attributes: dict[str, str]) -> TagPath:
-        # Ids tell regions apart, but on text they are mere anchors.
-        keys = ("class", "role", "id") if tag in LAYOUT_TAGS else ("class", "role")
-        names = " ".join(attributes.get(key, "") for key in keys).split()
-        parts = ({part.lower() for part in _NAME_PARTS.findall(name)} for name in names)
-        words = frozenset().union(*(part for part in parts if not part & _QUALIFIERS))
-        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-        key = tag, words, bool(is_hidden)
-        if key not in parent.children:
-            declared = is_hidden or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS
-            path = TagPath(tag, parent, _inherited(parent, tag) or (tag if declared else None))
-            in_article = parent.article is not None and parent.article.tag == "article"
-            path.article = path if tag in ("article", "main") and not in_article else parent.article
-            parent.children[key] = path
-            self.paths.append(path)
-        return parent.children[key]
-
-
-def _inherited(parent: TagPath, tag: str) -> str | None:
-    """Furniture passes down, but not from a wrapper of the content or to an article's title."""
-    is_wrapped = tag == "main" or (tag, parent.furniture) == ("article", "form")
-    is_title = (tag, parent.furniture) == ("h1", "header") and parent.article is not None
-    return None if is_wrapped or is_title else parent.furniture
+        return element
+
+    def _is_silent_span(self, tag: str, attributes: str) -> bool:
+        names, is_hidden = self._traits(tag, attributes)
+        return bool(self._n_silent[tag] or is_hidden or names & ADVERT_WORDS)
+
+
+def _traits(tag: str, attributes: str) -> tuple[frozenset[str], bool]:
+    """The words that name an element, and whether it is hidden."""
+    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    # Ids name the areas of a page, but on text they are mere anchors.
+    keys = ("class", "role", "id") if tag in LAYOUT_TAGS or tag == "td" else ("class", "role")
+    names = " ".join([values[key] for key in keys if key in values]).split()
+    parts = [{part.lower() for part in _NAME_PARTS.findall(name)} for name in names]
+    words = frozenset().union(*[part for part in parts if not part & _QUALIFIERS])
+    return words, "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+
+
+def _decoded(source: str) -> str:
+    return unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source))

@@ -1,20 +1,33 @@
 """The main text of web pages, by tag-path ratios (after Wu, Li, Hu and Wu, 2013).
 
 Content stands on few paths that hold much text and punctuation, in total and per block. Those
-figures are summed per path, smoothed over nearby paths so that the headings, lists and short lines
-of an article follow its paragraphs, fused into one score and cut at a share of the page's best.
-Pages are independent, so the job has no shuffle.
+figures are summed per path, discounted away from the headline and in lists of posts, and smoothed
+over nearby paths so that the headings, lists and short lines of an article follow its paragraphs.
+They are then fused into one score and cut at a share of the page's best. Pages are independent, so
+the job has no shuffle.
 """
 
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.llm.html_blocks import HEADING_TAGS, LAYOUT_TAGS, Block, TagPath, read_blocks
+from evenkeel.llm.html_blocks import LAYOUT_TAGS, Block, Element, Page, read_page
+from evenkeel.llm.html_layout import (
+    find_headline,
+    find_posts,
+    is_named_content,
+    is_region,
+    is_story,
+    nearest,
+    with_ancestors,
+    without_furniture,
+)
 from evenkeel.llm.workers import map_texts
 
 THRESHOLD = 0.6
@@ -22,13 +35,27 @@ THRESHOLD = 0.6
 # The share of a region's figures that reaches the text in a region nested in it.
 _NESTED_SHARE = 0.7
 
-# The weight of text outside the page's article and main elements, unless one holds the title.
-_OUTSIDE_WEIGHT = 0.25
+# The weights of text beside the headline's region, outside all article and main elements, and in
+# a list of posts.
+_BESIDE_WEIGHT, _OUTSIDE_WEIGHT, _POST_WEIGHT = 0.4, 0.25, 0.05
+
+# The share of the best score from which the paragraphs under a headline count as its article.
+_ARTICLE_SHARE = 0.3
 
 # Sentence marks of the Latin, Arabic, Devanagari and East Asian scripts.
 _PUNCTUATION = re.compile(r"[.,;:!?،؛؟।、。，；：！？]")
 
 
+@dataclass(eq=False, slots=True)
+class _Path:
+    """The blocks of one root-to-leaf path within one region, list or table."""
+
+    blocks: list[Block]
+    leaf: Element
+    plain_share: float
+    figures: np.ndarray
+
+
 def main_text(html: Column | str, threshold: float = THRESHOLD) -> Column:
     """The content blocks in page order, one per line, with references decoded and spaces folded.
 
@@ -50,57 +77,133 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 def extract(html: str, threshold: float = THRESHOLD) -> str:
     """``main_text`` for one page."""
-    paths, blocks = read_blocks(html)
-    blocks = [block for block in blocks if not block.path.furniture]
-    scores = _path_scores(paths, blocks)
+    page = without_furniture(read_page(html))
+    headline = find_headline(page)
+    scores = _PathRatios(page, headline).block_scores()
     cut = threshold * max(scores.values(), default=0)
     chosen, next_is_content = [], False
-    for block in reversed(blocks):
+    for block in filter(scores.__contains__, reversed(page.blocks)):
         # A heading belongs to what it introduces, even from outside that region.
-        introduces = next_is_content and block.path.tag in HEADING_TAGS and block.path in scores
-        next_is_content = introduces or 0 < cut <= scores.get(block.path, 0)
-        if next_is_content:
+        introduces = next_is_content and block.is_heading and block.n_plain > 0
+        is_content = introduces or 0 < cut <= scores[block] or 0 < cut and block is headline
+        if is_content:
             chosen.append(block.text)
+        next_is_content = is_content and block is not headline
     return "\n".join(reversed(chosen))
 
 
-def _path_scores(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, float]:
-    """The geometric mean of four smoothed figures, discounted by the path's share of link text."""
-    inside = [block for block in blocks if block.path.article]
-    if any(block.path.tag == "h1" for block in inside):
-        blocks = inside
-    sums = defaultdict(lambda: np.zeros(4))
-    for block in blocks:
-        n_marks = len(_PUNCTUATION.findall(block.text))
-        sums[block.path] += 1, len(block.text), n_marks, block.n_linked
-    figures, weights = {}, {}
-    for path, (n_blocks, n_chars, n_marks, n_linked) in sums.items():
-        plain_share = 1 - n_linked / n_chars
-        totals = np.array([n_chars, n_marks + 1]) * plain_share
-        figures[path] = np.concatenate([totals, totals / n_blocks])
-        weights[path] = plain_share * (_OUTSIDE_WEIGHT if inside and not path.article else 1)
-    smoothed = _smoothed(paths, figures)
-    return {path: smoothed[path].prod() ** 0.25 * weight for path, weight in weights.items()}
-
-
-def _smoothed(
-    paths: list[TagPath], figures: dict[TagPath, np.ndarray]
-) -> dict[TagPath, np.ndarray]:
-    """Raise each path's figures to the best in its region, and to a fading share of those around.
-
-    A region is the nearest layout element or table cell above; in an article, the whole article.
-    Loose text in a layout element takes nothing from outside, or inserts would pass as content.
-    """
-    above = {paths[0]: None}
-    for path in paths[1:]:
-        is_region = path.parent.tag in LAYOUT_TAGS or path.parent.tag == "td"
-        above[path] = path.parent if is_region else above[path.parent]
-    regions, best = {}, defaultdict(lambda: np.zeros(4))
-    for path, own in figures.items():
-        in_article = path.article is not None and path.article.tag == "article"
-        region = path if path.tag in LAYOUT_TAGS else path.article if in_article else above[path]
-        regions[path], best[region] = region, np.maximum(best[region], own)
-    around = {None: 0}
-    for path in paths:
-        around[path] = np.maximum(best[path], _NESTED_SHARE * around[above[path]])
-    return {path: (best if path.tag in LAYOUT_TAGS else around)[regions[path]] for path in figures}
+class _PathRatios:
+    """A page's paths, and for each element the region, story, post and scope that it lies in."""
+
+    def __init__(self, page: Page, headline: Block | None):
+        self._page = page
+        self._routes = _routes(page)
+        self._regions = nearest(page, is_region)
+        self._stories = nearest(page, is_story)
+        self._posts = nearest(page, find_posts(page, headline).__contains__)
+        self._paths = self._aggregate()
+        self._scope = headline and self._scope_of(headline)
+        self._in_scope = nearest(page, lambda element: element is self._scope)
+
+    def block_scores(self) -> dict[Block, float]:
+        """The score of each block's path. Blocks outside a titled article element have none."""
+        scores = {}
+        for path, figures in self._smoothed().items():
+            scores |= dict.fromkeys(path.blocks, _fuse(figures) * path.plain_share)
+        return scores
+
+    def _aggregate(self) -> list[_Path]:
+        """Text and punctuation outside links, each in total and per block."""
+        holders = nearest(self._page, lambda e: e.tag in ("ul", "ol", "table") or is_region(e))
+        groups, paths = defaultdict(list), []
+        for block in self._page.blocks:
+            groups[holders[block.element], self._routes[block.element]].append(block)
+        for blocks in groups.values():
+            leaf, n_plain = blocks[0].element, sum(block.n_plain for block in blocks)
+            plain_share = n_plain / sum(len(block.text) for block in blocks)
+            n_marks = sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
+            totals = [n_plain, (n_marks + 1) * plain_share]
+            figures = np.array(totals + [total / len(blocks) for total in totals])
+            weight = _POST_WEIGHT if self._posts[leaf] else 1
+            paths.append(_Path(blocks, leaf, plain_share, figures * weight))
+        return paths
+
+    def _scope_of(self, headline: Block) -> Element:
+        """The headline's article element, or else the smallest region around it with real prose."""
+        story = self._stories[headline.element]
+        if story and story.tag == "article":
+            return story
+        prose = {path: _fuse(path.figures) for path in self._paths if not path.blocks[0].is_heading}
+        best = max(prose.values(), default=0)
+        holders = with_ancestors(
+            path.leaf
+            for path, score in prose.items()
+            if score >= best * (_ARTICLE_SHARE if len(path.blocks) > 1 else 1)
+        )
+        scope = self._regions[headline.element]
+        while scope.parent and scope is not story and scope not in holders:
+            scope = self._regions[scope.parent]
+        return scope
+
+    def _weighted(self) -> dict[_Path, np.ndarray]:
+        """The figures of the paths that may be content, discounted by where they stand."""
+        stories, scope = self._stories, self._scope
+        inside = {path.leaf for path in self._paths if not scope or self._in_scope[path.leaf]}
+        has_story = any(stories[leaf] and not self._posts[leaf] for leaf in inside)
+        n_alike = Counter(self._routes[path.leaf] for path in self._paths)
+
+        def weight(leaf: Element) -> float:
+            if leaf in inside:
+                return _OUTSIDE_WEIGHT if has_story and not stories[leaf] else 1
+            if is_story(scope) or stories[scope] and not stories[leaf]:
+                return 0
+            # Many regions of one build beside the article are posts too, even without bylines.
+            return _POST_WEIGHT if n_alike[self._routes[leaf]] > 2 else _BESIDE_WEIGHT
+
+        return {path: path.figures * share for path in self._paths if (share := weight(path.leaf))}
+
+    def _smoothed(self) -> dict[_Path, np.ndarray]:
+        """Raise each path's figures to the best in its pool, and to a fading share of those around.
+
+        Posts take nothing from the page around them. Nor does a lone line in a division of its
+        own, or inserts would pass as content.
+        """
+        own, best = self._weighted(), defaultdict(float)
+        for path, figures in own.items():
+            pool = self._pool(self._regions[path.leaf])
+            best[pool] = np.maximum(best[pool], figures)
+        around = {None: 0.0}
+        for region in filter(is_region, self._page.elements):
+            outer = self._regions[region.parent]
+            share = _NESTED_SHARE if self._posts[region] is self._posts[outer] else 0
+            around[region] = np.maximum(best[self._pool(region)], share * around[outer])
+        return {
+            path: figures if _is_insert(path.leaf) else around[self._regions[path.leaf]]
+            for path, figures in own.items()
+        }
+
+    def _pool(self, region: Element) -> Element | tuple:
+        """What is judged as one: a post, an article element, or a text's sections of one build."""
+        post, story, scope = self._posts[region], self._stories[region], self._in_scope[region]
+        if post or story and story.tag == "article":
+            return post or story
+        is_section = region.tag == "section" or region.names or scope and scope.parent
+        return (scope, region.parent, self._routes[region]) if is_section else region
+
+
+def _routes(page: Page) -> dict[Element, int]:
+    """For each element, a number for the sequence of tags and names from the root to it."""
+    numbers, routes = {}, {None: -1}
+    for element in page.elements:
+        step = routes[element.parent], element.tag, element.names
+        routes[element] = numbers.setdefault(step, len(numbers))
+    return routes
+
+
+def _is_insert(leaf: Element) -> bool:
+    return leaf.tag in LAYOUT_TAGS and not is_region(leaf) and not is_named_content(leaf)
+
+
+def _fuse(figures: np.ndarray) -> float:
+    """The geometric mean."""
+    return math.prod(figures.tolist()) ** (1 / len(figures))

@@ -17,8 +17,66 @@ from tests.llm.corpus import prose, table_rows, with_clashing_columns
 FIRST, SECOND, THIRD = (prose(seed, 70) for seed in range(3))
 LINKS = "<ul>" + "<li><a href='/'>Some other page, worth a visit.</a>" * 12 + "</ul>"
 REMARKS = "".join(f"<div><p>{prose(seed, 14)}</p></div>" for seed in range(10, 15))
+TAGS = [*"article div form h1 h2 header li main nav p section td ul".split(), "a href=x"]
+STORY, STORY_BLOCKS = f"<h1>Title</h1><p>{FIRST}<p>{SECOND}</p>", ["Title", FIRST, SECOND]
+
+
+def long_posts(template):
+    """Six comments or teasers, each longer than the whole story."""
+    return "".join(template.format(name=f"user{n}", text=prose(n, 150)) for n in range(20, 26))
+
+
+# Surroundings of which nothing belongs to the story.
+FRAMES = {
+    "signed comments": "<div class=x1>{}</div><div class=x2><h3>Six thoughts</h3>"
+    + long_posts("<div class=x3><div class=x4>{name} wrote:</div><p>{text}</div>"),
+    "inline signatures": "<div>{}</div><div>" + long_posts("<div><b>{name}</b><p>{text}</div>"),
+    "unsigned comments": "<div>{}</div><div>" + long_posts("<div><p>{text}</div>"),
+    "comments in the story's division": "<div>{}<ol>"
+    + long_posts("<li><div><div><a href=u>{name}</a></div><p>{text}</div>"),
+    "comments as articles": "<main><div>{}</div><div>" + long_posts("<article>{text}</article>"),
+    "nested articles": "<article>{}<section>" + long_posts("<article><p>{text}</article>"),
+    "teasers": "<article>{}</article>"
+    + long_posts("<article><h3><a href=x>More</a></h3><p>{text}</article>"),
+    "a compound class name": "{}<ol class=commentlist>" + long_posts("<li><p>{text}"),
+    "no classes at all": f"<div>{LINKS}</div><div>{{}}</div><div><h3>About</h3><p>{THIRD}</div>"
+    "<div><p>All rights reserved.</div>",
+    "a layout named after its sidebar": "<div class=content-sidebar-wrap><div>{}</div>"
+    f"<div class=sidebar><p>{THIRD}</div></div>",
+    "an article named after its comments": "<article class='post comments-open'>{}</article>",
+    "a page-wide form": f"<form><div id=nav>{LINKS}</div><div>{{}}</div></form>",
+    "an unclosed menu": f"<nav>{LINKS}<article>{{}}</article>",
+    "bare table cells": f"<table><tr><td>{LINKS}<td>{{}}<td>Try our shop.</table>",
+    "a logo heading": "<div><h1><a href=/>Site</a></h1></div><div>{}</div>",
+    "a site heading": "<title>Title - Site</title><div><h1>Site</h1></div><div>{}</div>",
+    "a long site header": f"<div><div class=header><h1>Site</h1><p>{THIRD}</div><div>{{}}</div>",
+}
 
 PAGES = {
+    "a title in a header of its own": (
+        f"<div class=post><div class=entry-header><h1>Title</h1><p>By me</div><div><p>{FIRST}"
+        f"<h2 class=section-header>Part</h2><p>{SECOND}</div></div>",
+        ["Title", FIRST, "Part", SECOND],
+    ),
+    "divisions as paragraphs": (
+        f"<div><h1>Title</h1><div class=lead>In short</div><div>{FIRST}</div><h2>Part</h2>"
+        f"<ul><li>one<li>two</ul>{LINKS}<div>{SECOND}</div><div>Bye</div></div><div>(c) me</div>",
+        ["Title", "In short", FIRST, "Part", "one", "two", SECOND, "Bye"],
+    ),
+    "a text split by adverts": (
+        f"<div><h1>Title</h1><div class=part><p>{FIRST}<p>{SECOND}</div><div class=ad>Buy</div>"
+        "<div class=part><p>The end</div></div>",
+        [*STORY_BLOCKS, "The end"],
+    ),
+    "hidden spans and inline adverts": (
+        "<p>a<span hidden>no<span>no</span>no</span> <img hidden>b <a class=ad href=x>no</a>"
+        "<span class=comment>c</span><i style='display: none'>no<p>d",
+        ["a b c", "d"],
+    ),
+    "a page of nothing but posts": (
+        f"<article><p>{FIRST}</article><article><p>{SECOND}</article>",
+        [FIRST, SECOND],
+    ),
     "anonymous divisions": (
         f"<div class=a>{LINKS}</div><div class=b><h1>Title</h1><div class=c><p>{FIRST}<p>Short"
         f"<h2>Part</h2><ul><li>one<li>two</ul><p>{SECOND}</p><div class=d>Buy now, today!</div>"
@@ -69,12 +127,25 @@ def test_pages(name):
     assert extract(page).splitlines() == blocks
 
 
+@pytest.mark.parametrize("name", FRAMES)
+def test_the_story_is_cut_out_of_its_surroundings(name):
+    assert extract(FRAMES[name].format(STORY)).splitlines() == STORY_BLOCKS
+
+
 @settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.sampled_from("< > </ <! <![ <? -- & # ; ' = p li td a svg main h1 x .".split())))
 def test_broken_markup_gives_trimmed_lines(pieces):
     assert all(line == line.strip() != "" for line in extract("".join(pieces)).splitlines())
 
 
+@settings(deadline=None, derandomize=True, max_examples=1000)
+@given(st.lists(st.tuples(st.sampled_from(["<", "</"]), st.sampled_from(TAGS), st.booleans())))
+def test_any_nesting_gives_blocks_once_and_in_page_order(tags):
+    pieces = (f"{start}{tag}>{f' {n} ' * filled}" for n, (start, tag, filled) in enumerate(tags))
+    numbers = list(map(int, extract("".join(pieces)).split()))
+    assert numbers == sorted(set(numbers))
+
+
 def test_the_command_line_saves_the_articles_of_the_sample_pages(spark, sample_dir, tmp_path):
     def expected(page):
         article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
