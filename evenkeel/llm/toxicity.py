@@ -1,12 +1,9 @@
 """Toxicity scores from a convolutional classifier, with a threshold for each language.
 
-A word is the sum of two hashed embeddings, its own and its stem's. Each bucket remembers the hash
-that it was trained for, so the endless rare words of a corpus cannot pass for the few toxic ones.
 Spark counts the words of a bounded sample, NumPy fits the network, and the corpus is then scored
 in one scan with the broadcast model.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,22 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.draws import DEFAULT_SEED
-from evenkeel.llm.arrays import scramble
 from evenkeel.llm.calibration import DEFAULT_THRESHOLD, best_thresholds
-from evenkeel.llm.convnet import BLANK, ConvNet
+from evenkeel.llm.convnet import ConvNet
 from evenkeel.llm.samples import bounded_sample, known_labels, texts_of
-from evenkeel.llm.words import Words
+from evenkeel.llm.vocabulary import Vocabulary, count_vocabulary
 from evenkeel.llm.workers import map_texts
 from evenkeel.operators.joins import lookup
 from evenkeel.plans.lineage import materialize
 
-_STEM_LETTERS = 5
-
-# For the embeddings' start: the prior log odds that a word marks toxic texts, and the share of
-# such a word's uses that lie in toxic texts.
-_MARKER_LOG_ODDS = -10.0
-_MARKER_PRECISION = 0.97
-
 
 @dataclass(frozen=True)
 class Training:
@@ -49,14 +38,14 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hash that owns each embedding bucket, and the network."""
+    """The words that have hashed embeddings, and the network."""
 
-    owners: np.ndarray
+    vocabulary: Vocabulary
     network: ConvNet
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """The probability that each text is toxic; 0 if it has no words."""
-        buckets = _buckets(texts, self.owners)
+        buckets = self.vocabulary.encode(texts)
         return self.network.probabilities(buckets).round(5) * [len(text) > 0 for text in buckets]
 
 
@@ -69,21 +58,21 @@ def fit_toxicity_model(
     examples the network stays untrained and scores every text well below one half.
     """
     examples = _examples(docs, known_labels(docs, labels, "toxic"), training)
-    owners, hints = _vocabulary(examples, training.n_buckets)
-    shared = docs.sparkSession.sparkContext.broadcast(owners)
+    vocabulary = count_vocabulary(examples, training.n_buckets)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(texts: list[str]) -> list[np.ndarray]:
-        return [buckets.ravel() for buckets in _buckets(texts, shared.value)]
+        return [buckets.ravel() for buckets in shared.value.encode(texts)]
 
     encoded = map_texts("text", encode, pa.list_(pa.int32()))
     rows = examples.select("draw", "label", encoded.alias("words")).toArrow()
     order = np.argsort(rows["draw"].to_numpy())
     texts = [rows["words"][n].values.to_numpy().reshape(-1, 2) for n in order]
     shape = training.n_dims, training.widths, training.filters_per_width
-    network = ConvNet(hints, *shape, DEFAULT_SEED)
+    network = ConvNet(vocabulary.hints, *shape, DEFAULT_SEED)
     if texts:
         network.fit(texts, rows["label"].to_numpy()[order], training.n_steps)
-    return ToxicityModel(owners, network)
+    return ToxicityModel(vocabulary, network)
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
@@ -121,54 +110,3 @@ def _examples(docs: DataFrame, known: DataFrame, training: Training) -> DataFram
     n_chars = F.sum(F.zeroifnull(F.length("text"))).over(Window.orderBy("draw"))
     fitting = texts.select(F.when(n_chars <= training.max_chars, texts.draw).alias("draw"))
     return texts.where(texts.draw <= fitting.agg(F.max("draw")).first()[0])
-
-
-def _hashes(words: Words) -> np.ndarray:
-    return np.column_stack([words.hashes(), ~words.hashes(_STEM_LETTERS)]).view(np.int64)
-
-
-def _buckets(texts: list[str], owners: np.ndarray) -> list[np.ndarray]:
-    """For each word of each text, the buckets of the word and of its stem, or ``BLANK``."""
-    words = Words(texts)
-    hashes = _hashes(words)
-    buckets = 1 + hashes % (len(owners) - 1)
-    known = np.where(owners.take(buckets) == hashes, buckets, BLANK).astype(np.int32)
-    return np.split(known, words.first_of_text[1:-1])
-
-
-def _first_uses(texts: list[str]) -> pa.Array:
-    """Each text's distinct words and stems, with a hash of the word after their first use."""
-    words = Words(texts)
-    hashes = _hashes(words)
-    in_text = hashes ^ scramble(words.text_numbers).view(np.int64)[:, None]
-    firsts = np.sort(np.unique(in_text, return_index=True)[1])
-    fields = [hashes.ravel()[firsts], words.shingles(2)[0][firsts // 2].astype(np.int16)]
-    offsets = np.searchsorted(firsts, 2 * words.first_of_text)
-    uses = pa.StructArray.from_arrays(fields, ["hash", "context"])
-    return pa.ListArray.from_arrays(offsets, uses)
-
-
-def _vocabulary(examples: DataFrame, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per bucket, the hash that owns it and the probability that this hash marks toxic texts.
-
-    Uses count once per context. Otherwise every rare word of a text with many near copies would
-    look like a marker. A contested bucket goes to the likelier marker, then the commoner word.
-    """
-    listed = pa.list_(pa.struct({"hash": pa.int64(), "context": pa.int16()}))
-    uses = examples.select("label", F.inline(map_texts("text", _first_uses, listed))).distinct()
-    counts = uses.groupBy("hash").agg(F.sum("label").alias("n_toxic"), F.count("*").alias("n"))
-    counts = materialize(counts.where("n > 1"))
-    base_rate = counts.agg((F.sum("n_toxic") + 1) / (F.sum("n") + 2)).first()[0] or 0.5
-    log_odds = (
-        _MARKER_LOG_ODDS
-        + counts.n_toxic * math.log(_MARKER_PRECISION / base_rate)
-        + (counts.n - counts.n_toxic) * math.log((1 - _MARKER_PRECISION) / (1 - base_rate))
-    )
-    claim = F.struct(F.round(1 / (1 + F.exp(-log_odds)), 2).alias("hint"), "n", "hash")
-    bucket = (1 + F.pmod("hash", F.lit(n_buckets - 1))).alias("bucket")
-    winners = counts.groupBy(bucket).agg(F.max(claim).alias("claim"))
-    rows = winners.select("bucket", "claim.hash", "claim.hint").toArrow()
-    owners, hints = np.zeros(n_buckets, np.int64), np.zeros(n_buckets, np.float32)
-    taken = rows["bucket"].to_numpy()
-    owners[taken], hints[taken] = rows["hash"].to_numpy(), rows["hint"].to_numpy()
-    return owners, hints

@@ -25,7 +25,7 @@ class Words:
     def __init__(self, texts: Sequence[str]):
         self.codes = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
         self.text_starts = 1 + prefix_sums(np.array([len(text) + 1 for text in texts]))
-        folded = _folded_codes().take(self.codes)
+        folded = self._folded = _folded_codes().take(self.codes)
         in_word = folded != 0
         edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
         self.starts, self.ends = edges[::2], edges[1::2]
@@ -39,11 +39,20 @@ class Words:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    def hashes(self, n_letters: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its first ``n_letters``."""
-        ends = self.ends if n_letters is None else np.minimum(self.ends, self.starts + n_letters)
-        sums = self._sums[ends] - self._sums[self.starts]
-        return scramble(sums * self._inverse_powers[self.starts])
+    def hashes(
+        self, n_letters: int | None = None, chosen: np.ndarray | slice = slice(None)
+    ) -> np.ndarray:
+        """A 64-bit hash of each chosen word, or of its first ``n_letters``."""
+        starts, ends = self.starts[chosen], self.ends[chosen]
+        if n_letters is not None:
+            ends = np.minimum(ends, starts + n_letters)
+        return scramble((self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts])
+
+    def spellings(self, chosen: np.ndarray) -> list[str]:
+        """The chosen words in lower case. Each, read as a text, is one word with the same hash."""
+        letters = self._folded.tobytes().decode("utf-32-le")
+        extents = zip(self.starts[chosen].tolist(), self.ends[chosen].tolist())
+        return [letters[start:end] for start, end in extents]
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash of the ``width`` words from each word on, and whether a shingle starts there.

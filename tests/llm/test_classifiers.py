@@ -1,5 +1,6 @@
 """The quality and toxicity classifiers. The junk and the insults are made up for the tests."""
 
+import itertools
 import zlib
 from collections import Counter
 
@@ -107,6 +108,17 @@ def test_a_phrase_is_found_at_the_end_of_a_long_text_and_copies_teach_nothing_el
     assert max(model.scores([f"{long_text} {words}" for words in [*harmless, "zebra"]])) < 0.5
 
 
+def test_unseen_forms_of_short_and_long_stems_are_found(spark):
+    endings = ["".join(letters) for letters in itertools.product("abcdef", repeat=3)]
+    forms = [stem + ending for stem in ("yux", "overgrim", "overgrow") for ending in endings]
+    texts = [f"{prose(n, 15)} {form} {prose(n + 900, 5)}" for n, form in enumerate(forms)]
+    texts += [prose(n, 20) for n in range(2000, 3000)]
+    given = labels(spark, [(n, int(n < 2 * len(endings))) for n in range(len(texts))])
+    model = fit_toxicity_model(documents(spark, texts), given)
+    scores = model.scores([f"{prose(9999)} {word}" for word in ("Yuxy", "overgrimly", "overgrown")])
+    assert (scores > 0.5).tolist() == [True, True, False]
+
+
 def test_each_language_gets_the_threshold_that_separates_its_scores(spark):
     shy = [("shy", 0.05, 0)] * 20 + [("shy", 0.305, 1)] * 10
     eager = [("eager", 0.695, 0)] * 20 + [("eager", 1.0, 1)] * 10

@@ -1,5 +1,6 @@
 """The array form of words and shingles against plain string handling."""
 
+import numpy as np
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,3 +30,9 @@ def test_hashes_are_equal_exactly_for_equal_words_and_shingles(texts, width):
         for first in range(max(1, len(text) - width + 1))
     ]
     assert same_partition(hashes[is_start], shingles)
+
+
+def test_the_spelling_of_any_letter_reads_back_as_the_same_word():
+    letters = Words([" ".join(chr(code) for code in range(0x20000) if chr(code).isprintable())])
+    again = Words(letters.spellings(np.arange(len(letters.starts))))
+    assert set(again.counts) == {1} and again.hashes().tolist() == letters.hashes().tolist()
