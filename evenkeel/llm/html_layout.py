@@ -101,7 +101,8 @@ def find_headline(page: Page) -> Block | None:
             story, size = stories[block.element], len(block.text)
             n_repeated = size if 3 * size >= len(page.title) and block.text in page.title else 0
             if n_repeated or block.element.tag == "h1" and (block.n_plain or story):
-                ranks[block] = bool(story), n_repeated, story_chars[story]
+                is_teaser = not (block.n_plain or n_repeated)
+                ranks[block] = not is_teaser, bool(story), n_repeated, story_chars[story]
     return max(ranks, key=ranks.get, default=None)
 
 

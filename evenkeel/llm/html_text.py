@@ -100,6 +100,7 @@ class _PathRatios:
         self._routes = _routes(page)
         self._regions = nearest(page, is_region)
         self._stories = nearest(page, is_story)
+        self._forks = nearest(page, lambda element: len(element.parts) > 1)
         self._posts = nearest(page, find_posts(page, headline).__contains__)
         self._paths = self._aggregate()
         self._scope = headline and self._scope_of(headline)
@@ -140,8 +141,9 @@ class _PathRatios:
             for path, score in prose.items()
             if score >= best * (_ARTICLE_SHARE if len(path.blocks) > 1 else 1)
         )
+        whole_texts = {element for element in holders if element.tag != "section"}
         scope = self._regions[headline.element]
-        while scope.parent and scope is not story and scope not in holders:
+        while scope.parent and scope is not story and scope not in whole_texts:
             scope = self._regions[scope.parent]
         return scope
 
@@ -188,7 +190,7 @@ class _PathRatios:
         if post or story and story.tag == "article":
             return post or story
         is_section = region.tag == "section" or region.names or scope and scope.parent
-        return (scope, region.parent, self._routes[region]) if is_section else region
+        return (scope, self._forks[region.parent], self._routes[region]) if is_section else region
 
 
 def _routes(page: Page) -> dict[Element, int]:

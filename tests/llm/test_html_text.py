@@ -38,6 +38,7 @@ FRAMES = {
     "nested articles": "<article>{}<section>" + long_posts("<article><p>{text}</article>"),
     "teasers": "<article>{}</article>"
     + long_posts("<article><h3><a href=x>More</a></h3><p>{text}</article>"),
+    "a teaser with a headline": f"<div>{{}}</div><article><h1><a href=x>More</a></h1><p>{THIRD}",
     "a compound class name": "{}<ol class=commentlist>" + long_posts("<li><p>{text}"),
     "no classes at all": f"<div>{LINKS}</div><div>{{}}</div><div><h3>About</h3><p>{THIRD}</div>"
     "<div><p>All rights reserved.</div>",
@@ -68,6 +69,15 @@ PAGES = {
         "<div class=part><p>The end</div></div>",
         [*STORY_BLOCKS, "The end"],
     ),
+    "a title in the first section": (
+        f"<main><section>{STORY}</section><section><h2>Part</h2><p>The end</section></main>",
+        [*STORY_BLOCKS, "Part", "The end"],
+    ),
+    "each paragraph in wrappers": (
+        "<div><h1>Title</h1>"
+        + "".join(f"<div class=b><div><p>{text}</div></div>" for text in (FIRST, "Short", SECOND)),
+        ["Title", FIRST, "Short", SECOND],
+    ),
     "hidden spans and inline adverts": (
         "<p>a<span hidden>no<span>no</span>no</span> <img hidden>b <a class=ad href=x>no</a>"
         "<span class=comment>c</span><i style='display: none'>no<p>d",
