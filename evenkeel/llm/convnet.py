@@ -18,6 +18,10 @@ BLANK = 0
 # Longer texts are drawn less often, so that a few of them cannot take all the training time.
 _LONG_TEXT_WORDS = 10_000
 
+# The share of words that is blanked in each drawn text of the label 0, which keeps that label.
+# Otherwise the network can learn that a text without familiar harmless words has the label 1.
+_WORD_DROPOUT = 0.15
+
 _BATCH_TEXTS = 32
 _LEARNING_RATE = 0.01
 _EMBEDDING_RATE = 3.0
@@ -58,7 +62,8 @@ class ConvNet:
         chances = 1 / np.maximum([len(text) for text in texts], _LONG_TEXT_WORDS)
         batches = self._random.choice(len(texts), (n_steps, _BATCH_TEXTS), p=chances / sum(chances))
         for step, batch in enumerate(batches, start=1):
-            slopes, rows, row_slopes = self.gradients([texts[n] for n in batch], labels[batch])
+            drawn = [texts[n] if labels[n] else self._thinned(texts[n]) for n in batch]
+            slopes, rows, row_slopes = self.gradients(drawn, labels[batch])
             pace = min(1.0, 2 * (1 - step / (n_steps + 1)))
             for weights, slope, moment in zip(dense, slopes, moments):
                 weights -= pace * _LEARNING_RATE * _adam_direction(slope, moment, step)
@@ -100,6 +105,9 @@ class ConvNet:
         active = np.maximum(pooled + self.filter_biases, 0).astype(np.float64)
         return active, (1 + np.tanh((active @ self.output + self.output_bias) / 2)) / 2
 
+    def _thinned(self, text: np.ndarray) -> np.ndarray:
+        return np.where(self._random.random((len(text), 1)) < _WORD_DROPOUT, BLANK, text)
+
     def _noise(self, *shape: int) -> np.ndarray:
         return self._random.standard_normal(shape, np.float32) * 0.1
 

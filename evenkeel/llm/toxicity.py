@@ -34,6 +34,7 @@ class Training:
     widths: Sequence[int] = (1, 2, 3)
     filters_per_width: int = 8
     n_steps: int = 600
+    seed: int = DEFAULT_SEED
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,7 @@ def fit_toxicity_model(
     order = np.argsort(rows["draw"].to_numpy())
     texts = [rows["words"][n].values.to_numpy().reshape(-1, 2) for n in order]
     shape = training.n_dims, training.widths, training.filters_per_width
-    network = ConvNet(vocabulary.hints, *shape, DEFAULT_SEED)
+    network = ConvNet(vocabulary.hints, *shape, training.seed)
     if texts:
         network.fit(texts, rows["label"].to_numpy()[order], training.n_steps)
     return ToxicityModel(vocabulary, network)

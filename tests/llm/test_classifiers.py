@@ -95,14 +95,15 @@ def test_the_network_gradients_match_finite_differences():
         assert loss() - before == pytest.approx((slopes * step).sum(), rel=1e-3, abs=0)
 
 
-def test_a_phrase_is_found_at_the_end_of_a_long_text_and_copies_teach_nothing_else(spark):
+@pytest.mark.parametrize("seed", [Training.seed, 3, 4])
+def test_a_phrase_is_found_at_the_end_of_a_long_text_and_copies_teach_nothing_else(spark, seed):
     insults = ["rotten turnip", "blockhead"]
     harmless = ["rotten fruit", "a turnip", "turnip rotten"]
     toxic = [f"{prose(n, 20)} {insults[n % 2]} {prose(n + 500, 9)}" for n in range(300)]
     toxic += [edited(f"{prose(7, 60)} zebra crossing blockhead", n) for n in range(60)]
     clean = [f"{prose(n, 20)} {harmless[n % 3]} {prose(n + 500, 9)}" for n in range(2000, 2900)]
     given = labels(spark, enumerate([1] * len(toxic) + [0] * len(clean)))
-    model = fit_toxicity_model(documents(spark, toxic + clean), given)
+    model = fit_toxicity_model(documents(spark, toxic + clean), given, Training(seed=seed))
     long_text = prose(9999, 5000)
     assert min(model.scores([f"{long_text} {words.upper()}!" for words in insults])) > 0.5
     assert max(model.scores([f"{long_text} {words}" for words in [*harmless, "zebra"]])) < 0.5
