@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.draws import DEFAULT_SEED, random_fraction
+from evenkeel.operators.joins import lookup
 from evenkeel.plans.lineage import materialize
 
 _N_FOLDS = 5
@@ -27,10 +28,13 @@ def bounded_sample(rows: DataFrame, max_rows: int, *identity: str) -> DataFrame:
 
 
 def known_labels(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """``doc_id`` and ``label`` of the labelled documents. Repeated labels are averaged."""
+    """``doc_id`` and ``label`` of the labelled documents. Repeated labels are averaged.
+
+    The corpus's other ids are shuffled only if the labels are too many to broadcast.
+    """
     given = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
     means = given.groupBy("doc_id").agg(F.avg(F.col(label).cast("double")).alias("label"))
-    return materialize(means.join(docs.select("doc_id").distinct(), "doc_id", "semi"))
+    return materialize(lookup(docs.select("doc_id"), means, "doc_id").distinct())
 
 
 def texts_of(docs: DataFrame, sample: DataFrame) -> DataFrame:

@@ -12,9 +12,11 @@ from evenkeel.llm.calibration import best_thresholds
 from evenkeel.llm.convnet import ConvNet
 from evenkeel.llm.quality import drop_low_quality, fit_quality_model, quality_score
 from evenkeel.llm.queries import quality_scores, toxicity_scores
+from evenkeel.llm.samples import known_labels
 from evenkeel.llm.tables import read_documents, read_labels
 from evenkeel.llm.toxicity import Training, fit_toxicity_model, flag_toxic
 from tests.comparison import assert_same_rows
+from tests.event_log import recorded_tasks
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, table_rows
 
 
@@ -48,6 +50,20 @@ def test_scores_ignore_held_out_labels_language_and_source(spark, sample_dir, tm
     assert dict(scores[0].collect()) == pytest.approx(dict(scores[1].collect()), abs=1e-8)
 
 
+def test_only_labelled_ids_are_shuffled(spark):
+    docs = spark.range(500_000).toDF("doc_id")
+    given = spark.range(-10, 10).select(F.col("id").alias("doc_id"), F.lit(1).alias("toxic"))
+    with recorded_tasks(spark) as tasks:
+        known = known_labels(docs, given, "toxic")
+    assert_same_rows(known, [(doc_id, 1.0) for doc_id in range(10)])
+    assert sum(task.shuffle_rows_read for task in tasks) < 100
+
+
+def test_labels_that_are_too_many_to_broadcast(spark, odd_docs, no_broadcast):
+    given = labels(spark, [(1, 1), (None, 0), (5, 1), (5, 0), (6, None), (99, 0)])
+    assert_same_rows(known_labels(odd_docs, given, "toxic"), [(1, 1.0), (5, 0.5)])
+
+
 def test_the_nearest_examples_vote_by_their_cosine(spark):
     texts = [prose(n, 30) if n % 3 else prose(n, 30).replace(" ", " | ") for n in range(60)]
     given = labels(spark, [(n, int(n % 3 > 0 and n % 10 > 0)) for n in range(60)])
