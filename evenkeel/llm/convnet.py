@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from evenkeel.llm.arrays import prefix_sums
+from evenkeel.llm.arrays import prefix_sums, slabs
 
 # The embedding that stays zero: it pads texts and stands for unknown words.
 BLANK = 0
@@ -22,6 +23,9 @@ _LONG_TEXT_WORDS = 10_000
 # Otherwise the network can learn that a text without familiar harmless words has the label 1.
 _WORD_DROPOUT = 0.15
 
+# Products over this many words stay in the cache, and are too small for BLAS to start threads.
+_SLAB_WORDS = 400
+
 _BATCH_TEXTS = 32
 _LEARNING_RATE = 0.01
 _EMBEDDING_RATE = 3.0
@@ -96,9 +100,11 @@ class ConvNet:
         words = np.concatenate([part for text in texts for part in (padding, text)] + [padding])
         starts = prefix_sums(np.array([width + len(text) for text in texts]))
         vectors = sum(self.embeddings.take(column, axis=0) for column in words.T)
-        responses = self.filters[0] @ vectors[:-width].T
-        for shift in range(1, width):
-            responses += self.filters[shift] @ vectors[shift : shift - width].T
+        filters, n_dims = np.hstack(self.filters), vectors.shape[1]
+        windows = sliding_window_view(vectors[:-1].ravel(), width * n_dims)[::n_dims]
+        responses = np.empty((len(filters), len(windows)), vectors.dtype)
+        for slab in slabs(len(windows), _SLAB_WORDS):
+            np.matmul(filters, windows[slab].copy().T, out=responses[:, slab])
         return words, starts, responses
 
     def _classify(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -90,6 +90,21 @@ def test_quality_of_odd_rows_tied_examples_and_no_examples(spark, odd_docs, no_d
     assert fit_quality_model(no_docs, given).scores(["some text", ""]).tolist() == [0.5, 0]
 
 
+def test_the_network_pools_every_window_of_each_text():
+    rng = np.random.default_rng(0)
+    network = ConvNet(rng.random(30), 4, (1, 2, 3), 2, seed=1)
+    texts = [rng.integers(1, 30, (size, 2)) for size in (0, 1, 395, 2, 1000)]
+
+    def probability(text):
+        vectors = np.pad(network.embeddings[text].sum(axis=1), ((3, 3), (0, 0)))
+        windows = (vectors[first : first + 3] for first in range(len(text) + 3))
+        pooled = np.max([np.einsum("wfd,wd->f", network.filters, x) for x in windows], axis=0)
+        log_odds = (pooled + network.filter_biases).clip(0) @ network.output + network.output_bias
+        return 1 / (1 + np.exp(-log_odds[0]))
+
+    assert network.probabilities(texts) == pytest.approx(list(map(probability, texts)), abs=1e-6)
+
+
 def test_the_network_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     network = ConvNet(rng.random(30), 4, (1, 2, 3), 2, seed=1)
