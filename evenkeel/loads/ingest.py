@@ -21,16 +21,18 @@ def ingest_export(
     layout: Layout = Layout.CLUSTERED,
     line_end: str | None = None,
     n_files: int | None = None,
+    **options: str,
 ) -> DataFrame:
     """Replace the export's table in the data folder ``output_dir`` with its well-formed lines.
 
     Values stay text, junk included, so that nothing is lost before it has been looked at.
+    ``options`` go to the Parquet writer.
     """
     rows = read_export(spark, export.csv_path(export_dir), export.schema, line_end)
     path = export.table_path(output_folder(spark, output_dir, "ingest"))
     if export.cluster_by:
-        return write_grouped(rows, path, export.cluster_by, layout, n_files)
-    return write_table(rows, path)
+        return write_grouped(rows, path, export.cluster_by, layout, n_files, **options)
+    return write_table(rows, path, **options)
 
 
 def ingest_products_csv(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from evenkeel.operators.skew import row_hash
 from evenkeel.plans.sizing import estimated_bytes
@@ -17,6 +18,13 @@ TARGET_FILE_BYTES = 128 * 2**20
 # A session-wide limit on rows per file would otherwise break up the planned files.
 _ONE_FILE_PER_TASK = {"maxRecordsPerFile": "0"}
 
+# A table that is written in two steps must not look complete after the first.
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+# A task that cuts its own files may leave the last one nearly empty. With four files or more for
+# each task, the others make up for that by being at most a third larger than an even share.
+_MIN_FILES_PER_TASK = 4
+
 
 class Layout(StrEnum):
     """How rows are grouped into files by a key."""
@@ -29,12 +37,17 @@ class Layout(StrEnum):
 
 
 def write_grouped(
-    rows: DataFrame, path: str, key: str, layout: Layout | str, n_files: int | None = None
+    rows: DataFrame,
+    path: str,
+    key: str,
+    layout: Layout | str,
+    n_files: int | None = None,
+    **options: str,
 ) -> DataFrame:
     """Replace ``path`` with the rows in the chosen layout and at most ``n_files``; return them."""
     if Layout(layout) is Layout.CLUSTERED:
-        return write_clustered(rows, path, key, n_files or DEFAULT_FILE_COUNT)
-    return write_balanced(rows, path, key, n_files or fitting_file_count(rows))
+        return write_clustered(rows, path, key, n_files or DEFAULT_FILE_COUNT, **options)
+    return write_balanced(rows, path, key, n_files or fitting_file_count(rows), **options)
 
 
 def fitting_file_count(rows: DataFrame) -> int:
@@ -44,7 +57,7 @@ def fitting_file_count(rows: DataFrame) -> int:
 
 
 def write_clustered(
-    rows: DataFrame, path: str, key: str, max_files: int = DEFAULT_FILE_COUNT
+    rows: DataFrame, path: str, key: str, max_files: int = DEFAULT_FILE_COUNT, **options: str
 ) -> DataFrame:
     """Replace ``path`` with files that each hold all rows of their keys; return the table.
 
@@ -52,20 +65,39 @@ def write_clustered(
     ``write_balanced`` unless readers depend on finding a key in a single file.
     """
     n_files = min(fitting_file_count(rows), max_files)
-    return write_table(rows.repartition(n_files, key), path, **_ONE_FILE_PER_TASK)
+    return write_table(rows.repartition(n_files, key), path, **_ONE_FILE_PER_TASK, **options)
 
 
 def write_balanced(
-    rows: DataFrame, path: str, key: str, n_files: int = DEFAULT_FILE_COUNT
+    rows: DataFrame, path: str, key: str, n_files: int = DEFAULT_FILE_COUNT, **options: str
 ) -> DataFrame:
     """Replace ``path`` with files of even size in key order; return the table.
 
     Ranges are cut on the key and then on a hash of the row, so a hot key fills as many files as
     it needs while a rare key stays together. Sorting lets readers skip row groups by key.
+
+    A key that holds most of the rows gains nothing from a shuffle, so the tasks that read its
+    rows cut them into files of their own. ``rows`` is read more than once and must not change.
     """
-    scattered = rows.withColumn(ROW_TAG, row_hash(rows))
-    ranged = scattered.repartitionByRange(n_files, key, ROW_TAG).drop(ROW_TAG)
-    return write_table(ranged.sortWithinPartitions(key), path, **_ONE_FILE_PER_TASK)
+    sizes = _key_sizes(rows, key).agg(F.sum("n"), F.max("n"), F.max_by("key_hash", "n"))
+    n_rows, n_hot, hot_hash = sizes.fillna(0).first()
+    n_hot_files = n_files * n_hot // n_rows if 2 * n_hot > n_rows else 0
+    if n_hot_files < _MIN_FILES_PER_TASK:
+        return write_table(_in_ranges(rows, key, n_files), path, **_ONE_FILE_PER_TASK, **options)
+
+    is_hot, mode = F.xxhash64(key) == hot_hash, "overwrite"
+    require_replaceable(rows, path)
+    if n_hot < n_rows:
+        others = _in_ranges(rows.where(~is_hot), key, n_files - n_hot_files)
+        write_table(others, path, **_ONE_FILE_PER_TASK, **_NO_SUCCESS_MARKER, **options)
+        mode = "append"
+    hot = rows.where(is_hot).drop(ROW_TAG)
+    n_tasks = min(hot.rdd.getNumPartitions(), n_hot_files // _MIN_FILES_PER_TASK)
+    # This size keeps within the hot key's files however its rows are divided among the tasks.
+    file_rows = math.ceil(n_hot / (n_hot_files - n_tasks + 1))
+    writer = hot.coalesce(n_tasks).write.options(maxRecordsPerFile=file_rows, **options)
+    writer.parquet(path, mode)
+    return rows.sparkSession.read.schema(hot.schema).parquet(path)
 
 
 def write_bucketed(
@@ -85,3 +117,14 @@ def write_bucketed(
     writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys)
     writer.saveAsTable(table, format="parquet", mode="overwrite", path=path)
     return rows.sparkSession.table(table)
+
+
+def _key_sizes(rows: DataFrame, key: str) -> DataFrame:
+    """Rows per key. A hash stands for the key, so that null and every type compare alike."""
+    return rows.groupBy(F.xxhash64(key).alias("key_hash")).agg(F.count("*").alias("n"))
+
+
+def _in_ranges(rows: DataFrame, key: str, n_ranges: int) -> DataFrame:
+    scattered = rows.withColumn(ROW_TAG, row_hash(rows))
+    ranged = scattered.repartitionByRange(n_ranges, key, ROW_TAG).drop(ROW_TAG)
+    return ranged.sortWithinPartitions(key)

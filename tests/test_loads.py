@@ -16,10 +16,12 @@ from evenkeel.loads.relayout import balanced_sales_write, clustered_sales_write
 from evenkeel.loads.upserts import Catalog, LatestOrders, order_upsert, product_upsert
 from evenkeel.loads.validation import sales_csv_quarantine
 from evenkeel.reports.revenue import avg_order_revenue
-from evenkeel.sources.layout import Layout
+from evenkeel.sources.csv_files import read_export
+from evenkeel.sources.layout import Layout, write_balanced
 from evenkeel.sources.schemas import ORDER, PRODUCT, PRODUCT_UPDATE, SALE
 from tests.builders import Order, day, stored_orders
 from tests.comparison import assert_matches_sql, assert_same_rows, query
+from tests.event_log import recorded_tasks
 from tests.inspection import data_files, failing_commit, plan_of, session_settings
 
 
@@ -73,6 +75,39 @@ def test_balanced_ingest_splits_the_hot_product(spark, tmp_path):
     assert max(map(len, files)) <= 1.5 * 4000 / len(files)
 
 
+@pytest.mark.parametrize(
+    ("product", "n_hot", "n_tasks"),
+    [
+        ("IF(id % 10 = 0, id DIV 500, -1)", 3600, 1),
+        ("IF(id % 10 = 0, id DIV 500, NULL)", 3600, 41),
+        ("IF(id < 2400, -1, NULLIF(id DIV 50, 60))", 2400, 7),
+        ("-1", 4000, 3),
+    ],
+)
+def test_a_product_with_most_rows_is_balanced_without_a_shuffle(
+    spark, tmp_path, product, n_hot, n_tasks
+):
+    rows = spark.range(4000, numPartitions=n_tasks).selectExpr("id", f"{product} AS product_id")
+    rows.limit(5).write.parquet(str(tmp_path), "overwrite")
+    with recorded_tasks(spark) as tasks:
+        stored = write_balanced(rows, str(tmp_path), "product_id", 40)
+    assert sum(task.rows_written for task in tasks if not task.shuffle_rows_read) == n_hot
+    assert_same_rows(stored, rows)
+    files = products_by_file(tmp_path)
+    assert len(files) <= 40 and 0 < min(map(len, files)) <= max(map(len, files)) <= 1.5 * 4000 / 40
+    _, *rare = Counter(key for products in files for key in set(products)).most_common()
+    assert all(n_files <= 2 for _, n_files in rare)
+    assert (tmp_path / "_SUCCESS").exists()
+
+
+def test_malformed_lines_do_not_count_towards_the_size_of_balanced_files(spark, tmp_path):
+    lines = [f"{n},{0 if n % 4 else n},1,2024-03-04,1,x" for n in range(2000)]
+    (tmp_path / "sales.csv").write_text("\n".join(["header", *["1,0,short"] * 6000, *lines]))
+    rows = read_export(spark, str(tmp_path / "sales.csv"), SALE)
+    assert write_balanced(rows, str(tmp_path / "out"), "product_id", 10).count() == 2000
+    assert max(map(len, products_by_file(tmp_path))) <= 1.5 * 2000 / 10
+
+
 def test_csv_files_are_validated_with_their_line_numbers(spark, tmp_path):
     lines = ["header", "1,2,3,2024-03-04,5,fine", "", "2,2,3,2024-02-30,5,no such day"]
     (tmp_path / "sales.csv").write_text("\n".join(lines))
