@@ -21,6 +21,9 @@ _ONE_FILE_PER_TASK = {"maxRecordsPerFile": "0"}
 # A table that is written in two steps must not look complete after the first.
 _NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# Spark samples this many rows per range, so it cuts a smaller table exactly and at little cost.
+_SAMPLED_ROWS_PER_RANGE = 100
+
 # A task that cuts its own files may leave the last one nearly empty. With four files or more for
 # each task, the others make up for that by being at most a third larger than an even share.
 _MIN_FILES_PER_TASK = 4
@@ -76,13 +79,13 @@ def write_balanced(
     Ranges are cut on the key and then on a hash of the row, so a hot key fills as many files as
     it needs while a rare key stays together. Sorting lets readers skip row groups by key.
 
-    A key that holds most of the rows gains nothing from a shuffle, so the tasks that read its
+    A key that holds most of a large table gains nothing from a shuffle, so the tasks that read its
     rows cut them into files of their own. ``rows`` is read more than once and must not change.
     """
     sizes = _key_sizes(rows, key).agg(F.sum("n"), F.max("n"), F.max_by("key_hash", "n"))
     n_rows, n_hot, hot_hash = sizes.fillna(0).first()
     n_hot_files = n_files * n_hot // n_rows if 2 * n_hot > n_rows else 0
-    if n_hot_files < _MIN_FILES_PER_TASK:
+    if n_hot_files < _MIN_FILES_PER_TASK or n_rows < n_files * _SAMPLED_ROWS_PER_RANGE:
         return write_table(_in_ranges(rows, key, n_files), path, **_ONE_FILE_PER_TASK, **options)
 
     is_hot, mode = F.xxhash64(key) == hot_hash, "overwrite"
