@@ -28,6 +28,9 @@ _SAMPLED_ROWS_PER_RANGE = 100
 # each task, the others make up for that by being at most a third larger than an even share.
 _MIN_FILES_PER_TASK = 4
 
+# A key that fills this much of an average file shares its file with no other.
+_OWN_FILE_SHARE = 0.5
+
 
 class Layout(StrEnum):
     """How rows are grouped into files by a key."""
@@ -64,11 +67,20 @@ def write_clustered(
 ) -> DataFrame:
     """Replace ``path`` with files that each hold all rows of their keys; return the table.
 
-    One task writes one file, so a hot key makes one large file and one long task. Prefer
-    ``write_balanced`` unless readers depend on finding a key in a single file.
+    One task writes one file, so a hot key makes one large file and one long task. To add nothing
+    to those tasks, the hottest keys get a file each, up to half of ``max_files``, and all others
+    are hashed over the rest. Prefer ``write_balanced`` unless readers depend on finding a key in
+    a single file.
     """
     n_files = min(fitting_file_count(rows), max_files)
-    return write_table(rows.repartition(n_files, key), path, **_ONE_FILE_PER_TASK, **options)
+    sizes = _key_sizes(rows, key)
+    large = sizes.where(F.col("n") * n_files >= _OWN_FILE_SHARE * sizes.agg(F.sum("n")).scalar())
+    hot = [row.key_hash for row in large.orderBy(F.desc("n"), "key_hash").take(max_files // 2)]
+    n_shared = min(n_files, max_files - len(hot))
+    place = F.array_position(F.lit(hot).cast("array<long>"), F.xxhash64(key))
+    file = F.when(place > 0, place - 1).otherwise(len(hot) + F.pmod(F.hash(key), n_shared))
+    placed = rows.repartitionById(len(hot) + n_shared, file.cast("int"))
+    return write_table(placed, path, **_ONE_FILE_PER_TASK, **options)
 
 
 def write_balanced(

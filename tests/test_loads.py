@@ -19,7 +19,7 @@ from evenkeel.reports.revenue import avg_order_revenue
 from evenkeel.sources.csv_files import read_export
 from evenkeel.sources.layout import Layout, write_balanced
 from evenkeel.sources.schemas import ORDER, PRODUCT, PRODUCT_UPDATE, SALE
-from tests.builders import Order, day, stored_orders
+from tests.builders import Order, day, stored_orders, write_data
 from tests.comparison import assert_matches_sql, assert_same_rows, query
 from tests.event_log import recorded_tasks
 from tests.inspection import data_files, failing_commit, plan_of, session_settings
@@ -179,6 +179,18 @@ def test_a_new_layout_keeps_all_rows_and_columns(spark, awkward_dir, tmp_path, j
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), stored_orders(awkward_dir))
 
 
+@pytest.mark.parametrize(("max_files", "alone"), [(200, [7, None]), (4, [7, None]), (2, [7])])
+def test_hot_products_share_their_file_with_no_other(spark, tmp_path, max_files, alone):
+    products = [7] * 1200 + [None] * 1000 + [*range(100, 400)] * 2
+    orders = [Order(number, product) for number, product in enumerate(products)]
+    data_dir = write_data(tmp_path / "in", orders, n_order_files=3)
+    report = clustered_sales_write(spark, data_dir, str(tmp_path / "out"), max_files)
+    assert_same_rows(report, [(key, n, n, 1) for key, n in Counter(products).items()])
+    files = [set(keys) for keys in products_by_file(tmp_path / "out")]
+    assert len(files) <= max_files
+    assert all({key} in files for key in alone)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
 def test_balanced_files_are_even_and_keep_rare_products_together(spark, request, tmp_path, tables):
     report = balanced_sales_write(spark, request.getfixturevalue(tables), str(tmp_path / "out"))
